@@ -6,9 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from time import sleep
 from types import UnionType
 from typing import Any, get_args, get_origin
 
@@ -109,7 +109,7 @@ def with_retries(attempt: Callable[[], None], retries: int = RETRIES, delay: flo
             return attempt()
         except Exception:
             log.exception("attempt %d failed; trying again in %g seconds", number, delay)
-            time.sleep(delay)
+            sleep(delay)
     return attempt()
 
 

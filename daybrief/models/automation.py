@@ -22,7 +22,7 @@ EVENTS_PER_DAY = 500
 HOURS_PER_DAY = 14
 STRANGERS_PER_HOUR = 15
 
-# By chance, one person in 160,000 reaches this Rayleigh statistic for starting at the same minute of every hour.
+# By chance, under one person in 160,000 reaches this Rayleigh statistic for keeping to one minute of the hour.
 CLOCKWORK_EVIDENCE = 12
 
 AUTOMATED_FROM = 0.5
@@ -32,7 +32,7 @@ def account_scores(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """One row per acting user with their signs, three partial scores and the overall ``score``, all from 0 to 1.
 
     - volume: ``events_per_day`` on active days.
-    - timing: ``hours_per_day`` without sleep, or ``clockwork``, starting each active hour at the same minute.
+    - timing: ``hours_per_day`` without sleep, or ``clockwork``, always acting at the same minute of the hour.
     - contacts: ``peak_hour_receivers``, weighted by the ``unanswered_share`` of all the user wrote to.
     """
     signs = (
@@ -52,20 +52,24 @@ def account_scores(feed: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def _rhythm(events: DataFrame) -> DataFrame:
+    # Each event is a point on the clock face. Their mean lies near the centre unless they keep to one minute.
+    angle = F.minute("event_time") * (math.tau / 60)
     hours = (
         attributed(events)
         .groupBy("user_id", event_hour())
-        .agg(F.count("*").alias("events"), F.minute(F.min("event_time")).alias("first_minute"))
-        .repartition("user_id")
+        .agg(F.count("*").alias("events"), F.avg(F.cos(angle)).alias("x"), F.avg(F.sin(angle)).alias("y"))
     )
-    angle = F.col("first_minute") * (math.tau / 60)
     active_days = F.count_distinct(F.col("event_hour").cast("date"))
-    return hours.groupBy("user_id").agg(
-        *totals("events"),
-        F.count("*").alias("active_hours"),
-        (F.sum("events") / active_days).alias("events_per_day"),
-        (F.count("*") / active_days).alias("hours_per_day"),
-        F.round(F.hypot(F.avg(F.cos(angle)), F.avg(F.sin(angle))), 6).alias("clockwork"),
+    return (
+        hours.repartition("user_id")
+        .groupBy("user_id")
+        .agg(
+            *totals("events"),
+            F.count("*").alias("active_hours"),
+            (F.sum("events") / active_days).alias("events_per_day"),
+            (F.count("*") / active_days).alias("hours_per_day"),
+            F.round(F.hypot(F.avg("x"), F.avg("y")), 6).alias("clockwork"),
+        )
     )
 
 

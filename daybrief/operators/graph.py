@@ -19,6 +19,7 @@ RANK_STEPS_PER_TABLE = 8
 
 # Groups merge when the links between them reach this share of the geometric mean of all their members' links.
 MIN_CLOSENESS = 0.1
+NEIGHBOURHOOD_HASHES = 16
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -67,17 +68,21 @@ def communities(links: DataFrame, min_closeness: float = MIN_CLOSENESS) -> DataF
 
     This is affinity clustering (Bateni et al., 2017): every group joins its closest neighbouring group, level by
     level, until none is close enough. Closeness is relative to all links of both groups, so a hub that is linked
-    to everyone is close to no one and does not pull circles together.
+    to everyone is close to no one and does not pull circles together. On the first level, where all links weigh
+    the same, a node prefers the neighbour with whom it shares the most neighbours.
     """
     volumes = materialize(degrees(links).toDF("node", "volume"))
-    ties, merges = links.withColumn("weight", F.lit(1)), [volumes.select("node", F.col("node").alias("label"))]
+    ties = materialize(_with_overlap(links)).withColumn("weight", F.lit(1))
+    merges = [volumes.selectExpr("node", "node AS label")]
     while True:
         parents = materialize(_closest_neighbours(ties, volumes, min_closeness))
         if parents.isEmpty():
             return _compose(merges)
-        merges.append(trace_roots(parents).selectExpr("node", "root AS label"))
-        ties = materialize(_contract(ties, merges[-1]).groupBy("low_id", "high_id").agg(*totals("weight")))
-        volumes = materialize(_relabel(volumes, "node", merges[-1]).groupBy("node").agg(*totals("volume")))
+        labels = trace_roots(parents).selectExpr("node", "root AS label")
+        between_groups = _contract(ties, labels).groupBy("low_id", "high_id").agg(*totals("weight"))
+        ties = materialize(between_groups).withColumn("overlap", F.lit(0))
+        volumes = materialize(_relabel(volumes, "node", labels).groupBy("node").agg(*totals("volume")))
+        merges.append(labels)
 
 
 def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RANK_TOLERANCE) -> DataFrame:
@@ -138,14 +143,37 @@ def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     return merged.where(F.col("low_id") != F.col("high_id")).withColumns(ordered)
 
 
-def _closest_neighbours(ties: DataFrame, volumes: DataFrame, min_closeness: float) -> DataFrame:
-    """A forest in which each group that has a close neighbour points to the closest one."""
+def _with_both_ends(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of the nodes to the links, as ``low_<column>`` and ``high_<column>``."""
     for end in ("low", "high"):
-        ties = lookup_join(ties, volumes.selectExpr(f"node AS {end}_id", f"volume AS {end}_volume"), f"{end}_id")
+        links = lookup_join(links, nodes.selectExpr(f"node AS {end}_id", f"{column} AS {end}_{column}"), f"{end}_id")
+    return links
+
+
+def _with_overlap(links: DataFrame) -> DataFrame:
+    """Add ``overlap``, which grows with the share of neighbours that both ends have in common.
+
+    It counts the equal MinHash values of the two neighbourhoods, which needs no pairs of neighbours.
+    """
+    seeds = [F.lit(seed) for seed in range(NEIGHBOURHOOD_HASHES)]
+    minima = (F.min(F.least(F.hash(seed, "low_id"), F.hash(seed, "high_id"))) for seed in seeds)
+    signatures = links.select("*", _both_ends()).groupBy("node").agg(F.array(*minima).alias("hashes"))
+    overlap = F.size(F.array_intersect("low_hashes", "high_hashes")).alias("overlap")
+    return _with_both_ends(links, materialize(signatures), "hashes").select(*links.columns, overlap)
+
+
+def _closest_neighbours(ties: DataFrame, volumes: DataFrame, min_closeness: float) -> DataFrame:
+    """A forest in which each group that has a close neighbour points to the best one."""
     closeness = F.col("weight") / F.sqrt(F.col("low_volume").cast("double") * F.col("high_volume"))
     # Both ends rank a tie alike, so the only cycles are two groups that choose each other. The lower is the root.
-    ranked = ties.where(closeness >= min_closeness).select(_both_ends(), F.struct(closeness, "low_id", "high_id"))
-    chosen = ranked.toDF("node", "tie").groupBy("node").agg(F.max("tie").alias("tie")).select("node", "tie.*")
+    chosen = (
+        _with_both_ends(ties, volumes, "volume")
+        .where(closeness >= min_closeness)
+        .select(_both_ends(), F.struct("overlap", closeness, "low_id", "high_id").alias("tie"))
+        .groupBy("node")
+        .agg(F.max("tie").alias("tie"))
+        .select("node", "tie.low_id", "tie.high_id")
+    )
     one_sided = F.count("*").over(Window.partitionBy("low_id", "high_id")) == 1
     parent = F.when(F.col("node") == F.col("high_id"), F.col("low_id")).when(one_sided, F.col("high_id"))
     return chosen.select("node", parent.alias("parent"))

@@ -14,6 +14,7 @@ from daybrief.storage.workspace import materialize
 
 # The report's items in the order in which they are shown.
 ITEMS = ("feed chart", "feed text", "messenger chart", "messenger text", "feed heatmap", "messenger heatmap")
+ROW_ORDER = ("position", "panel", "series", "x")
 
 
 def retention_heatmaps(

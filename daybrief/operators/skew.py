@@ -14,6 +14,9 @@ HOT_KEY_ROWS_SETTING = "spark.daybrief.hotKeyRows"
 # Any key beyond the heaviest thousand holds under 0.1% of the rows and is joined the ordinary way.
 MAX_HOT_KEYS = 1000
 
+# Salts are hashed to partitions, so a handful of them would land unevenly.
+MIN_SALTS = 128
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as Spark knows it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -36,7 +39,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     """
     if not hot:
         return rows.join(lookup, key, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     spread = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))

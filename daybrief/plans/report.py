@@ -34,7 +34,7 @@ def daily_report(
     All six items go out in one write that replaces the date, so the job is safe to retry and to rerun.
     """
     items = report_items(spark, data_dir, report_date, run_time)
-    return publish_dates(items, output_folder(spark, output, "daily_report"), [report_date])
+    return publish_dates(items, output_folder(spark, output, "daily_report"), [report_date], report.ROW_ORDER)
 
 
 def report_items(

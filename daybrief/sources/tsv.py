@@ -19,11 +19,15 @@ BACKSLASH = "\\"
 # The characters that cannot stand in a field, with their escapes.
 ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r", "\0": "\\0"}
 
+# Readers skip blank lines, so a record of nothing but blank text starts with this escape, which stands for nothing.
+NOTHING = "\\&"
+
 _PLAIN_FIELDS = {
     "sep": "\t",
     "header": True,
     "encoding": "UTF-8",
     "quote": "",
+    "comment": "\0",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -32,6 +36,9 @@ _PLAIN_FIELDS = {
 def write_tsv(frame: DataFrame, path: str) -> None:
     """Replace the content of a folder with ``frame``, one file with a header per partition."""
     fields = frame.select(*(_encode(field).alias(field.name) for field in frame.schema))
+    if all(isinstance(field.dataType, StringType) for field in frame.schema):
+        first, is_blank = frame.columns[0], F.concat(*frame.columns).rlike(r"\A[\x00- ]*\z")
+        fields = fields.withColumn(first, F.concat(F.when(is_blank, NOTHING).otherwise(""), first))
     fields.write.mode("overwrite").options(**_PLAIN_FIELDS, emptyValue="").csv(path)
 
 
@@ -70,6 +77,6 @@ def _decode(field: StructField) -> Column:
 
 
 def _unescape(piece: Column) -> Column:
-    for character, escape in ESCAPES.items():
+    for character, escape in {**ESCAPES, "": NOTHING}.items():
         piece = F.replace(piece, F.lit(escape), F.lit(character))
     return piece

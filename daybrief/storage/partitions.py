@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -27,14 +27,14 @@ def replace_partitions(frame: DataFrame, path: str, *columns: str) -> DataFrame:
     return _stored(frame, path)
 
 
-def write_partitions(frame: DataFrame, path: str, *columns: str) -> None:
+def write_partitions(frame: DataFrame, path: str, *columns: str, order: Sequence[str] = ()) -> None:
     """The write of ``replace_partitions`` alone, for tables too large to list after each write."""
-    writer = frame.hint("rebalance", *columns).write.partitionBy(*columns)
+    writer = frame.hint("rebalance", *columns).sortWithinPartitions(*columns, *order).write.partitionBy(*columns)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
-def publish_dates(frame: DataFrame, path: str, report_dates: Iterable[date]) -> DataFrame:
-    """Make ``frame`` the content of these report dates and return them as stored.
+def publish_dates(frame: DataFrame, path: str, report_dates: Iterable[date], order: Sequence[str] = ()) -> DataFrame:
+    """Make ``frame``, sorted by ``order``, the content of these report dates and return them as stored.
 
     A date without rows in ``frame`` is emptied. All other dates of the table are left alone.
     """
@@ -43,7 +43,7 @@ def publish_dates(frame: DataFrame, path: str, report_dates: Iterable[date]) ->
     own_files = "report_date={" + ",".join(map(str, report_dates)) + "}/*"
 
     earlier_files = files.matching(spark, path, own_files)
-    write_partitions(frame.where(in_range), path, "report_date")
+    write_partitions(frame.where(in_range), path, "report_date", order=order)
     # Every write names its files anew, so a file that is still there marks a date that got no rows.
     surviving = earlier_files and earlier_files & files.matching(spark, path, own_files)
     for folder in {name.partition("/")[0] for name in surviving}:

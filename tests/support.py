@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -15,8 +16,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from daybrief.operators.skew import HOT_KEY_ROWS_SETTING
 from daybrief.sources.schemas import TABLES
 
+# With these settings, small tables take the paths that large ones take: no broadcasts, and hot keys salted.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": -1, HOT_KEY_ROWS_SETTING: 5}
+
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -50,7 +55,10 @@ def add_file(folder: Path | str, table: str, rows: Iterable[tuple]) -> None:
     schema, path = to_arrow_schema(TABLES[table]), Path(folder, f"{table}.parquet")
     path.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
-    pq.write_table(content, path / f"part-{len(list(path.iterdir())):03}.parquet")
+    name = f"part-{len(list(path.iterdir())):03}.parquet"
+    # A running stream must never see a file that is half written.
+    pq.write_table(content, path / f"_{name}")
+    Path(path, f"_{name}").rename(path / name)
 
 
 def write_tables(folder: Path | str, **tables: Iterable[tuple]) -> str:
@@ -101,17 +109,21 @@ def _agree(got, wanted) -> bool:
     return got == wanted
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings within a block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, str(value))
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    """A separate session with other settings."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, str(value))
+    return session
+
+
+def files_under(folder: Path | str) -> set[Path]:
+    """The data files below a folder. Spark names its files anew in every write."""
+    return set(Path(folder).rglob("part-*"))
