@@ -34,6 +34,7 @@ from daybrief.plans.defaults import REPORT_DATE
 from daybrief.session import build_session
 from daybrief.sources.jdbc import Database
 from daybrief.storage.partitions import replace_table
+from daybrief.storage.workspace import output_folder
 
 RETRIES = 2
 RETRY_DELAY_SECONDS = 300
@@ -65,7 +66,7 @@ def build_parser(now: datetime) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
-        command.add_argument("--output", required=True, help="the folder to publish into")
+        command.add_argument("--output", required=True, help="the folder within which the job has its own")
         command.add_argument("--retries", type=int, default=RETRIES, help="further attempts after a failure")
         command.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds between attempts")
         for parameter in inspect.signature(job, eval_str=True).parameters.values():
@@ -99,7 +100,7 @@ def run_job(spark: SparkSession, job: Job, output: str, options: Mapping[str, An
     if "output" in parameters:
         job(spark, output=output, **options)
     else:
-        replace_table(job(spark, **options), f"{output}/{job.__name__}")
+        replace_table(job(spark, **options), output_folder(spark, output, job.__name__))
 
 
 def with_retries(attempt: Callable[[], None], retries: int = RETRIES, delay: float = RETRY_DELAY_SECONDS) -> None:

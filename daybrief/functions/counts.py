@@ -16,12 +16,12 @@ def is_action(*names: str) -> Column:
 
 def count_views() -> Column:
     """The views that have a user, named ``views``."""
-    return F.count(F.when(is_action(VIEW), F.col("user_id"))).alias("views")
+    return F.expr(f"count(if(action = '{VIEW}', user_id, NULL)) AS views")
 
 
 def count_likes() -> Column:
     """The likes that have a user, named ``likes``."""
-    return F.count(F.when(is_action(LIKE), F.col("user_id"))).alias("likes")
+    return F.expr(f"count(if(action = '{LIKE}', user_id, NULL)) AS likes")
 
 
 def count_messages() -> Column:
@@ -31,7 +31,7 @@ def count_messages() -> Column:
 
 def totals(*columns: str) -> list[Column]:
     """The sum of each column under its own name; 0 instead of null."""
-    return [F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in columns]
+    return [F.expr(f"coalesce(sum(`{column}`), 0) AS `{column}`") for column in columns]
 
 
 def total_if(condition: Column, column: str) -> Column:

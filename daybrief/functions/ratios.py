@@ -17,16 +17,15 @@ def whole_quotient(dividend: Column, divisor: Column) -> Column:
 
 def half_even_quotient(dividend: Column, divisor: Column) -> Column:
     """The whole number nearest to the quotient, halves going to the even one. The divisor is not negative."""
-    exact_divisor = F.nullif(divisor, F.lit(0)).cast("decimal(30,0)")
-    raised_by_half, step = dividend.cast("decimal(30,0)") * 2 + exact_divisor, exact_divisor * 2
-    remainder = F.pmod(raised_by_half, step)
-    half_up = whole_quotient(raised_by_half - remainder, step)
-    return F.when(remainder == 0, half_up - F.pmod(half_up, F.lit(2))).otherwise(half_up)
+    whole = whole_quotient(F.abs(dividend), divisor)
+    # An odd whole part tips an exact half over.
+    goes_up = F.try_mod(F.abs(dividend), divisor) * 2 + whole % 2 > divisor
+    return F.when(dividend < 0, -1).otherwise(1) * (whole + goes_up.cast("int"))
 
 
 def truncated_ratio(dividend: str, divisor: str) -> Column:
     """A ratio of two count columns cut to two decimals: 2/3 is 0.66."""
-    return whole_quotient(F.col(dividend) * 100, F.col(divisor)) / 100
+    return F.expr(f"(`{dividend}` * 100 div nullif(`{divisor}`, 0)) / 100")
 
 
 def ctr() -> Column:

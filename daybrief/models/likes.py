@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from daybrief.dates import DAY
 from daybrief.functions.counts import LIKE, VIEW, is_action
-from daybrief.functions.text import segment_label
+from daybrief.functions.text import UNKNOWN, segment_label
 from daybrief.functions.time import seconds_between, wall_clock
 from daybrief.models.logistic import LogisticModel
-from daybrief.operators.content import post_reactions, with_post_details
-from daybrief.operators.skew import lookup_join
+from daybrief.operators.content import catalogue, post_reactions
+from daybrief.operators.skew import lookup_joins
 from daybrief.storage.workspace import materialize
 
 # A user's or a post's own like rate is blended with the overall one, as if it had this many more views.
@@ -51,22 +51,22 @@ def view_examples(pairs: DataFrame, users: DataFrame, posts: DataFrame, first_da
     user_lift = history.groupBy("user_id").agg(_lift(overall_rate, USER_PRIOR_VIEWS).alias("user_lift"))
     post_lift = history.groupBy("post_id").agg(_lift(overall_rate, POST_PRIOR_VIEWS).alias("post_lift"))
     accounts = users.select("user_id", "os", "channel", F.col("exp_group").cast("string"))
-    viewers = accounts.join(user_lift, "user_id", "full")
+    profiles = {
+        "user_id": materialize(accounts.join(user_lift, "user_id", "full")),
+        "post_id": materialize(catalogue(posts).join(post_lift, "post_id", "full")),
+    }
 
     first_view = F.col("first_view")
     views = pairs.where((first_view >= wall_clock(first_date)) & (first_view < wall_clock(last_date + DAY)))
-    views = lookup_join(with_post_details(views, posts), materialize(post_lift), "post_id", "left")
-    views = lookup_join(views, materialize(viewers), "user_id", "left")
-
     post_hours = seconds_between(F.col("published_at"), first_view).cast("double") / 3600
-    return views.select(
+    return lookup_joins(views, profiles, "left").select(
         "user_id",
         "post_id",
         F.col("first_like").isNotNull().alias("liked"),
         F.zeroifnull("user_lift").alias("user_lift"),
         F.zeroifnull("post_lift").alias("post_lift"),
         F.log1p(F.greatest(post_hours, F.lit(0.0))).alias("log_post_hours"),
-        "topic",
+        F.coalesce("topic", F.lit(UNKNOWN)).alias("topic"),
         *map(segment_label, ("os", "channel", "exp_group")),
         # A user's own history already shows their experiment group; without one, the group says much more.
         F.when(F.col("user_lift").isNull(), segment_label("exp_group")).otherwise("none").alias("newcomer_group"),

@@ -35,13 +35,13 @@ def recent_cohorts(
     """
     run_time = run_time or due_time(report_date)
     first_cohort = window_start(report_date, cohort_days)
-    day = F.col("event_date")
     window = dates_between(first_cohort, max(run_time.date(), first_cohort))
+    flags = F.array(*(F.expr(f"bool_or(event_date = DATE '{day}')") for day in window))
     users = (
         attributed(events, until=run_time.date())
         .where(F.col("event_time") < wall_clock(run_time))
         .groupBy(*keys, "user_id")
-        .agg(F.min(day).alias("cohort_date"), F.array(*(F.bool_or(day == each) for each in window)).alias("flags"))
+        .agg(F.min("event_date").alias("cohort_date"), flags.alias("flags"))
     )
     user_days = (
         users.where(F.col("cohort_date").between(first_cohort, report_date))
@@ -84,10 +84,7 @@ def with_retention(cohorts: DataFrame, keys: Sequence[str] = (), cohort: str = "
 
 def pivot_periods(cohorts: DataFrame, rows: Sequence[str], value: str, last_period: int = COHORT_DAYS) -> DataFrame:
     """``value`` in the columns ``day_0`` to ``day_<last_period>``, null where a period has no row."""
-    cells = (
-        F.max(F.when(F.col("period") == period, F.col(value))).alias(f"day_{period}")
-        for period in range(last_period + 1)
-    )
+    cells = (F.expr(f"max(if(period = {day}, `{value}`, NULL)) AS day_{day}") for day in range(last_period + 1))
     return cohorts.groupBy(*rows).agg(*cells)
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from daybrief.dates import WEEK, month_before
 from daybrief.functions.ratios import half_even_quotient, hundredths, percent_change
 from daybrief.functions.text import direction
-from daybrief.functions.time import month_earlier, time_of_day
+from daybrief.functions.time import time_of_day
 from daybrief.operators.activity import FEED, MESSENGER
 from daybrief.operators.kpis import shared_hours
 
@@ -43,6 +43,7 @@ MESSENGER_METRICS = (
 METRICS = FEED_METRICS + MESSENGER_METRICS
 
 CURRENT, WEEK_AGO, MONTH_AGO = SERIES = ("current", "week_ago", "month_ago")
+BASELINES = {"week": WEEK_AGO, "month": MONTH_AGO}
 
 
 def in_series(series: str, first_date: date, last_date: date) -> Column:
@@ -62,7 +63,7 @@ def period_summary(feed: DataFrame, messages: DataFrame, first_date: date, last_
     hourly = shared_hours(feed.where(compared), messages.where(compared))
     start = F.col("event_hour")
     summary = hourly.select(
-        F.inline(_reports_using(start.cast("date"))),
+        _reports_using("date(event_hour)"),
         start,
         time_of_day(start).alias("time_of_day"),
         F.hour(start).alias("hour"),
@@ -71,14 +72,15 @@ def period_summary(feed: DataFrame, messages: DataFrame, first_date: date, last_
     return summary.where(F.col("report_date").between(first_date, last_date))
 
 
-def _reports_using(day: Column) -> Column:
-    """The report dates that read ``day``, each with the series that it is for them."""
-    uses = [(day, CURRENT), (F.date_add(day, 7), WEEK_AGO)]
+def _reports_using(day: str) -> Column:
+    """A generator of the report dates that read ``day``, each with the series that it is for them."""
+    uses = [(day, CURRENT), (f"date_add({day}, 7)", WEEK_AGO)]
     # The end of a short month also stands in for up to three further days of the next one.
     for extra_days in range(4):
-        later = F.date_add(F.add_months(day, 1), extra_days)
-        uses.append((F.when(month_earlier(later) == day, later), MONTH_AGO))
-    return F.array(*(F.struct(when.alias("report_date"), F.lit(series).alias("series")) for when, series in uses))
+        later = f"date_add(add_months({day}, 1), {extra_days})"
+        uses.append((f"if(add_months({later}, -1) = {day}, {later}, NULL)", MONTH_AGO))
+    rows = ", ".join(f"{report_date}, '{series}'" for report_date, series in uses)
+    return F.expr(f"stack({len(uses)}, {rows}) AS (report_date, series)")
 
 
 def side_by_side(summary: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
@@ -93,20 +95,16 @@ def side_by_side(summary: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
 
 
 def aligned_values(summary: DataFrame, metrics: Sequence[Metric] = METRICS) -> DataFrame:
-    """One row per report date, metric, series and hour of day that all three series have."""
-    series_present = F.count("*").over(Window.partitionBy("report_date", "hour"))
-    aligned = summary.withColumn("series_present", series_present).where(F.col("series_present") == len(SERIES))
-    values = (
-        F.struct(
-            F.lit(metric.section).alias("section"),
-            F.lit(metric.position).alias("position"),
-            F.lit(metric.name).alias("metric"),
-            F.lit(metric.label).alias("label"),
-            F.col(metric.name).cast("double").alias("value"),
-        )
-        for metric in metrics
+    """One row per report date, metric, series and hour of day that all three series have.
+
+    A report date has at most 72 summary rows. They are brought together here, and no later step shuffles them.
+    """
+    same_hour = Window.partitionBy("report_date").orderBy("hour").rangeBetween(Window.currentRow, Window.currentRow)
+    aligned = summary.withColumn("is_aligned", F.count("*").over(same_hour) == len(SERIES)).where("is_aligned")
+    rows = ", ".join(f"'{section}', {position}, '{name}', double({name})" for section, position, name, _ in metrics)
+    return aligned.selectExpr(
+        "report_date", "series", "hour", f"stack({len(metrics)}, {rows}) AS (section, position, metric, value)"
     )
-    return aligned.select("report_date", "series", "hour", F.inline(F.array(*values)))
 
 
 def chart_series(values: DataFrame) -> DataFrame:
@@ -120,30 +118,18 @@ def kpi_changes(values: DataFrame) -> DataFrame:
 
     The current mean is rounded to two decimals before it is compared; the baselines are not rounded.
     """
-    keys = ["report_date", "section", "position", "metric", "label"]
-    sums = []
-    for series in SERIES:
-        value = F.when(F.col("series") == series, hundredths(F.col("value")))
-        sums += [F.sum(value).alias(f"{series}_sum"), F.count(value).alias(f"{series}_hours")]
-    hours = F.count_if(F.col("series") == CURRENT).cast("int").alias("aligned_hours")
-    current = half_even_quotient(F.col("current_sum"), F.col("current_hours"))
-    summed = values.groupBy(*keys).agg(hours, *sums).withColumn("current", current)
-
-    def mean(series: str) -> Column:
-        return F.try_divide(f"{series}_sum", F.col(f"{series}_hours") * 100)
-
-    def change(series: str) -> Column:
-        return percent_change(F.col("current") * F.col(f"{series}_hours"), F.col(f"{series}_sum"))
-
-    changes = summed.select(
-        *keys,
-        "aligned_hours",
-        (F.col("current") / 100).alias("current_mean"),
-        mean(WEEK_AGO).alias("week_mean"),
-        mean(MONTH_AGO).alias("month_mean"),
-        change(WEEK_AGO).alias("week_pct"),
-        change(MONTH_AGO).alias("month_pct"),
-    )
-    return changes.withColumns(
-        {"week_direction": direction(F.col("week_pct")), "month_direction": direction(F.col("month_pct"))}
-    )
+    keys, exact = ["report_date", "section", "position", "metric"], hundredths(F.col("value"))
+    sums = [F.count_if(F.col("series") == CURRENT).cast("int").alias("aligned_hours")]
+    for name, series in {"current": CURRENT, **BASELINES}.items():
+        value = F.when(F.col("series") == series, exact)
+        sums += [F.sum(value).alias(f"{name}_sum"), F.count(value).alias(f"{name}_hours")]
+    rounded = half_even_quotient(F.col("current_sum"), F.col("current_hours"))
+    summed = values.groupBy(*keys).agg(*sums).withColumn("rounded", rounded)
+
+    means, changes = [(F.col("rounded") / 100).alias("current_mean")], []
+    for name in BASELINES:
+        total, hours = F.col(f"{name}_sum"), F.col(f"{name}_hours")
+        means.append(F.try_divide(total, hours * 100).alias(f"{name}_mean"))
+        changes.append(percent_change(F.col("rounded") * hours, total).alias(f"{name}_pct"))
+    directions = {f"{name}_direction": direction(F.col(f"{name}_pct")) for name in BASELINES}
+    return summed.select(*keys, "aligned_hours", *means, *changes).withColumns(directions)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybrief.functions.counts import LIKE, VIEW, count_likes, count_views, is_action, totals
 from daybrief.functions.ratios import ctr
 from daybrief.functions.text import UNKNOWN
-from daybrief.functions.time import duration, event_hour, seconds_between
+from daybrief.functions.time import duration, seconds_between, slot_start
 from daybrief.operators.activity import attributed
 from daybrief.operators.kpis import action_counts
 from daybrief.operators.skew import lookup_join
@@ -17,6 +17,10 @@ from daybrief.storage.workspace import materialize
 # Each band of a post's age with the hours below which it applies. Anything beyond is "older".
 AGE_BANDS = {"before": 0, "first_hour": 1, "first_day": 24, "first_week": 168}
 
+# A like belongs to a view at most this many hours before it. The search slots must be at least as long.
+MATCH_HOURS = 1
+SEARCH_HOURS = 4
+
 
 def post_reactions(feed: DataFrame) -> DataFrame:
     """The views and likes that have a user, a post and a time."""
@@ -40,10 +44,9 @@ def top_posts(feed: DataFrame, posts: DataFrame, places: int) -> DataFrame:
     )
 
 
-def with_post_details(rows: DataFrame, posts: DataFrame) -> DataFrame:
-    """Add ``published_at`` and ``topic`` by ``post_id``. The topic is ``unknown`` where the catalogue has none."""
-    catalogue = posts.select("post_id", "published_at", "topic").distinct()
-    return lookup_join(rows, catalogue, "post_id", "left").fillna(UNKNOWN, ["topic"])
+def catalogue(posts: DataFrame) -> DataFrame:
+    """Each post once, with its ``published_at`` and ``topic``."""
+    return posts.select("post_id", "published_at", "topic").distinct()
 
 
 def ctr_by_topic_and_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
@@ -54,7 +57,8 @@ def ctr_by_topic_and_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
     for name, hours in AGE_BANDS.items():
         band = band.when(age < duration(hours=hours), name)
     return (
-        with_post_details(reactions.select("user_id", "post_id", "action", "event_time"), posts)
+        lookup_join(reactions.select("user_id", "post_id", "action", "event_time"), catalogue(posts), "post_id", "left")
+        .fillna(UNKNOWN, ["topic"])
         .groupBy("topic", band.otherwise("older").alias("age_band"))
         .agg(
             count_views(),
@@ -69,29 +73,35 @@ def ctr_by_topic_and_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def match_likes(feed: DataFrame) -> DataFrame:
     """Every distinct view and like. A like has ``viewed_at`` if its user viewed the post within the hour before.
 
-    The search runs per user, post and clock hour, so no task sorts more than that. Each hour also receives the
-    last view of the hour before it, as a row without ``event_time``.
+    The search runs per user, post and slot of a few hours, so no task sorts more than that. A slot also receives
+    the latest view of the hour before it, as a row without ``event_time``.
     """
-    time, hour = F.col("event_time"), duration(hours=1)
+    time, limit = F.col("event_time"), duration(hours=MATCH_HOURS)
+    next_slot = F.col("slot") + duration(hours=SEARCH_HOURS)
     is_like, carried = is_action(LIKE), F.col("carried")
-    copies = F.when(is_like, F.lit([False])).otherwise(F.lit([False, True]))
+    copies = F.when(~is_like & (time + limit >= next_slot), F.lit([False, True])).otherwise(F.lit([False]))
     events = (
         post_reactions(feed)
-        .select("*", event_hour())
+        .withColumn("slot", slot_start(f"{SEARCH_HOURS} hours"))
         .withColumn("carried", F.explode(copies))
         .groupBy(
             "user_id",
             "post_id",
-            F.when(carried, F.col("event_hour") + hour).otherwise(F.col("event_hour")).alias("search_hour"),
+            F.when(carried, next_slot).otherwise(F.col("slot")).alias("slot"),
             F.when(~carried, time).alias("event_time"),
             is_like.alias("is_like"),
         )
-        .agg(F.max(F.when(~is_like, time)).alias("view_time"))
+        .agg(F.max(F.when(carried, time)).alias("carried_time"))
+    )
+    in_order = Window.partitionBy("user_id", "post_id", "slot").orderBy(time.asc_nulls_first(), "is_like")
+    view_time = F.when(~F.col("is_like"), F.coalesce(time, "carried_time"))
+    latest_view = F.max(view_time).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    viewed_at = F.when(F.col("is_like") & (F.col("latest_view") + limit >= time), F.col("latest_view"))
+    return (
+        events.withColumn("latest_view", latest_view)
+        .where(time.isNotNull())
+        .select("user_id", "post_id", "event_time", "is_like", viewed_at.alias("viewed_at"))
     )
-    in_order = Window.partitionBy("user_id", "post_id", "search_hour").orderBy(time.asc_nulls_first(), "is_like")
-    latest_view = F.max("view_time").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    matched = events.withColumn("viewed_at", F.when(F.col("is_like") & (latest_view + hour >= time), latest_view))
-    return matched.where(time.isNotNull()).select("user_id", "post_id", "event_time", "is_like", "viewed_at")
 
 
 def like_attribution(feed: DataFrame) -> DataFrame:

@@ -6,16 +6,22 @@ which keeps plans short and lets the work survive a lost executor. Hubs go throu
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.functions.counts import totals
-from daybrief.operators.skew import hot_keys, lookup_join, salted_join
+from daybrief.functions.counts import total_if, totals
+from daybrief.operators.skew import fits_broadcast, hot_keys, lookup_join, lookup_joins, salted_join
 from daybrief.storage.workspace import materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 0.005
-RANK_STEPS_PER_TABLE = 8
+RANK_STEPS_PER_PASS = 6
+
+# By this pass, mostly closed conversations are still gaining score, and at a known rate. Adding their remaining
+# gain at once (power extrapolation; Haveliwala et al., 2003) saves about a quarter of the steps.
+RANK_LEAP_AFTER = 3
 
 # Groups merge when the links between them reach this share of the geometric mean of all their members' links.
 MIN_CLOSENESS = 0.1
@@ -27,6 +33,12 @@ def degrees(links: DataFrame) -> DataFrame:
     return links.select(_both_ends()).groupBy("node").agg(F.count("*").alias("degree"))
 
 
+def with_both_ends(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
+    """Add a column of the nodes to the links, as ``low_<column>`` and ``high_<column>``; null for other nodes."""
+    ends = {f"{end}_id": nodes.select("node", column).toDF(f"{end}_id", f"{end}_{column}") for end in ("low", "high")}
+    return lookup_joins(links, ends, "left")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """A ``label`` for every ``node``, equal exactly for the nodes that a chain of links connects.
 
@@ -39,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         nearest = links.select(_both_ends(), leader).groupBy("node").agg(F.min_by("leader", F.xxhash64("leader")))
         nearest = materialize(nearest.toDF("node", "label"))
-        merges.append(materialize(_follow(nearest, nearest)))
+        merges.append(materialize(_relabel(nearest, "label", nearest)))
         links = materialize(_contract(links, merges[-1]).distinct())
         if links.isEmpty():
             return _compose(merges)
@@ -89,28 +101,36 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RAN
     """Weighted PageRank with mean 1, as ``score`` per ``node``, of stored ``source``, ``target``, ``weight`` rows.
 
     What nodes without edges would spread over everyone only scales all scores alike, so it is left out and the
-    scale is restored at the end. The iteration stops once every single score is within ``tolerance`` of its
-    limit, judged by its latest change and the geometric rate at which changes fade.
+    scale is restored at the end. Changes fade geometrically, so a score's latest change tells how much is still
+    to come. The iteration stops once that is within ``tolerance`` for every single score.
     """
-    ends = F.posexplode(F.array("source", "target")).alias("end", "source")
-    sent = F.sum(F.when(F.col("end") == 0, F.col("weight"))).alias("sent")
-    nodes = materialize(edges.select(ends, "weight").groupBy("source").agg(sent))
     hubs = hot_keys(edges, "source")
-    shares = salted_join(edges, nodes, "source", hubs).selectExpr("source", "target", "weight / sent AS share")
-    # An empty loop on every node keeps those that receive nothing in the table.
-    flows = materialize(shares.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share")))
-
-    fading = damping**RANK_STEPS_PER_TABLE
-    scores = nodes.select("source", F.lit(1.0).alias("score"))
-    while True:
+    flows = materialize(_flows(edges, hubs))
+    scores = flows.where(F.col("share") == 0).select("source", F.lit(1.0).alias("score"))
+    if fits_broadcast(flows):
+        flows = F.broadcast(flows)
+
+    score, fading = F.col("score"), damping**RANK_STEPS_PER_PASS
+    inflow = (F.sum(F.col("share") * score) * damping + 1).alias("score")
+    to_come = (score - F.col("earlier")) * (fading / (1 - fading))
+    for passes in count(1):
         earlier = scores.withColumnRenamed("score", "earlier")
-        for _ in range(RANK_STEPS_PER_TABLE):
-            inflows = salted_join(flows, scores, "source", hubs).groupBy(F.col("target").alias("source"))
-            scores = inflows.agg((F.sum(F.col("share") * F.col("score")) * damping + 1).alias("score"))
-        scores = materialize(scores)
-        change, mean = scores.join(earlier, "source").selectExpr("max(1 - earlier / score)", "avg(score)").first()
-        if mean is None or change * fading / (1 - fading) <= tolerance:
-            return scores.select(F.col("source").alias("node"), (F.col("score") / (mean or 1.0)).alias("score"))
+        for _ in range(RANK_STEPS_PER_PASS):
+            scores = salted_join(flows, scores, "source", hubs).groupBy("target").agg(inflow).toDF("source", "score")
+        scores = materialize(scores.join(earlier, "source"))
+        error, mean = scores.agg(F.max(F.abs(to_come / score)), F.avg(score)).first()
+        if error is None or error <= tolerance:
+            return scores.select(F.col("source").alias("node"), (score / F.lit(mean)).alias("score"))
+        scores = scores.select("source", (score + to_come if passes == RANK_LEAP_AFTER else score).alias("score"))
+
+
+def _flows(edges: DataFrame, hubs: list) -> DataFrame:
+    """Each edge's ``share`` of its source's weight. An empty loop on every node keeps those that receive nothing."""
+    ends = F.posexplode(F.array("source", "target")).alias("side", "source")
+    sent = total_if(F.col("side") == 0, "weight").alias("sent")
+    nodes = edges.select(ends, "weight").groupBy("source").agg(sent)
+    shares = salted_join(edges, nodes, "source", hubs).selectExpr("source", "target", "weight / sent AS share")
+    return shares.unionByName(nodes.selectExpr("source", "source AS target", "0D AS share"))
 
 
 def _both_ends() -> Column:
@@ -124,30 +144,20 @@ def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return labelled.withColumn(column, F.coalesce("new_label", column)).drop("new_label")
 
 
-def _follow(labels: DataFrame, next_labels: DataFrame) -> DataFrame:
-    return _relabel(labels, "label", next_labels)
-
-
 def _compose(merges: list[DataFrame]) -> DataFrame:
     """Each original node's label after all merges, starting with the last and smallest of them."""
     labels = merges[-1]
     for earlier in reversed(merges[:-1]):
-        labels = materialize(_follow(earlier, labels))
+        labels = materialize(_relabel(earlier, "label", labels))
     return labels
 
 
 def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links between different labels, repeats included."""
-    merged = _relabel(_relabel(links, "low_id", labels), "high_id", labels)
-    ordered = {"low_id": F.least("low_id", "high_id"), "high_id": F.greatest("low_id", "high_id")}
-    return merged.where(F.col("low_id") != F.col("high_id")).withColumns(ordered)
-
-
-def _with_both_ends(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Add a column of the nodes to the links, as ``low_<column>`` and ``high_<column>``."""
-    for end in ("low", "high"):
-        links = lookup_join(links, nodes.selectExpr(f"node AS {end}_id", f"{column} AS {end}_{column}"), f"{end}_id")
-    return links
+    one, other = F.coalesce("low_label", "low_id"), F.coalesce("high_label", "high_id")
+    between_labels = with_both_ends(links, labels, "label").where(one != other)
+    ordered = between_labels.withColumns({"low_id": F.least(one, other), "high_id": F.greatest(one, other)})
+    return ordered.select(*links.columns)
 
 
 def _with_overlap(links: DataFrame) -> DataFrame:
@@ -159,7 +169,7 @@ def _with_overlap(links: DataFrame) -> DataFrame:
     minima = (F.min(F.least(F.hash(seed, "low_id"), F.hash(seed, "high_id"))) for seed in seeds)
     signatures = links.select("*", _both_ends()).groupBy("node").agg(F.array(*minima).alias("hashes"))
     overlap = F.size(F.array_intersect("low_hashes", "high_hashes")).alias("overlap")
-    return _with_both_ends(links, materialize(signatures), "hashes").select(*links.columns, overlap)
+    return with_both_ends(links, materialize(signatures), "hashes").select(*links.columns, overlap)
 
 
 def _closest_neighbours(ties: DataFrame, volumes: DataFrame, min_closeness: float) -> DataFrame:
@@ -167,7 +177,7 @@ def _closest_neighbours(ties: DataFrame, volumes: DataFrame, min_closeness: floa
     closeness = F.col("weight") / F.sqrt(F.col("low_volume").cast("double") * F.col("high_volume"))
     # Both ends rank a tie alike, so the only cycles are two groups that choose each other. The lower is the root.
     chosen = (
-        _with_both_ends(ties, volumes, "volume")
+        with_both_ends(ties, volumes, "volume")
         .where(closeness >= min_closeness)
         .select(_both_ends(), F.struct("overlap", closeness, "low_id", "high_id").alias("tie"))
         .groupBy("node")

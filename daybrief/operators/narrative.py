@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.text import fixed_point
 from daybrief.operators.activity import SECTIONS
+from daybrief.operators.comparison import METRICS
 
 NO_DATA = "No data."
 NO_VALUE = "n/a"
@@ -25,7 +26,8 @@ def change_sentence() -> Column:
         percent = fixed_point(F.col(f"{baseline}_pct"), 2)
         return F.coalesce(F.concat(percent, F.lit("% "), f"{baseline}_direction", F.lit(" than")), F.lit(NO_COMPARISON))
 
-    return F.format_string(CHANGE_SENTENCE, "label", _number("current_mean"), against("week"), against("month"))
+    label = F.create_map(*(F.lit(text) for metric in METRICS for text in (metric.name, metric.label)))[F.col("metric")]
+    return F.format_string(CHANGE_SENTENCE, label, _number("current_mean"), against("week"), against("month"))
 
 
 def section_texts(changes: DataFrame, report_date: date, sections: Sequence[str] = SECTIONS) -> DataFrame:

@@ -61,12 +61,10 @@ def community_report(members: DataFrame, contacts: DataFrame, messages: DataFram
 
 
 def _cohesion(members: DataFrame, contacts: DataFrame) -> DataFrame:
-    for end in ("low", "high"):
-        circle_of = members.selectExpr(f"user_id AS {end}_id", f"community_id AS {end}_circle")
-        contacts = lookup_join(contacts, circle_of, f"{end}_id")
     ends_inside = F.count_if(F.col("low_circle") == F.col("high_circle"))
     return (
-        contacts.withColumn("community_id", F.explode(F.array("low_circle", "high_circle")))
+        graph.with_both_ends(contacts, members.selectExpr("user_id AS node", "community_id AS circle"), "circle")
+        .withColumn("community_id", F.explode(F.array("low_circle", "high_circle")))
         .groupBy("community_id")
         .agg((ends_inside / 2).cast("bigint").alias("links"), (ends_inside / F.count("*")).alias("cohesion"))
     )

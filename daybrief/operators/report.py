@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from daybrief.operators import cohorts, comparison
 from daybrief.operators.activity import by_section
 from daybrief.operators.narrative import section_texts
-from daybrief.storage.workspace import materialize
 
 # The report's items in the order in which they are shown.
 ITEMS = ("feed chart", "feed text", "messenger chart", "messenger text", "feed heatmap", "messenger heatmap")
@@ -37,9 +36,13 @@ def report_items(
     run_time: datetime | None = None,
     cohort_days: int = cohorts.COHORT_DAYS,
 ) -> DataFrame:
-    """One row per chart point, text and heatmap cell; ``position`` numbers the item that it belongs to."""
+    """One row per chart point, text and heatmap cell; ``position`` numbers the item that it belongs to.
+
+    This is one plan. Charts and texts share their shuffles, so each log is scanned once for the three compared
+    dates and once for the cohorts.
+    """
     summary = comparison.period_summary(feed, messages, report_date, report_date)
-    values = materialize(comparison.aligned_values(summary))
+    values = comparison.aligned_values(summary)
 
     charts = comparison.chart_series(values).selectExpr(
         "section", "'chart' AS kind", "metric AS panel", "series", "hour AS x", "value"

@@ -89,7 +89,7 @@ def local_hour_profile(feed: DataFrame, users: DataFrame) -> DataFrame:
     """Feed activity by weekday and hour on each user's own clock; UTC where their zone is unknown."""
     time = F.col("event_time")
     moment = F.when(time >= wall_clock(QUARTER_HOUR_OFFSETS_SINCE), slot_start("15 minutes")).otherwise(time)
-    zones = users.select("user_id", _known_zone(feed.sparkSession, F.col("time_zone")).alias("zone"))
+    zones = users.select("user_id", _known_zone(users.sparkSession).alias("zone"))
     moments = action_counts(attributed(feed), moment.alias("moment")).join(zones, "user_id", "left")
 
     local = F.convert_timezone(F.lit("UTC"), F.coalesce("zone", F.lit("UTC")), "moment")
@@ -103,11 +103,10 @@ def local_hour_profile(feed: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def _known_zone(spark: SparkSession, name: Column) -> Column:
-    """``name`` if it is an IANA zone name, else null. Spark alone would also accept offsets and abbreviations."""
-    listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    names = ",".join(sorted(zone for zone in listed if not zone.startswith("SystemV/")))
-    zone = F.when(F.array_contains(F.split(F.lit(names), ","), name), name)
-    for alias, target in ZONE_ALIASES.items():
-        zone = zone.when(name == alias, target)
-    return zone
+def _known_zone(spark: SparkSession) -> Column:
+    """``time_zone`` if it is an IANA name, else null. Spark alone would also accept offsets and abbreviations."""
+    java = spark._jvm.java
+    listed = java.lang.String.join(",", java.time.ZoneId.getAvailableZoneIds()).split(",")
+    names = ", ".join(f"'{name}'" for name in sorted(listed) if not name.startswith("SystemV/"))
+    aliases = " ".join(f"WHEN time_zone = '{alias}' THEN '{name}'" for alias, name in ZONE_ALIASES.items())
+    return F.expr(f"CASE WHEN time_zone IN ({names}) THEN time_zone {aliases} END")

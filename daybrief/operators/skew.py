@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,7 +48,16 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per key onto many rows: broadcast if it is small, salted if it is not."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, hot_keys(rows, key), how)
+    """Join a table with one or a few rows per key onto many rows: broadcast if it is small, salted if it is not."""
+    return lookup_joins(rows, {key: lookup}, how)
+
+
+def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` for each of several keys. Hot keys are counted on ``rows``, so no join runs twice."""
+    joined = rows
+    for key, lookup in lookups.items():
+        if fits_broadcast(lookup):
+            joined = joined.join(F.broadcast(lookup), key, how)
+        else:
+            joined = salted_join(joined, lookup, key, hot_keys(rows, key), how)
+    return joined

@@ -1,6 +1,6 @@
 """The named jobs. Each takes ``(spark, data_dir)`` and options, reads the tables there and returns a DataFrame.
 
-A job with an ``output`` option publishes into that folder and returns what it stored; without one it takes a new
-folder under ``spark.checkpoint.dir``. Beside each module, ``<module>_sql`` states the same results in plain DuckDB
-SQL, against which the tests hold the jobs.
+A job with an ``output`` option publishes into a folder of its own there and returns what it stored. The default
+``output`` is a new folder under ``spark.checkpoint.dir``. Beside a module, ``<module>_sql`` states the same results
+in plain DuckDB SQL, against which the tests hold the jobs.
 """

@@ -11,7 +11,7 @@ from daybrief.dates import window_start
 from daybrief.operators import sketches
 from daybrief.plans.defaults import HISTORY_DAYS, REPORT_DATE
 from daybrief.sources.tables import Tables
-from daybrief.storage.partitions import replace_partitions
+from daybrief.storage.partitions import replace_partitions, replace_table
 from daybrief.storage.workspace import output_folder
 
 
@@ -32,10 +32,11 @@ def approx_rolling_active_users(
 
     With ``refresh_from``, only the logs from that date on are read; earlier dates keep their stored summaries.
     """
-    events = Tables(spark, data_dir).events
+    events, folder = Tables(spark, data_dir).events, output_folder(spark, output, "approx_rolling_active_users")
     fresh = sketches.daily_user_sketches(events.where(F.col("event_date") >= refresh_from) if refresh_from else events)
-    stored = replace_partitions(fresh, f"{output_folder(spark, output, 'user_sketches')}/sketches", "event_date")
-    return sketches.rolling_users(stored, window_start(report_date, history_days), report_date)
+    stored = replace_partitions(fresh, f"{folder}/sketches", "event_date")
+    rolling = sketches.rolling_users(stored, window_start(report_date, history_days), report_date)
+    return replace_table(rolling, f"{folder}/estimates")
 
 
 def approx_returning_audience(spark: SparkSession, data_dir: str) -> DataFrame:

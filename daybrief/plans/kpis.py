@@ -21,7 +21,7 @@ def feed_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_hourly_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Hand the hourly feed KPIs to a dashboard as tab-separated text."""
-    return publish_tsv(feed_hourly(spark, data_dir), output_folder(spark, output, "feed_hourly"))
+    return publish_tsv(feed_hourly(spark, data_dir), output_folder(spark, output, "feed_hourly_extract"))
 
 
 def messenger_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def stream_feed_hourly(
 ) -> DataFrame:
     """Keep the hourly feed KPIs current as events arrive, instead of waiting for the morning run."""
     feed = Tables(spark, data_dir).stream("feed_actions", files_per_batch)
-    return FeedHours(spark, output_folder(spark, output, "feed_hours")).catch_up(feed)
+    return FeedHours(spark, output_folder(spark, output, "stream_feed_hourly")).catch_up(feed)
 
 
 def stream_messenger_hourly(
@@ -31,7 +31,7 @@ def stream_messenger_hourly(
 ) -> DataFrame:
     """Keep hourly messenger KPIs that become final an hour after each hour ends, setting later rows aside."""
     messages = Tables(spark, data_dir).stream("message_actions", files_per_batch)
-    return MessengerHours(spark, output_folder(spark, output, "messenger_hours")).catch_up(messages)
+    return MessengerHours(spark, output_folder(spark, output, "stream_messenger_hourly")).catch_up(messages)
 
 
 def stream_hourly_summary(
@@ -40,7 +40,8 @@ def stream_hourly_summary(
     """Combine the feed and messenger streams into one hourly summary, with the users active in both."""
     tables = Tables(spark, data_dir)
     feed, messages = (tables.stream(log, files_per_batch) for log in ("feed_actions", "message_actions"))
-    return SummaryHours(spark, output_folder(spark, output, "summary_hours")).catch_up(by_section(feed, messages))
+    table = SummaryHours(spark, output_folder(spark, output, "stream_hourly_summary"))
+    return table.catch_up(by_section(feed, messages))
 
 
 def stream_feed_cohorts(
@@ -48,7 +49,7 @@ def stream_feed_cohorts(
 ) -> DataFrame:
     """Keep daily feed cohorts current, moving a user to an earlier cohort when a late event demands it."""
     feed = Tables(spark, data_dir).stream("feed_actions", files_per_batch)
-    return CohortCounts(spark, output_folder(spark, output, "cohort_counts")).catch_up(feed)
+    return CohortCounts(spark, output_folder(spark, output, "stream_feed_cohorts")).catch_up(feed)
 
 
 def stream_drop_resends(
@@ -56,7 +57,7 @@ def stream_drop_resends(
 ) -> DataFrame:
     """Pass each message on exactly once, although clients resend some of them days later."""
     messages = Tables(spark, data_dir).stream("message_actions", files_per_batch)
-    return UniqueMessages(spark, output_folder(spark, output, "unique_messages")).catch_up(messages)
+    return UniqueMessages(spark, output_folder(spark, output, "stream_drop_resends")).catch_up(messages)
 
 
 def stream_feed_sessions(
@@ -64,7 +65,7 @@ def stream_feed_sessions(
 ) -> DataFrame:
     """Keep feed reading sessions current, merging sessions that a late event bridges."""
     feed = Tables(spark, data_dir).stream("feed_actions", files_per_batch)
-    return FeedSessions(spark, output_folder(spark, output, "feed_sessions")).catch_up(feed)
+    return FeedSessions(spark, output_folder(spark, output, "stream_feed_sessions")).catch_up(feed)
 
 
 def stream_week_ago_alerts(
@@ -81,4 +82,5 @@ def stream_week_ago_alerts(
     """
     feed = Tables(spark, data_dir).stream("feed_actions", files_per_batch)
     first_date = window_start(report_date, history_days) + WEEK
-    return WeekAgoAlerts(spark, output_folder(spark, output, "view_alerts"), first_date, report_date).catch_up(feed)
+    table = WeekAgoAlerts(spark, output_folder(spark, output, "stream_week_ago_alerts"), first_date, report_date)
+    return table.catch_up(feed)

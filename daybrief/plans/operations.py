@@ -78,7 +78,7 @@ def update_first_seen(
     loaded_before: datetime | None = None,
 ) -> DataFrame:
     """Merge the rows loaded in a span of time, as a numbered batch, into the table of users' first and last dates."""
-    table = FirstSeen(spark, output_folder(spark, output, "first_seen"))
+    table = _first_seen_table(spark, output)
     table.merge(loaded_between(Tables(spark, data_dir).events, loaded_from, loaded_before), batch)
     return table.read()
 
@@ -86,15 +86,15 @@ def update_first_seen(
 def cohorts_from_first_seen(
     spark: SparkSession,
     data_dir: str,
-    first_seen: str | None = None,
+    kept_in: str | None = None,
     report_date: date = REPORT_DATE,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """The report's cohorts from the table that ``update_first_seen`` keeps and only the last days of the logs.
 
-    Without the folder ``first_seen``, such a table is first built from all history.
+    ``kept_in`` is that job's ``output``. Without it, such a table is first built from all history.
     """
-    users = FirstSeen(spark, first_seen).read() if first_seen else update_first_seen(spark, data_dir)
+    users = _first_seen_table(spark, kept_in).read() if kept_in else update_first_seen(spark, data_dir)
     first_dates = users.select("section", "user_id", F.col("first_date").alias("cohort_date"))
     return cohorts.known_cohorts(Tables(spark, data_dir).events, first_dates, report_date, run_time, keys=["section"])
 
@@ -111,8 +111,12 @@ def hourly_kpis_late_merge(
     By default the first load is what had arrived when the report of a week earlier was due.
     """
     feed, cut = Tables(spark, data_dir).feed, first_load_before or due_time(report_date - WEEK)
-    table = FeedHours(spark, output_folder(spark, output, "hourly_kpis"))
+    table = FeedHours(spark, output_folder(spark, output, "hourly_kpis_late_merge"))
     table.merge(loaded_between(feed, None, cut), 1)
     table.merge(loaded_between(feed, cut, None), 2)
     merged = table.last_merge()
     return merged.select("event_hour", "feed_users", "likes", "views", "ctr", "merge_result", "users_before")
+
+
+def _first_seen_table(spark: SparkSession, output: str | None) -> FirstSeen:
+    return FirstSeen(spark, output_folder(spark, output, "first_seen_users"))

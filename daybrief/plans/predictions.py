@@ -1,6 +1,6 @@
 """Models. Those that predict hold out the week that ends on the report date, and show its outcome beside each score.
 
-A trained model is stored as ``model`` in the output folder, and the scores come from the stored model.
+A job that trains stores its ``model``, scores with the stored model and publishes the ``scores`` beside it.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from daybrief.operators import engagement, kpis
 from daybrief.operators.activity import attributed
 from daybrief.plans.defaults import REPORT_DATE
 from daybrief.sources.tables import Tables
+from daybrief.storage.partitions import replace_table
 from daybrief.storage.workspace import materialize, output_folder
 
 # The first and the last day of the latest sign-up campaign.
@@ -30,13 +31,13 @@ def new_user_return_model(
 
     It scores the last seven cohorts whose week is over, and learns from those whose week ended before these began.
     """
-    tables, model = Tables(spark, data_dir), _model_path(spark, output, "return_model")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "new_user_return_model")
     examples = materialize(return_visits.first_day_examples(tables.events, tables.users))
     cohort, last_scored = F.col("cohort_date"), report_date - WEEK
     first_scored = window_start(last_scored, 7)
-    return_visits.MODEL.train(examples.where(cohort < first_scored - WEEK), model)
-    scored = with_probability(examples.where(cohort.between(first_scored, last_scored)), model)
-    return scored.select("user_id", "cohort_date", "returned", "probability")
+    return_visits.MODEL.train(examples.where(cohort < first_scored - WEEK), f"{folder}/model")
+    scored = with_probability(examples.where(cohort.between(first_scored, last_scored)), f"{folder}/model")
+    return replace_table(scored.select("user_id", "cohort_date", "returned", "probability"), f"{folder}/scores")
 
 
 def churn_risk_model(
@@ -46,12 +47,12 @@ def churn_risk_model(
 
     It learns from the two weeks before that one. For a week that is yet to come, name its last day.
     """
-    model, cutoff = _model_path(spark, output, "churn_model"), report_date - WEEK
+    folder, cutoff = output_folder(spark, output, "churn_risk_model"), report_date - WEEK
     cutoffs = [cutoff - 2 * WEEK, cutoff - WEEK, cutoff]
     examples = materialize(churn.churn_examples(Tables(spark, data_dir).events, cutoffs))
-    churn.MODEL.train(examples.where(F.col("cutoff") < cutoff), model)
-    scored = with_probability(examples.where(F.col("cutoff") == cutoff), model, "risk")
-    return scored.select("user_id", "days_silent", "churned", "risk")
+    churn.MODEL.train(examples.where(F.col("cutoff") < cutoff), f"{folder}/model")
+    scored = with_probability(examples.where(F.col("cutoff") == cutoff), f"{folder}/model", "risk")
+    return replace_table(scored.select("user_id", "days_silent", "churned", "risk"), f"{folder}/scores")
 
 
 def like_probability_model(
@@ -61,13 +62,14 @@ def like_probability_model(
 
     It learns from the week before, as that stood when the last week began.
     """
-    tables, model = Tables(spark, data_dir), _model_path(spark, output, "like_model")
+    tables, folder = Tables(spark, data_dir), output_folder(spark, output, "like_probability_model")
     pairs, first_date = materialize(likes.viewed_pairs(tables.feed)), window_start(report_date, 7)
     known = likes.as_known_before(pairs, first_date)
     training = likes.view_examples(known, tables.users, tables.posts, first_date - WEEK, first_date - DAY)
-    likes.MODEL.train(materialize(training), model)
-    scored = with_probability(likes.view_examples(pairs, tables.users, tables.posts, first_date, report_date), model)
-    return scored.select("user_id", "post_id", "liked", "probability")
+    likes.MODEL.train(materialize(training), f"{folder}/model")
+    last_week = likes.view_examples(pairs, tables.users, tables.posts, first_date, report_date)
+    scored = with_probability(last_week, f"{folder}/model")
+    return replace_table(scored.select("user_id", "post_id", "liked", "probability"), f"{folder}/scores")
 
 
 def hourly_users_forecast(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -77,10 +79,10 @@ def hourly_users_forecast(spark: SparkSession, data_dir: str, report_date: date
 
 def user_behaviour_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group users into five segments by how much they view, like, write and return."""
-    model = _model_path(spark, output, "behaviour_segments")
+    folder = output_folder(spark, output, "user_behaviour_segments")
     counts = materialize(engagement.lifetime_counts(Tables(spark, data_dir).events))
-    behaviour.train(counts, model)
-    return behaviour.with_segment(counts, model)
+    behaviour.train(counts, f"{folder}/model")
+    return replace_table(behaviour.with_segment(counts, f"{folder}/model"), f"{folder}/scores")
 
 
 def campaign_effect_estimate(
@@ -106,7 +108,3 @@ def daily_kpis_by_automation(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     flags = materialize(automation.account_scores(tables.feed, tables.messages).select("user_id", "is_automated"))
     return kpis.daily_kpis_by(attributed(tables.feed), attributed(tables.messages), flags, "is_automated")
-
-
-def _model_path(spark: SparkSession, output: str | None, job: str) -> str:
-    return f"{output_folder(spark, output, job)}/model"

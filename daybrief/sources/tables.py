@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybrief.operators.activity import by_section
 from daybrief.sources.schemas import TABLES, check_schema
@@ -26,8 +26,8 @@ def event_log(rows: DataFrame, table: str) -> DataFrame:
     """
     declared = TABLES[table]
     check_schema(rows.schema, declared, table)
-    day = F.col("event_date" if "event_date" in rows.columns else "event_time").cast("date")
-    return rows.select(*declared.names, day.alias("event_date"))
+    day = "event_date" if "event_date" in rows.columns else "event_time"
+    return rows.selectExpr(*declared.names, f"CAST({day} AS DATE) AS event_date")
 
 
 @dataclass(frozen=True)
@@ -92,5 +92,11 @@ class Tables:
         path = table_path(self.folder, table)
         sample = files.first_data_file(self.spark, path)
         if sample:
-            check_schema(self.spark.read.parquet(sample).schema, TABLES[table], path)
+            check_schema(_schema_of(self.spark, sample), TABLES[table], path)
         return path
+
+
+@lru_cache(maxsize=64)
+def _schema_of(spark: SparkSession, file: files.DataFile) -> StructType:
+    """A file's own schema. Reading it takes a Spark job, so it is remembered until the file changes."""
+    return spark.read.parquet(file.path).schema

@@ -22,7 +22,8 @@ class _BatchTable:
     schema: str
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)))
+        fields = StructType.fromDDL(self.schema)
+        return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields))
 
     def _read(self, folders: list[str], before: int | None = None) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
@@ -75,7 +76,7 @@ class Ledger(_BatchTable):
 
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, over any earlier attempt at that batch."""
-        write_partitions(self._typed(rows).withColumn("batch", F.lit(batch)), self.path, "batch")
+        self._typed(rows).hint("rebalance").write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The stored rows with their ``batch``, optionally only those of earlier batches."""

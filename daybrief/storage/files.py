@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class DataFile(NamedTuple):
+    """A file as it was when it was listed."""
+
+    path: str
+    size: int
+    modified: int
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
@@ -32,7 +41,7 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     return {"/".join(status.getPath().toString().split("/")[-depth:]) for status in found}
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
+def first_data_file(spark: SparkSession, path: str) -> DataFile | None:
     """One data file of the table at ``path``, found without listing all of it; None if it has no file yet."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
@@ -46,7 +55,7 @@ def first_data_file(spark: SparkSession, path: str) -> str | None:
         if entry.getPath().getName().startswith(("_", ".")):
             continue
         if entry.isFile():
-            return entry.getPath().toString()
+            return DataFile(entry.getPath().toString(), entry.getLen(), entry.getModificationTime())
         listings.append(file_system.listStatusIterator(entry.getPath()))
     return None
 

@@ -27,9 +27,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """Where a job publishes: ``output``, or a new folder in the shared one if the caller names none."""
-    return output or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """A job's own folder within ``output``, or within a new folder in the shared one if the caller names none.
+
+    Jobs write and replace only there, so many can share one ``output`` and nothing else in it is ever touched.
+    """
+    root = output or f"{shared_folder(spark)}/output-{uuid4().hex}"
+    return f"{root}/{name}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def test_the_help_lists_every_job():
 def test_empty_logs_still_give_both_texts(spark, empty_data, tmp_path, pauses):
     folders = ["--input", empty_data, "--output", str(tmp_path)]
     assert cli.main(["daily_report", *folders, "--report-date", "2024-01-05"]) == 0
-    assert rows_of(spark.read.parquet(str(tmp_path)), "report_date", "position", "text") == [
+    assert rows_of(spark.read.parquet(f"{tmp_path}/daily_report"), "report_date", "position", "text") == [
         (date(2024, 1, 5), 2, "No data."),
         (date(2024, 1, 5), 4, "No data."),
     ]

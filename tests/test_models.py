@@ -144,7 +144,8 @@ def test_segments_are_compact_stable_and_numbered_by_size(spark, tmp_path, scale
     assert list(sizes.index) == [1, 2, 3, 4, 5] and sizes.is_monotonic_decreasing
     assert np.mean(own <= distances.min(axis=1)) >= 0.97
     assert own.sum() <= 0.35 * ((points - points.mean()) ** 2).to_numpy().sum()
-    assert rows_of(spark.read.parquet(f"{tmp_path}/model"), "segment", "users") == list(sizes.items())
+    centres = spark.read.parquet(f"{tmp_path}/user_behaviour_segments/model")
+    assert rows_of(centres, "segment", "users") == list(sizes.items())
 
 
 def test_a_planted_campaign_is_measured_against_a_rising_trend(spark, tmp_path):

@@ -97,4 +97,4 @@ def test_circles_report_their_activity_and_retention(spark, tmp_path):
         (1, 4, 14, 1, 0.25, 12 / 13),
         (5, 4, 14, 2, 0.5, 12 / 13),
     ]
-    assert spark.read.parquet(f"{tmp_path}/out/members").count() == 8
+    assert spark.read.parquet(f"{tmp_path}/out/contact_communities/members").count() == 8

@@ -133,7 +133,7 @@ def test_the_digest_counts_users_over_the_whole_day(spark, logs, tmp_path):
     output = str(tmp_path / "digest")
     report.daily_kpis(spark, logs, output)
     assert rows_of(report.daily_kpis(spark, logs, output)) == [(date(2024, 3, 31), 4, 8, 4, 0.5)]
-    assert rows_of(spark.read.parquet(f"{output}/text"), "text") == [
+    assert rows_of(spark.read.parquet(f"{output}/daily_kpis/text"), "text") == [
         ("Feed on 2024-03-31: DAU = 4, views = 8, likes = 4, CTR = 0.50.",)
     ]
 
@@ -141,12 +141,12 @@ def test_the_digest_counts_users_over_the_whole_day(spark, logs, tmp_path):
 def test_a_backfilled_date_does_not_depend_on_its_range(spark, tmp_path):
     logs, output = sample_data("sf0.001"), str(tmp_path)
     whole_month = rows_of(report.report_backfill(spark, logs, output))
-    outside = files_under(f"{output}/report_date=2024-03-31")
+    outside = files_under(f"{output}/report_backfill/report_date=2024-03-31")
 
     part = report.report_backfill(spark, logs, output, date(2024, 3, 28), date(2024, 3, 30))
 
     assert part.select("report_date").distinct().count() == 3
-    assert rows_of(spark.read.parquet(output), *part.columns) == whole_month
+    assert rows_of(spark.read.parquet(f"{output}/report_backfill"), *part.columns) == whole_month
     assert outside and outside <= files_under(output)
 
 

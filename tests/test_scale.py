@@ -29,9 +29,16 @@ def test_the_comparison_scans_each_log_once_for_three_dates(spark):
     assert not re.search("post_id|loaded_at", plan)
 
 
+def test_the_whole_report_scans_each_log_twice(spark):
+    items = report.report_items(spark, sample_data("sf0.001"))
+    items.collect()
+    executed = plan_of(items).partition("== Initial Plan ==")[0]
+    assert executed.count("Scan parquet") == 4
+
+
 def test_loaded_tables_are_read_by_folder(spark, awkward_data, tmp_path):
     ingest.load_event_logs(spark, awkward_data, str(tmp_path))
-    plan = plan_of(report.kpi_chart_series(spark, str(tmp_path)))
+    plan = plan_of(report.kpi_chart_series(spark, f"{tmp_path}/event_logs"))
     assert len(re.findall(r"PartitionFilters: .*2024-02-29", plan)) == 2
 
 

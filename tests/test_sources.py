@@ -61,6 +61,14 @@ def test_an_extract_has_one_line_per_row_and_replaces_the_last_one(spark, awkwar
     ]
 
 
+def test_a_job_leaves_whatever_else_lies_in_its_output_folder(spark, tmp_path):
+    logs = write_tables(tmp_path, feed_actions=[action(1, "view", "03-01 10:00")])
+    inputs = files_under(logs)
+    ingest.write_tsv_extract(spark, logs, output=logs)
+    ingest.load_event_logs(spark, logs, output=logs)
+    assert inputs < files_under(logs)
+
+
 # These files are deliberately malformed.
 @pytest.mark.parametrize(
     "content",
@@ -99,11 +107,11 @@ def test_a_repeated_load_keeps_every_row_once_and_unchanged(spark, awkward_data,
     first = rows_of(ingest.load_event_logs(spark, awkward_data, str(tmp_path)))
     assert rows_of(ingest.load_event_logs(spark, awkward_data, str(tmp_path))) == first
 
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/feed_actions")
-    stored = Tables(spark, str(tmp_path)).feed.unionByName(quarantine.drop("reason"))
+    quarantine = spark.read.parquet(f"{tmp_path}/event_logs/quarantine/feed_actions")
+    stored = Tables(spark, f"{tmp_path}/event_logs").feed.unionByName(quarantine.drop("reason"))
     assert rows_of(stored) == rows_of(Tables(spark, awkward_data).feed)
     assert rows_of(quarantine.select("reason").distinct()) == [("no_time",), ("no_user",)]
-    assert Path(tmp_path, "feed_actions.parquet", "event_date=2024-03-31").is_dir()
+    assert Path(tmp_path, "event_logs", "feed_actions.parquet", "event_date=2024-03-31").is_dir()
 
 
 def test_rejected_responses_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
@@ -111,9 +119,9 @@ def test_rejected_responses_and_lines_are_quarantined_with_a_reason(spark, tmp_p
     lines = ["user_id\taction\ttime", f"1\tview\t{TIME}", "", "1\tview", f"x\tview\t{TIME}", "1\tview\tnoon"]
     bodies = ["\r\n".join(lines), "Error 500", None]
     exports = [(number, "feed", at("03-01 00:00"), body) for number, body in enumerate(bodies)]
-    logs, output = write_tables(tmp_path / "logs", action_exports=exports), tmp_path / "out"
+    logs, output = write_tables(tmp_path / "logs", action_exports=exports), tmp_path / "ingest_tsv_exports"
 
-    events = ingest.ingest_tsv_exports(spark, logs, str(output))
+    events = ingest.ingest_tsv_exports(spark, logs, str(tmp_path))
 
     assert rows_of(events) == [(0, 2, "feed", 1, "view", None, datetime(2024, 3, 1, 10))]
     assert Path(output, "events", "section=feed").is_dir()
@@ -138,8 +146,9 @@ def database(spark, awkward_data):
 
 def test_extracted_logs_equal_the_database_and_feed_the_report(spark, awkward_data, database, tmp_path):
     ingest.extract_logs(spark, str(tmp_path), database)
-    assert rows_of(Tables(spark, str(tmp_path)).events) == rows_of(Tables(spark, awkward_data).events)
-    assert_matches_sql(report.daily_report(spark, str(tmp_path)), report_sql.DAILY_REPORT, awkward_data)
+    extracted = f"{tmp_path}/extracted_logs"
+    assert rows_of(Tables(spark, extracted).events) == rows_of(Tables(spark, awkward_data).events)
+    assert_matches_sql(report.daily_report(spark, extracted), report_sql.DAILY_REPORT, awkward_data)
 
 
 @pytest.mark.parametrize("split_by", ["user_id", "event_time"])
@@ -157,10 +166,13 @@ def test_every_value_lies_in_exactly_one_slice(lowest, span, count):
 
 
 def test_a_failed_pull_raises_and_leaves_the_earlier_table(spark, database, tmp_path):
-    ingest.extract_statement(spark, str(tmp_path), database, "SELECT COUNT(*) AS events FROM feed_actions")
+    def pull(figure):
+        ingest.extract_statement(spark, str(tmp_path), database, f"SELECT {figure} AS events FROM feed_actions", "size")
+
+    pull("COUNT(*)")
     with pytest.raises(Exception, match="divide by zero"):
-        ingest.extract_statement(spark, str(tmp_path), database, "SELECT 1 / user_id AS events FROM feed_actions")
-    assert rows_of(spark.read.parquet(str(tmp_path)), "events") == [(5306,)]
+        pull("1 / user_id")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/extracts/size.parquet"), "events") == [(5306,)]
 
 
 def test_a_database_result_must_fit_the_declared_schema(spark):

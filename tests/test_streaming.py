@@ -38,7 +38,7 @@ def run_with_crashes(spark, name: str, folder: Path) -> int:
     arrivals = [(feed[:150], messages[:10]), (feed[150:400], messages[10:1200]), (feed[400:], messages[1200:])]
     for number, (new_actions, new_messages) in enumerate(arrivals):
         if number:
-            undo_last_commit(output, and_snapshot=number == 2)
+            undo_last_commit(output / name, and_snapshot=number == 2)
         add_file(logs, "feed_actions", new_actions)
         add_file(logs, "message_actions", new_messages)
         table = job(spark, logs, str(output))
@@ -96,7 +96,8 @@ def test_a_row_is_late_from_two_hours_after_its_hour_starts(spark, deliver, tmp_
     assert deliver(live.stream_messenger_hourly, [in_time, late, late], "message_actions") == [
         (at("03-01 10:00"), 1, 1, 1, 1.0, 1.0, 2)
     ]
-    assert rows_of(MessengerHours(spark, str(tmp_path / "table")).late_rows.read().drop("batch")) == [late, late]
+    set_aside = MessengerHours(spark, f"{tmp_path}/table/stream_messenger_hourly").late_rows.read()
+    assert rows_of(set_aside.drop("batch")) == [late, late]
 
 
 def test_a_copy_never_passes_and_unusable_rows_are_quarantined(spark, deliver, tmp_path):
@@ -104,7 +105,7 @@ def test_a_copy_never_passes_and_unusable_rows_are_quarantined(spark, deliver, t
     passed = deliver(live.stream_drop_resends, rows, "message_actions")
     resend = message(1, None, "02-01 10:00", loaded="12-31 00:00")
     assert deliver(live.stream_drop_resends, [resend], "message_actions") == passed == [(1, None, at("02-01 10:00"))]
-    quarantine = UniqueMessages(spark, str(tmp_path / "table")).quarantine.read()
+    quarantine = UniqueMessages(spark, f"{tmp_path}/table/stream_drop_resends").quarantine.read()
     assert rows_of(quarantine, "reason") == [("no_time",), ("no_user",)]
 
 
