@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybrief.dates import DAY
 from daybrief.functions.counts import total_if
 from daybrief.models.logistic import LogisticModel
 from daybrief.operators.engagement import daily_counts
@@ -39,7 +40,8 @@ def churn_examples(events: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     """
     ago = F.col("days_ago")
     days = (
-        daily_counts(events)
+        daily_counts(events, until=max(cutoffs) + CHURN_DAYS * DAY)
+        .repartition("user_id")
         .withColumn("cutoff", F.explode(F.lit(list(cutoffs))))
         .withColumn("days_ago", F.datediff("cutoff", "event_date"))
         .where(ago >= -CHURN_DAYS)

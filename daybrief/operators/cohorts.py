@@ -15,7 +15,7 @@ from daybrief.dates import dates_between, due_time, window_start
 from daybrief.functions.ratios import rounded_share
 from daybrief.functions.text import percent_label
 from daybrief.functions.time import wall_clock
-from daybrief.operators.activity import active_days, attributed
+from daybrief.operators.activity import attributed
 
 COHORT_DAYS = 7
 
@@ -52,22 +52,18 @@ def recent_cohorts(
     return cohort_counts(user_days, keys)
 
 
-def known_cohorts(
-    events: DataFrame,
-    first_dates: DataFrame,
-    report_date: date,
-    run_time: datetime | None = None,
-    cohort_days: int = COHORT_DAYS,
-    keys: Sequence[str] = (),
+def without_history(
+    events: DataFrame, first_seen: DataFrame, report_date: date, cohort_days: int = COHORT_DAYS
 ) -> DataFrame:
-    """The same as ``recent_cohorts`` from the window's events alone, given each user's ``cohort_date``."""
-    run_time = run_time or due_time(report_date)
-    first_cohort = window_start(report_date, cohort_days)
-    in_window = F.col("event_date").between(first_cohort, run_time.date())
-    days = active_days(events.where(in_window & (F.col("event_time") < wall_clock(run_time))), *keys)
-    newcomers = first_dates.where(F.col("cohort_date").between(first_cohort, report_date))
-    user_days = days.join(newcomers, [*keys, "user_id"]).withColumnRenamed("event_date", "activity_date")
-    return cohort_counts(user_days, keys)
+    """Input for ``recent_cohorts`` that reads only the window's events, given each user's stored ``first_date``.
+
+    All that came before the window is replaced by one stand-in event for each user who was seen then. The stored
+    dates thus need to be complete only up to the start of the window.
+    """
+    first_cohort, first_date = window_start(report_date, cohort_days), F.col("first_date")
+    veterans = first_seen.where(first_date < first_cohort)
+    stand_ins = veterans.withColumns({"event_date": first_date, "event_time": first_date.cast("timestamp_ntz")})
+    return events.where(F.col("event_date") >= first_cohort).unionByName(stand_ins, allowMissingColumns=True)
 
 
 def cohort_counts(user_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.operators import cohorts, comparison
-from daybrief.operators.activity import by_section
 from daybrief.operators.narrative import section_texts
 
 # The report's items in the order in which they are shown.
@@ -16,41 +15,26 @@ ITEMS = ("feed chart", "feed text", "messenger chart", "messenger text", "feed h
 ROW_ORDER = ("position", "panel", "series", "x")
 
 
-def retention_heatmaps(
-    feed: DataFrame,
-    messages: DataFrame,
-    report_date: date,
-    run_time: datetime | None = None,
-    cohort_days: int = cohorts.COHORT_DAYS,
-) -> DataFrame:
-    """The cells of both sections' retention heatmaps."""
+def retention_heatmaps(counts: DataFrame) -> DataFrame:
+    """The cells of both heatmaps, from ``cohorts.recent_cohorts`` per section."""
     keys = ["section"]
-    counts = cohorts.recent_cohorts(by_section(feed, messages), report_date, run_time, cohort_days, keys)
-    return cohorts.heatmap_cells(cohorts.retention_matrix(counts, cohort_days, keys), keys)
+    return cohorts.heatmap_cells(cohorts.retention_matrix(counts, keys=keys), keys)
 
 
-def report_items(
-    feed: DataFrame,
-    messages: DataFrame,
-    report_date: date,
-    run_time: datetime | None = None,
-    cohort_days: int = cohorts.COHORT_DAYS,
-) -> DataFrame:
+def report_items(summary: DataFrame, counts: DataFrame, report_date: date) -> DataFrame:
     """One row per chart point, text and heatmap cell; ``position`` numbers the item that it belongs to.
 
-    This is one plan. Charts and texts share their shuffles, so each log is scanned once for the three compared
-    dates and once for the cohorts.
+    It takes the date's ``comparison.period_summary`` and its ``cohorts.recent_cohorts`` per section. Charts and
+    texts share their shuffles, so each of the two is computed once.
     """
-    summary = comparison.period_summary(feed, messages, report_date, report_date)
     values = comparison.aligned_values(summary)
-
     charts = comparison.chart_series(values).selectExpr(
         "section", "'chart' AS kind", "metric AS panel", "series", "hour AS x", "value"
     )
     texts = section_texts(comparison.kpi_changes(values), report_date).selectExpr(
         "section", "'text' AS kind", "'summary' AS panel", "'current' AS series", "0 AS x", "text"
     )
-    heatmaps = retention_heatmaps(feed, messages, report_date, run_time, cohort_days).selectExpr(
+    heatmaps = retention_heatmaps(counts).selectExpr(
         "section",
         "'heatmap' AS kind",
         "'retention' AS panel",

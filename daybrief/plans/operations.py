@@ -86,17 +86,21 @@ def update_first_seen(
 def cohorts_from_first_seen(
     spark: SparkSession,
     data_dir: str,
-    kept_in: str | None = None,
+    first_seen_in: str | None = None,
     report_date: date = REPORT_DATE,
     run_time: datetime | None = None,
 ) -> DataFrame:
     """The report's cohorts from the table that ``update_first_seen`` keeps and only the last days of the logs.
 
-    ``kept_in`` is that job's ``output``. Without it, such a table is first built from all history.
+    ``first_seen_in`` is that job's ``output``. Without it, such a table is first built from all history.
     """
-    users = _first_seen_table(spark, kept_in).read() if kept_in else update_first_seen(spark, data_dir)
-    first_dates = users.select("section", "user_id", F.col("first_date").alias("cohort_date"))
-    return cohorts.known_cohorts(Tables(spark, data_dir).events, first_dates, report_date, run_time, keys=["section"])
+    events, table = Tables(spark, data_dir).events, _first_seen_table(spark, first_seen_in)
+    if first_seen_in is None:
+        table.merge(events, 1)
+    elif table.users.last_batch() is None:
+        raise FileNotFoundError(f"no first-seen table in {first_seen_in}; without one, every user would look new")
+    recent = cohorts.without_history(events, table.read(), report_date)
+    return cohorts.recent_cohorts(recent, report_date, run_time, keys=["section"])
 
 
 def hourly_kpis_late_merge(

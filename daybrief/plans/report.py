@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.dates import dates_between, window_start
-from daybrief.operators import comparison, kpis, narrative, report
+from daybrief.operators import cohorts, comparison, kpis, narrative, report
 from daybrief.operators.activity import FEED, MESSENGER
 from daybrief.operators.comparison import FEED_METRICS, MESSENGER_METRICS, Metric
 from daybrief.plans.defaults import REPORT_DATE
+from daybrief.plans.operations import cohorts_from_first_seen
 from daybrief.sources.tables import Tables
 from daybrief.sources.tsv import publish_tsv
 from daybrief.storage.partitions import publish_dates
@@ -28,21 +29,28 @@ def daily_report(
     output: str | None = None,
     report_date: date = REPORT_DATE,
     run_time: datetime | None = None,
+    first_seen_in: str | None = None,
 ) -> DataFrame:
     """Publish one date's report of two charts, two texts and two retention heatmaps.
 
-    All six items go out in one write that replaces the date, so the job is safe to retry and to rerun.
+    All six items go out in one write that replaces the date, so the job is safe to retry and to rerun. Retention
+    counts events up to ``run_time``, by default when the report is due. It scans all history to tell who is new,
+    unless ``first_seen_in`` names the ``output`` of ``update_first_seen``.
     """
-    items = report_items(spark, data_dir, report_date, run_time)
+    items = report_items(spark, data_dir, report_date, run_time, first_seen_in)
     return publish_dates(items, output_folder(spark, output, "daily_report"), [report_date], report.ROW_ORDER)
 
 
 def report_items(
-    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, run_time: datetime | None = None
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = REPORT_DATE,
+    run_time: datetime | None = None,
+    first_seen_in: str | None = None,
 ) -> DataFrame:
-    """Preview one date's report without publishing it. Retention counts events up to ``run_time``."""
-    tables = Tables(spark, data_dir)
-    return report.report_items(tables.feed, tables.messages, report_date, run_time)
+    """Preview one date's report without publishing it."""
+    counts = _cohorts(spark, data_dir, report_date, run_time, first_seen_in)
+    return report.report_items(_summary(spark, data_dir, report_date), counts, report_date)
 
 
 def report_manifest(
@@ -58,7 +66,7 @@ def hourly_summary(
 ) -> DataFrame:
     """Extract the eleven hourly KPIs of the report date, a week and a month earlier, as tab-separated text."""
     summary = _summary(spark, data_dir, report_date).drop("report_date")
-    return publish_tsv(summary, output_folder(spark, output, "hourly_summary"))
+    return publish_tsv(summary, output_folder(spark, output, f"hourly_summary/{report_date}"))
 
 
 def feed_comparison(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -103,8 +111,7 @@ def retention_heatmap(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, run_time: datetime | None = None
 ) -> DataFrame:
     """The value, label and shade of every cell in the report's two retention heatmaps."""
-    tables = Tables(spark, data_dir)
-    return report.retention_heatmaps(tables.feed, tables.messages, report_date, run_time)
+    return report.retention_heatmaps(_cohorts(spark, data_dir, report_date, run_time, None))
 
 
 def daily_kpis(
@@ -141,6 +148,14 @@ def _summary(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame
     return comparison.period_summary(tables.feed, tables.messages, report_date, report_date)
 
 
+def _cohorts(
+    spark: SparkSession, data_dir: str, report_date: date, run_time: datetime | None, first_seen_in: str | None
+) -> DataFrame:
+    if first_seen_in:
+        return cohorts_from_first_seen(spark, data_dir, first_seen_in, report_date, run_time)
+    return cohorts.recent_cohorts(Tables(spark, data_dir).events, report_date, run_time, keys=["section"])
+
+
 def _changes(spark: SparkSession, data_dir: str, report_date: date, metrics: Sequence[Metric]) -> DataFrame:
     return comparison.kpi_changes(comparison.aligned_values(_summary(spark, data_dir, report_date), metrics))
 

@@ -22,7 +22,7 @@ def feed_cohorts(
 ) -> DataFrame:
     """Extract the active feed users of the last seven daily cohorts, day by day, as tab-separated text."""
     counts = cohorts.recent_cohorts(Tables(spark, data_dir).feed, report_date, run_time)
-    return publish_tsv(counts, output_folder(spark, output, "feed_cohorts"))
+    return publish_tsv(counts, output_folder(spark, output, f"feed_cohorts/{report_date}"))
 
 
 def messenger_cohorts(
@@ -35,7 +35,7 @@ def messenger_cohorts(
     """Extract the active senders of the last seven daily cohorts, day by day, as ordered tab-separated text."""
     counts = cohorts.recent_cohorts(Tables(spark, data_dir).messages, report_date, run_time)
     ordered = counts.orderBy("cohort_date", "activity_date")
-    return publish_tsv(ordered, output_folder(spark, output, "messenger_cohorts"))
+    return publish_tsv(ordered, output_folder(spark, output, f"messenger_cohorts/{report_date}"))
 
 
 def feed_retention(

@@ -13,7 +13,7 @@ from daybrief.storage import files
 
 def replace_table(frame: DataFrame, path: str, *columns: str) -> DataFrame:
     """Replace the whole table at ``path``, optionally divided by ``columns``, and return it as stored."""
-    frame.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    frame.write.partitionBy(*columns).mode("overwrite").option("partitionOverwriteMode", "STATIC").parquet(path)
     return _stored(frame, path)
 
 
@@ -30,7 +30,7 @@ def replace_partitions(frame: DataFrame, path: str, *columns: str) -> DataFrame:
 def write_partitions(frame: DataFrame, path: str, *columns: str, order: Sequence[str] = ()) -> None:
     """The write of ``replace_partitions`` alone, for tables too large to list after each write."""
     writer = frame.hint("rebalance", *columns).sortWithinPartitions(*columns, *order).write.partitionBy(*columns)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC").parquet(path)
 
 
 def publish_dates(frame: DataFrame, path: str, report_dates: Iterable[date], order: Sequence[str] = ()) -> DataFrame:

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.operators import cohorts
-from daybrief.plans import drilldown, report, retention
+from daybrief.plans import drilldown, operations, report, report_sql, retention
 from daybrief.sources.tables import Tables
-from tests.support import action, add_file, files_under, message, rows_of, sample_data, write_tables
+from tests.support import action, add_file, assert_matches_sql, files_under, message, rows_of, sample_data, write_tables
 
 FEED = [
     *[action(1, "view", "03-31 10:00")] * 2,
@@ -124,6 +124,20 @@ def test_a_rerun_replaces_its_date_and_leaves_the_others_untouched(spark, logs,
     assert other_date < files_under(output)
 
 
+def test_with_a_first_seen_table_the_report_needs_no_history(spark, awkward_data, tmp_path):
+    recent_logs, output = tmp_path / "recent", str(tmp_path / "output")
+    for log in ("feed_actions", "message_actions"):
+        rows = Tables(spark, awkward_data).read(log)
+        needed = rows.where("event_time >= '2024-03-24' OR date(event_time) = '2024-02-29'")
+        needed.write.parquet(f"{recent_logs}/{log}.parquet")
+    with pytest.raises(FileNotFoundError, match="no first-seen table"):
+        report.daily_report(spark, str(recent_logs), output, first_seen_in=output)
+
+    operations.update_first_seen(spark, awkward_data, output)
+    published = report.daily_report(spark, str(recent_logs), output, first_seen_in=output)
+    assert_matches_sql(published, report_sql.DAILY_REPORT, awkward_data)
+
+
 def test_the_items_are_stored_in_order(spark, logs):
     stored = [(row.position, row.panel, row.series, row.x) for row in report.daily_report(spark, logs).collect()]
     assert stored == sorted(stored)
