@@ -9,24 +9,24 @@ from pyspark.sql import functions as F
 
 from daybrief.dates import DAY, WEEK
 from daybrief.functions.time import every_hour, wall_clock
-from daybrief.operators.activity import SECTIONS, for_each_section
+from daybrief.operators.activity import SECTIONS, by_section, for_each_section
 from daybrief.operators.kpis import hourly_users
 from daybrief.storage.workspace import materialize
 
 TRAINING_WEEKS = 5
 
 
-def forecast_week(events: DataFrame, first_date: date) -> DataFrame:
+def forecast_week(feed: DataFrame, messages: DataFrame, first_date: date) -> DataFrame:
     """The forecast for every hour of the week from ``first_date``, beside the actual and the week-ago users.
 
     Only the five weeks before ``first_date`` shape the forecast.
     """
     last_date = first_date + WEEK - DAY
-    in_reach = events.where(F.col("event_date").between(first_date - TRAINING_WEEKS * WEEK, last_date))
-    hourly = materialize(hourly_users(in_reach))
+    in_reach = F.col("event_date").between(first_date - TRAINING_WEEKS * WEEK, last_date)
+    hourly = materialize(by_section(hourly_users(feed.where(in_reach)), hourly_users(messages.where(in_reach))))
     history = _with_calendar(hourly, first_date).where((F.col("day") < 0) & (F.col("users") > 0))
 
-    hours = for_each_section(every_hour(events.sparkSession, first_date - WEEK, last_date), SECTIONS)
+    hours = for_each_section(every_hour(feed.sparkSession, first_date - WEEK, last_date), SECTIONS)
     week_ago = F.lag("users", 7 * 24).over(Window.partitionBy("section").orderBy("event_hour"))
     week = (
         hours.join(hourly, ["section", "event_hour"], "left")

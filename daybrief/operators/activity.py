@@ -45,27 +45,27 @@ def loaded_between(events: DataFrame, start: datetime | None, end: datetime | No
     return events.where(F.col("loaded_at") < wall_clock(end)) if end else events
 
 
-def active_days(events: DataFrame, *keys: str) -> DataFrame:
+def active_days(events: DataFrame) -> DataFrame:
     """One row per user and date with an event."""
-    return attributed(events).select(*keys, "user_id", "event_date").distinct()
+    return attributed(events).select("user_id", "event_date").distinct()
 
 
-def first_seen(events: DataFrame, *keys: str) -> DataFrame:
+def first_seen(events: DataFrame) -> DataFrame:
     """Each user's earliest event date, as ``cohort_date``."""
-    return attributed(events).groupBy(*keys, "user_id").agg(F.min("event_date").alias("cohort_date"))
+    return attributed(events).groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
 
 
-def with_cohort(user_days: DataFrame, *keys: str) -> DataFrame:
+def with_cohort(user_days: DataFrame) -> DataFrame:
     """Tag user-days with the user's first day, ``cohort_date``, and the days since then, ``period``."""
-    first_day = F.min("event_date").over(Window.partitionBy(*keys, "user_id"))
+    first_day = F.min("event_date").over(Window.partitionBy("user_id"))
     return user_days.withColumn("cohort_date", first_day).withColumn("period", F.datediff("event_date", "cohort_date"))
 
 
-def cohort_user_days(events: DataFrame, *keys: str) -> DataFrame:
+def cohort_user_days(events: DataFrame) -> DataFrame:
     """Every user's active days with their cohort, period and number of events."""
-    days = attributed(events).groupBy(*keys, "user_id", "event_date").agg(F.count("*").alias("events"))
-    return with_cohort(days, *keys).select(
-        *keys, "user_id", F.col("event_date").alias("activity_date"), "cohort_date", "period", "events"
+    days = attributed(events).groupBy("user_id", "event_date").agg(F.count("*").alias("events"))
+    return with_cohort(days).select(
+        "user_id", F.col("event_date").alias("activity_date"), "cohort_date", "period", "events"
     )
 
 

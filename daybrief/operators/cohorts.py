@@ -11,45 +11,47 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.dates import dates_between, due_time, window_start
+from daybrief.dates import due_time, window_start
 from daybrief.functions.ratios import rounded_share
 from daybrief.functions.text import percent_label
 from daybrief.functions.time import wall_clock
-from daybrief.operators.activity import attributed
+from daybrief.operators.activity import attributed, cohort_user_days
 
 COHORT_DAYS = 7
+_MASK_DAYS = 64
 
 
 def recent_cohorts(
-    events: DataFrame,
-    report_date: date,
-    run_time: datetime | None = None,
-    cohort_days: int = COHORT_DAYS,
-    keys: Sequence[str] = (),
+    events: DataFrame, report_date: date, run_time: datetime | None = None, cohort_days: int = COHORT_DAYS
 ) -> DataFrame:
     """Active users per first-seen date and activity date, for the cohorts that end on the report date.
 
     Events count up to ``run_time``, by default the time at which the report is due. First dates come from all
     history, so a returning user is never new. The log is scanned once and shuffled as one row per user: their
-    first date and a flag for each day of the window.
+    first date and a bit for each day of the window.
     """
     run_time = run_time or due_time(report_date)
     first_cohort = window_start(report_date, cohort_days)
-    window = dates_between(first_cohort, max(run_time.date(), first_cohort))
-    flags = F.array(*(F.expr(f"bool_or(event_date = DATE '{day}')") for day in window))
+    last_offset = max((run_time.date() - first_cohort).days, 0)
+    offset = F.col("offset")
+    masks = (
+        F.bit_or(F.when(offset.between(start, start + _MASK_DAYS - 1), F.expr(f"shiftleft(1L, offset - {start})")))
+        for start in range(0, last_offset + 1, _MASK_DAYS)
+    )
     users = (
         attributed(events, until=run_time.date())
         .where(F.col("event_time") < wall_clock(run_time))
-        .groupBy(*keys, "user_id")
-        .agg(F.min("event_date").alias("cohort_date"), flags.alias("flags"))
+        .withColumn("offset", F.datediff("event_date", F.lit(first_cohort)))
+        .groupBy("user_id")
+        .agg(F.date_add(F.lit(first_cohort), F.min(offset)).alias("cohort_date"), F.array(*masks).alias("masks"))
     )
     user_days = (
         users.where(F.col("cohort_date").between(first_cohort, report_date))
-        .select(*keys, "cohort_date", F.posexplode("flags").alias("offset", "active"))
-        .where("active")
-        .withColumn("activity_date", F.date_add(F.lit(first_cohort), "offset"))
+        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(last_offset))))
+        .where(F.bit_get(F.get("masks", (offset / _MASK_DAYS).cast("int")), offset % _MASK_DAYS) == 1)
+        .withColumn("activity_date", F.date_add(F.lit(first_cohort), offset))
     )
-    return cohort_counts(user_days, keys)
+    return cohort_counts(user_days)
 
 
 def without_history(
@@ -62,19 +64,24 @@ def without_history(
     """
     first_cohort, first_date = window_start(report_date, cohort_days), F.col("first_date")
     veterans = first_seen.where(first_date < first_cohort)
-    stand_ins = veterans.withColumns({"event_date": first_date, "event_time": first_date.cast("timestamp_ntz")})
-    return events.where(F.col("event_date") >= first_cohort).unionByName(stand_ins, allowMissingColumns=True)
+    window = events.where(F.col("event_date") >= first_cohort).select("user_id", "event_date", "event_time")
+    return window.union(veterans.select("user_id", first_date, first_date.cast("timestamp_ntz")))
+
+
+def all_cohorts(events: DataFrame) -> DataFrame:
+    """Active users per first-seen date and activity date, for every cohort of the history."""
+    return cohort_counts(cohort_user_days(events))
 
 
-def cohort_counts(user_days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def cohort_counts(user_days: DataFrame) -> DataFrame:
     """Users per ``cohort_date`` and ``activity_date``, from one row per user and active day."""
     period = F.datediff("activity_date", "cohort_date").alias("period")
-    return user_days.groupBy(*keys, "cohort_date", "activity_date").agg(period, F.count("*").alias("users"))
+    return user_days.groupBy("cohort_date", "activity_date").agg(period, F.count("*").alias("users"))
 
 
-def with_retention(cohorts: DataFrame, keys: Sequence[str] = (), cohort: str = "cohort_date") -> DataFrame:
+def with_retention(cohorts: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``cohort_size``, the users of period 0, and ``retention``, each row's share of them."""
-    size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy(*keys, cohort))
+    size = F.max(F.when(F.col("period") == 0, F.col("users"))).over(Window.partitionBy(*keys, "cohort_date"))
     return cohorts.withColumn("cohort_size", size).withColumn("retention", rounded_share("users", "cohort_size"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.counts import total_if, totals
-from daybrief.functions.time import duration, event_hour, seconds_between, slot_start
+from daybrief.functions.time import duration, seconds_between, slot_start
 from daybrief.operators.activity import attributed, participations
 from daybrief.operators.histograms import exact_percentiles
 from daybrief.operators.skew import lookup_join
@@ -81,18 +81,18 @@ def conversation_pairs(messages: DataFrame) -> DataFrame:
 def reply_waits(messages: DataFrame) -> DataFrame:
     """Every distinct message. A reply has ``wait``, the seconds since the other user's message just before it.
 
-    Conversations are ordered hour by hour. Only the first and the last message of each hour are then ordered
-    across hours, so even a pair that never stops writing is spread over many tasks.
+    Conversations are ordered minute by minute. Only the first and the last message of each minute are then
+    ordered across minutes, so even a pair that never stops writing is spread over many tasks.
     """
     pair, order = ["low_id", "high_id"], ["event_time", "user_id"]
-    distinct = between_users(attributed(messages)).select(*pair, *order).distinct().select("*", event_hour())
-    within_hour = Window.partitionBy(*pair, "event_hour").orderBy(*order)
-    in_hours = distinct.withColumns(
-        {"previous": F.lag(F.struct(*order)).over(within_hour), "next_sender": F.lead("user_id").over(within_hour)}
+    distinct = between_users(attributed(messages)).select(*pair, *order).distinct()
+    within_slot = Window.partitionBy(*pair, "slot").orderBy(*order)
+    in_slots = distinct.withColumn("slot", slot_start("1 minute")).withColumns(
+        {"previous": F.lag(F.struct(*order)).over(within_slot), "next_sender": F.lead("user_id").over(within_slot)}
     )
     is_inner = F.col("previous").isNotNull() & F.col("next_sender").isNotNull()
-    across_hours = Window.partitionBy(*pair, F.when(is_inner, F.col("event_hour"))).orderBy(*order)
-    linked = in_hours.withColumn("previous", F.coalesce("previous", F.lag(F.struct(*order)).over(across_hours)))
+    across_slots = Window.partitionBy(*pair, F.when(is_inner, F.col("slot"))).orderBy(*order)
+    linked = in_slots.withColumn("previous", F.coalesce("previous", F.lag(F.struct(*order)).over(across_slots)))
     wait = seconds_between(F.col("previous.event_time"), F.col("event_time")).cast("double")
     return linked.select(*pair, *order, F.when(F.col("previous.user_id") != F.col("user_id"), wait).alias("wait"))
 

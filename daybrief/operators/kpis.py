@@ -69,9 +69,9 @@ def messenger_hourly(messages: DataFrame) -> DataFrame:
     return messenger_kpis(sender_hours(messages), "event_hour")
 
 
-def hourly_users(events: DataFrame) -> DataFrame:
-    """Exact distinct ``users`` per section and hour."""
-    return events.groupBy("section", event_hour()).agg(F.count_distinct("user_id").alias("users"))
+def hourly_users(log: DataFrame) -> DataFrame:
+    """Exact distinct ``users`` per hour."""
+    return log.groupBy(event_hour()).agg(F.count_distinct("user_id").alias("users"))
 
 
 def shared_hours(feed: DataFrame, messages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from daybrief.functions.counts import total_if
 from daybrief.functions.ratios import rounded_share
 from daybrief.operators.activity import active_days, with_cohort
 from daybrief.operators.audience import active_weeks
+from daybrief.operators.cohorts import all_cohorts
 from daybrief.operators.segments import with_segments
 
 MIN_FIT_POINTS = 3
@@ -80,12 +81,11 @@ def pooled_curve(events: DataFrame, users: DataFrame, segment: str, last_date: d
 
 
 def decay_fit(events: DataFrame, last_date: date) -> DataFrame:
-    """The power law ``retention = day_1 * N**b`` of each section's daily cohorts, by least squares on logarithms."""
-    user_days = with_cohort(active_days(events.where(F.col("event_date") <= last_date), "section"), "section")
-    counts = user_days.groupBy("section", "cohort_date", "period").agg(F.count("*").alias("users"))
+    """The power law ``retention = day_1 * N**b`` of each daily cohort, by least squares on logarithms."""
+    counts = all_cohorts(events.where(F.col("event_date") <= last_date))
     later = F.col("period") > 0
     log_users, log_age = F.ln("users"), F.ln(F.when(later, F.col("period")))
-    fits = counts.groupBy("section", "cohort_date").agg(
+    fits = counts.groupBy("cohort_date").agg(
         total_if(~later, "users").alias("cohort_size"),
         F.count_if(later).cast("int").alias("points"),
         F.regr_intercept(log_users, log_age).alias("intercept"),
@@ -93,7 +93,6 @@ def decay_fit(events: DataFrame, last_date: date) -> DataFrame:
     )
     day_1 = F.exp("intercept") / F.col("cohort_size")
     return fits.where(F.col("points") >= MIN_FIT_POINTS).select(
-        "section",
         "cohort_date",
         "cohort_size",
         "points",

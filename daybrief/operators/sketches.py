@@ -31,15 +31,15 @@ MERGE_LANES = 256
 
 
 def hourly_users(events: DataFrame) -> DataFrame:
-    """Exact rows and estimated distinct users per section and hour."""
+    """Exact rows and estimated distinct users per hour."""
     users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_BITS))
-    return events.groupBy("section", event_hour()).agg(F.count("*").alias("events"), users.alias("users_estimate"))
+    return events.groupBy(event_hour()).agg(F.count("*").alias("events"), users.alias("users_estimate"))
 
 
-def daily_user_sketches(events: DataFrame) -> DataFrame:
-    """One HyperLogLog ``sketch`` of at most 17 kB per section and date."""
-    sketch = F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
-    return attributed(events).groupBy("section", "event_date").agg(sketch)
+def daily_user_sketches(events: DataFrame, first_date: date | None = None) -> DataFrame:
+    """One HyperLogLog ``sketch`` of at most 17 kB per date, optionally only from a first date on."""
+    wanted = events.where(F.col("event_date") >= first_date) if first_date else events
+    return attributed(wanted).groupBy("event_date").agg(F.hll_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
 
 
 def rolling_users(sketches: DataFrame, first_date: date, last_date: date) -> DataFrame:
@@ -84,13 +84,13 @@ def shared_audiences(events: DataFrame) -> DataFrame:
 
 
 def arrival_delays(events: DataFrame) -> DataFrame:
-    """Estimated quantiles and the exact maximum of the seconds from event to arrival, per section and date."""
+    """Estimated quantiles and the exact maximum of the seconds from event to arrival, per event date."""
     delay = seconds_between(F.col("event_time"), F.col("loaded_at")).cast("double")
     quantiles = F.percentile_approx("delay", list(DELAY_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         events.where(F.col("event_date").isNotNull())
         .withColumn("delay", delay)
-        .groupBy("section", "event_date")
+        .groupBy("event_date")
         .agg(
             F.count("*").alias("events"),
             *(quantiles[index].alias(name) for index, name in enumerate(DELAY_QUANTILES)),

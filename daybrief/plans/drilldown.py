@@ -77,7 +77,7 @@ def post_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct users per section and hour."""
-    return kpis.hourly_users(Tables(spark, data_dir).events)
+    return Tables(spark, data_dir).per_section(kpis.hourly_users)
 
 
 def hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,12 @@ def kpi_sentences(spark: SparkSession, data_dir: str, report_date: date = REPORT
 
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's first date in each section."""
-    return activity.first_seen(Tables(spark, data_dir).events, "section")
+    return Tables(spark, data_dir).per_section(activity.first_seen)
 
 
 def active_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date on which a user was active in a section."""
-    return activity.active_days(Tables(spark, data_dir).events, "section")
+    return Tables(spark, data_dir).per_section(activity.active_days)
 
 
 def recent_newcomers(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -149,7 +149,7 @@ def participant_cohort_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_cohort_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active users per section, cohort and date, for all cohorts of the history."""
-    return cohorts.cohort_counts(activity.cohort_user_days(Tables(spark, data_dir).events, "section"), _SECTION)
+    return Tables(spark, data_dir).per_section(cohorts.all_cohorts)
 
 
 def all_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,4 +193,4 @@ def _summary(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame
 
 
 def _recent_cohorts(spark: SparkSession, data_dir: str, report_date: date) -> DataFrame:
-    return cohorts.recent_cohorts(Tables(spark, data_dir).events, report_date, keys=_SECTION)
+    return Tables(spark, data_dir).per_section(cohorts.recent_cohorts, report_date)

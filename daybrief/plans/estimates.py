@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybrief.dates import window_start
 from daybrief.operators import sketches
@@ -17,7 +16,7 @@ from daybrief.storage.workspace import output_folder
 
 def approx_hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated hourly active users of feed and messenger."""
-    return sketches.hourly_users(Tables(spark, data_dir).events)
+    return Tables(spark, data_dir).per_section(sketches.hourly_users)
 
 
 def approx_rolling_active_users(
@@ -32,8 +31,8 @@ def approx_rolling_active_users(
 
     With ``refresh_from``, only the logs from that date on are read; earlier dates keep their stored summaries.
     """
-    events, folder = Tables(spark, data_dir).events, output_folder(spark, output, "approx_rolling_active_users")
-    fresh = sketches.daily_user_sketches(events.where(F.col("event_date") >= refresh_from) if refresh_from else events)
+    folder = output_folder(spark, output, "approx_rolling_active_users")
+    fresh = Tables(spark, data_dir).per_section(sketches.daily_user_sketches, refresh_from)
     stored = replace_partitions(fresh, f"{folder}/sketches", "event_date")
     rolling = sketches.rolling_users(stored, window_start(report_date, history_days), report_date)
     return replace_table(rolling, f"{folder}/estimates")
@@ -46,7 +45,7 @@ def approx_returning_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily quantiles of how late events arrive, to see whether the morning run waits long enough."""
-    return sketches.arrival_delays(Tables(spark, data_dir).events)
+    return Tables(spark, data_dir).per_section(sketches.arrival_delays)
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybrief.dates import WEEK, due_time, window_start
 from daybrief.operators import cohorts, kpis, quality, runs
-from daybrief.operators.activity import loaded_between
+from daybrief.operators.activity import FEED, MESSENGER, by_section, loaded_between
 from daybrief.plans.defaults import HISTORY_DAYS, REPORT_DATE
 from daybrief.sources.tables import Tables
 from daybrief.storage.partitions import publish_dates
@@ -28,7 +28,8 @@ def hourly_coverage_gaps(
     spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, history_days: int = HISTORY_DAYS
 ) -> DataFrame:
     """Outages: runs of hours in which a log is empty, and the other log's rows that the report drops for it."""
-    return quality.coverage_gaps(Tables(spark, data_dir).events, window_start(report_date, history_days), report_date)
+    tables = Tables(spark, data_dir)
+    return quality.coverage_gaps(tables.feed, tables.messages, window_start(report_date, history_days), report_date)
 
 
 def missed_report_dates(
@@ -94,13 +95,17 @@ def cohorts_from_first_seen(
 
     ``first_seen_in`` is that job's ``output``. Without it, such a table is first built from all history.
     """
-    events, table = Tables(spark, data_dir).events, _first_seen_table(spark, first_seen_in)
+    tables, table = Tables(spark, data_dir), _first_seen_table(spark, first_seen_in)
     if first_seen_in is None:
-        table.merge(events, 1)
+        table.merge(tables.events, 1)
     elif table.users.last_batch() is None:
         raise FileNotFoundError(f"no first-seen table in {first_seen_in}; without one, every user would look new")
-    recent = cohorts.without_history(events, table.read(), report_date)
-    return cohorts.recent_cohorts(recent, report_date, run_time, keys=["section"])
+
+    def counts(log: DataFrame, section: str) -> DataFrame:
+        recent = cohorts.without_history(log, table.read().where(F.col("section") == section), report_date)
+        return cohorts.recent_cohorts(recent, report_date, run_time)
+
+    return by_section(counts(tables.feed, FEED), counts(tables.messages, MESSENGER))
 
 
 def hourly_kpis_late_merge(

@@ -74,7 +74,8 @@ def like_probability_model(
 
 def hourly_users_forecast(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Forecast a week of hourly active users, as a better baseline than the same hour a week ago."""
-    return forecast.forecast_week(Tables(spark, data_dir).events, window_start(report_date, 7))
+    tables = Tables(spark, data_dir)
+    return forecast.forecast_week(tables.feed, tables.messages, window_start(report_date, 7))
 
 
 def user_behaviour_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -153,7 +153,7 @@ def _cohorts(
 ) -> DataFrame:
     if first_seen_in:
         return cohorts_from_first_seen(spark, data_dir, first_seen_in, report_date, run_time)
-    return cohorts.recent_cohorts(Tables(spark, data_dir).events, report_date, run_time, keys=["section"])
+    return Tables(spark, data_dir).per_section(cohorts.recent_cohorts, report_date, run_time)
 
 
 def _changes(spark: SparkSession, data_dir: str, report_date: date, metrics: Sequence[Metric]) -> DataFrame:

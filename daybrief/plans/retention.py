@@ -62,7 +62,7 @@ def messenger_cohorts_participants(
 
 def cohort_user_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base table of cohort analysis: every user's active days per section, with their first day and age."""
-    return activity.cohort_user_days(Tables(spark, data_dir).events, "section")
+    return Tables(spark, data_dir).per_section(activity.cohort_user_days)
 
 
 def weekly_cohort_retention(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -80,4 +80,4 @@ def retention_curve_by_channel(
 
 def retention_decay_fit(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """A decay curve for each daily cohort, and how much of the cohort it leaves after 90 days."""
-    return retention.decay_fit(Tables(spark, data_dir).events, report_date)
+    return Tables(spark, data_dir).per_section(retention.decay_fit, report_date)

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from daybrief.functions.ratios import percent_change
 from daybrief.functions.text import direction
-from daybrief.functions.time import event_hour, month_earlier, reported_date, time_of_day, week_earlier
+from daybrief.functions.time import month_earlier, reported_date, time_of_day, week_earlier
 from daybrief.operators import quality
 from daybrief.sources.tables import Tables
 
 
 def hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per section and hour."""
-    return Tables(spark, data_dir).events.groupBy("section", event_hour()).agg(F.count("*").alias("row_count"))
+    return Tables(spark, data_dir).per_section(quality.hourly_volume)
 
 
 def volume_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def volume_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per section and event date. The date is null for the rows without a time."""
-    return quality.daily_volume(Tables(spark, data_dir).events)
+    return Tables(spark, data_dir).per_section(quality.daily_volume)
 
 
 def volume_beside_week_ago(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,9 @@ def parse_time(text: Column) -> Column:
 def with_headers(exports: DataFrame) -> DataFrame:
     """Add each response's ``status`` (``ok``, ``empty`` or ``bad_header``) and where its columns stand."""
     section, body = F.col("section"), F.col("body")
-    names = F.split(F.get(F.split(body, LINE_END, 2), 0), "\t")
+    # Spark repeats this expression in every filter on the status, so it must not decode more than the first line.
+    first_line = F.left(body, F.length(F.substring_index(body, "\n", 1)) + 1)
+    names = F.split(F.regexp_replace(first_line, LINE_END, ""), "\t")
     detail = F.when(section == FEED, ACTION_COLUMN).when(section == MESSENGER, RECEIVER_COLUMN)
 
     def place(name: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
@@ -72,6 +73,13 @@ class Tables:
         """The scheduler's log: one row per attempt at the daily report."""
         return self.read("report_runs")
 
+    def per_section(self, operator: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+        """An operator's result for each log, told apart by ``section``.
+
+        This is up to twice as fast as grouping ``events`` by section: each log is reduced within its own scan.
+        """
+        return by_section(operator(self.feed, *arguments), operator(self.messages, *arguments))
+
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
         return self.spark.read.schema(TABLES[table]).parquet(self._checked_path(table))

@@ -199,7 +199,7 @@ def test_the_cohort_extract_is_ordered_text(spark, cohort_logs, tmp_path):
 
 def test_a_window_over_all_history_gives_all_cohorts(spark):
     logs = sample_data("sf0.001")
-    wide = cohorts.recent_cohorts(Tables(spark, logs).events, date(2024, 4, 5), cohort_days=70, keys=["section"])
+    wide = Tables(spark, logs).per_section(lambda log: cohorts.recent_cohorts(log, date(2024, 4, 5), cohort_days=70))
     assert rows_of(wide) == rows_of(drilldown.all_cohort_counts(spark, logs))
 
 

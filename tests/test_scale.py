@@ -49,7 +49,8 @@ def test_loaded_tables_are_read_by_folder(spark, awkward_data, tmp_path):
         (kpis.messenger_hourly, 1, 3),
         (kpis.user_hour_activity, 2, 3),
         (retention.feed_retention, 1, 3),
-        (retention.cohort_user_days, 2, 2),
+        # Two shuffles for each log, since they are reduced apart.
+        (retention.cohort_user_days, 2, 4),
         (audience.app_sessions, 2, 2),
         (audience.rolling_active_users, 2, 4),
     ],
