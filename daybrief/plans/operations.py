@@ -108,6 +108,24 @@ def cohorts_from_first_seen(
     return by_section(counts(tables.feed, FEED), counts(tables.messages, MESSENGER))
 
 
+def update_hourly_kpis(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    batch: int = 1,
+    loaded_from: datetime | None = None,
+    loaded_before: datetime | None = None,
+) -> DataFrame:
+    """Merge the feed rows loaded in a span of time, as a numbered batch, into the table of hourly KPIs.
+
+    Only the hours that the rows touch are restated. The result shows what the latest batch did to each hour.
+    """
+    table = FeedHours(spark, output_folder(spark, output, "hourly_kpis"))
+    table.merge(loaded_between(Tables(spark, data_dir).feed, loaded_from, loaded_before), batch)
+    merged = table.last_merge()
+    return merged.select("event_hour", "feed_users", "likes", "views", "ctr", "merge_result", "users_before")
+
+
 def hourly_kpis_late_merge(
     spark: SparkSession,
     data_dir: str,
@@ -117,14 +135,13 @@ def hourly_kpis_late_merge(
 ) -> DataFrame:
     """Store hourly feed KPIs from a first load, merge in the rows that came later, and show what that changed.
 
-    By default the first load is what had arrived when the report of a week earlier was due.
+    By default the first load is what had arrived when the report of a week earlier was due. Each of the two loads
+    is taken in once, however often this runs; ``update_hourly_kpis`` keeps such a table current from day to day.
     """
-    feed, cut = Tables(spark, data_dir).feed, first_load_before or due_time(report_date - WEEK)
-    table = FeedHours(spark, output_folder(spark, output, "hourly_kpis_late_merge"))
-    table.merge(loaded_between(feed, None, cut), 1)
-    table.merge(loaded_between(feed, cut, None), 2)
-    merged = table.last_merge()
-    return merged.select("event_hour", "feed_users", "likes", "views", "ctr", "merge_result", "users_before")
+    cut = first_load_before or due_time(report_date - WEEK)
+    folder = output_folder(spark, output, f"hourly_kpis_late_merge/{cut:%Y-%m-%dT%H%M%S}")
+    update_hourly_kpis(spark, data_dir, folder, 1, loaded_before=cut)
+    return update_hourly_kpis(spark, data_dir, folder, 2, loaded_from=cut)
 
 
 def _first_seen_table(spark: SparkSession, output: str | None) -> FirstSeen:

@@ -9,10 +9,49 @@ import pytest
 
 from daybrief.models.logistic import LogisticModel, with_probability
 from daybrief.plans import predictions
-from daybrief.plans.common_sql import FEED, FEED_KPIS, HOUR, LIKES, MESSAGES, MESSENGER_KPIS, USER_EVENTS, VIEWS
+from daybrief.plans.common_sql import (
+    FEED,
+    FEED_KPIS,
+    HOUR,
+    LIKES,
+    MESSAGES,
+    MESSENGER_KPIS,
+    SECTIONS,
+    USER_EVENTS,
+    VIEWS,
+)
 from daybrief.sources.schemas import TABLES
 from tests.support import account, action, assert_matches_sql, at, message, rows_of, run_sql, sample_data, write_tables
 
+# What each model's rows are, apart from its prediction.
+NEW_USERS = f"""
+SELECT user_id, cohort_date, bool_or(event_date - cohort_date BETWEEN 1 AND 7) AS returned,
+       count(*) FILTER (event_date = cohort_date) AS first_day_rows
+FROM (SELECT *, min(event_date) OVER (PARTITION BY user_id) AS cohort_date FROM {FEED} WHERE user_id IS NOT NULL)
+WHERE cohort_date BETWEEN '2024-03-18' AND '2024-03-24' GROUP BY 1, 2
+"""
+RETURNS = f"SELECT * EXCLUDE (first_day_rows) FROM ({NEW_USERS})"
+RECENT_USERS = f"""
+SELECT user_id, CAST(DATE '2024-03-24' - max(event_date) FILTER (event_date < '2024-03-25') AS INTEGER) AS days_silent,
+       max(event_date) < '2024-03-25' AS churned
+FROM {USER_EVENTS} WHERE event_date BETWEEN '2024-03-11' AND '2024-03-31' GROUP BY 1 HAVING days_silent IS NOT NULL
+"""
+VIEWED_POSTS = f"""
+SELECT user_id, post_id, {LIKES} > 0 AS liked FROM {USER_EVENTS} WHERE post_id IS NOT NULL GROUP BY 1, 2
+HAVING min(event_date) FILTER (action = 'view') BETWEEN '2024-03-25' AND '2024-03-31'
+"""
+HOUR_USERS = f"SELECT count(DISTINCT user_id) FROM {USER_EVENTS} WHERE section = week.section AND {HOUR} = event_hour"
+FORECAST_HOURS = f"""
+SELECT *, ({HOUR_USERS}) AS actual_users, ({HOUR_USERS} - INTERVAL 7 DAY) AS week_ago_users FROM (
+    SELECT {SECTIONS} AS section, TIMESTAMP '2024-03-25' + to_hours(range) AS event_hour FROM range(168)
+) week
+"""
+USER_COUNTS = f"""
+SELECT user_id, {VIEWS} AS views, {LIKES} AS likes, count(receiver_id) AS messages,
+       count(DISTINCT event_date) AS active_days
+FROM {USER_EVENTS} GROUP BY 1
+"""
+
 
 def auc(outcomes: pd.Series, scores: pd.Series) -> float:
     positives = outcomes.sum()
@@ -27,25 +66,35 @@ def loss_against_the_true_rate(outcomes: pd.Series, probabilities: pd.Series) ->
     return log_loss(probabilities) / log_loss(outcomes.mean())
 
 
-def without(folder, condition: str) -> str:
+def without(folder, condition: str, logs=("feed_actions", "message_actions")) -> str:
     """A copy of the small sample tables that lacks the events that meet a condition."""
     for table in TABLES:
-        kept = f"WHERE ({condition}) IS NOT TRUE" if table.endswith("_actions") else ""
+        kept = f"WHERE ({condition}) IS NOT TRUE" if table in logs else ""
         run_sql(f"COPY (FROM {table} {kept}) TO '{folder}/{table}.parquet'", sample_data("sf0.01"))
     return str(folder)
 
 
+@pytest.mark.parametrize(
+    ("job", "prediction", "rows"),
+    [
+        pytest.param(predictions.new_user_return_model, "probability", RETURNS, id="return"),
+        pytest.param(predictions.churn_risk_model, "risk", RECENT_USERS, id="churn"),
+        pytest.param(predictions.like_probability_model, "probability", VIEWED_POSTS, id="like"),
+        pytest.param(predictions.hourly_users_forecast, "forecast_users", FORECAST_HOURS, id="forecast"),
+        pytest.param(predictions.user_behaviour_segments, "segment", USER_COUNTS, id="segments"),
+    ],
+)
+def test_every_row_of_the_awkward_tables_gets_one_prediction(spark, awkward_data, job, prediction, rows):
+    scored = job(spark, awkward_data)
+    assert assert_matches_sql(scored.drop(prediction), rows, awkward_data) > 0
+    assert all(0 <= value < np.inf for (value,) in rows_of(scored, prediction))
+
+
 def test_return_model_on_held_out_cohorts(spark):
     logs = sample_data("sf0.1")
-    truth = f"""
-    SELECT user_id, cohort_date, bool_or(event_date - cohort_date BETWEEN 1 AND 7) AS returned,
-           count(*) FILTER (event_date = cohort_date) AS first_day_rows
-    FROM (SELECT *, min(event_date) OVER (PARTITION BY user_id) AS cohort_date FROM {FEED} WHERE user_id IS NOT NULL)
-    WHERE cohort_date BETWEEN '2024-03-18' AND '2024-03-24' GROUP BY 1, 2
-    """
     scored = predictions.new_user_return_model(spark, logs)
-    assert_matches_sql(scored.drop("probability"), f"SELECT * EXCLUDE (first_day_rows) FROM ({truth})", logs)
-    users = scored.toPandas().merge(run_sql(truth, logs).df()[["user_id", "first_day_rows"]])
+    assert_matches_sql(scored.drop("probability"), RETURNS, logs)
+    users = scored.toPandas().merge(run_sql(NEW_USERS, logs).df()[["user_id", "first_day_rows"]])
     assert auc(users.returned, users.probability) >= auc(users.returned, users.first_day_rows)
     assert loss_against_the_true_rate(users.returned, users.probability) < 1
 
@@ -60,14 +109,8 @@ def test_return_model_ignores_events_after_a_users_first_day(spark, tmp_path):
 
 def test_churn_model_on_a_held_out_week(spark):
     logs = sample_data("sf0.01")
-    truth = f"""
-    SELECT user_id,
-           CAST(DATE '2024-03-24' - max(event_date) FILTER (event_date < '2024-03-25') AS INTEGER) AS days_silent,
-           max(event_date) < '2024-03-25' AS churned
-    FROM {USER_EVENTS} WHERE event_date BETWEEN '2024-03-11' AND '2024-03-31' GROUP BY 1 HAVING days_silent IS NOT NULL
-    """
     scored = predictions.churn_risk_model(spark, logs)
-    assert_matches_sql(scored.drop("risk"), truth, logs)
+    assert_matches_sql(scored.drop("risk"), RECENT_USERS, logs)
     users = scored.toPandas()
     assert auc(users.churned, users.risk) >= auc(users.churned, users.days_silent)
     assert loss_against_the_true_rate(users.churned, users.risk) <= 0.9
@@ -75,21 +118,15 @@ def test_churn_model_on_a_held_out_week(spark):
 
 def test_like_model_on_a_held_out_week(spark):
     logs = sample_data("sf0.01")
-    truth = f"""
-    SELECT user_id, post_id, {LIKES} > 0 AS liked FROM {USER_EVENTS} WHERE post_id IS NOT NULL GROUP BY 1, 2
-    HAVING min(event_date) FILTER (action = 'view') BETWEEN '2024-03-25' AND '2024-03-31'
-    """
     scored = predictions.like_probability_model(spark, logs)
-    assert_matches_sql(scored.drop("probability"), truth, logs)
+    assert_matches_sql(scored.drop("probability"), VIEWED_POSTS, logs)
     views = scored.toPandas()
     assert loss_against_the_true_rate(views.liked, views.probability) <= 0.97
 
 
 def test_like_model_ignores_the_likes_of_the_scored_week(spark, tmp_path):
     logs = sample_data("sf0.01")
-    unliked = without(tmp_path, "false")
-    kept = "FROM feed_actions WHERE (action = 'like' AND event_time >= '2024-03-25') IS NOT TRUE"
-    run_sql(f"COPY ({kept}) TO '{unliked}/feed_actions.parquet'", logs)
+    unliked = without(tmp_path, "action = 'like' AND event_time >= '2024-03-25'", ["feed_actions"])
     scores = [rows_of(predictions.like_probability_model(spark, folder).drop("liked")) for folder in (logs, unliked)]
     assert scores[0] == scores[1]
 
@@ -97,15 +134,8 @@ def test_like_model_ignores_the_likes_of_the_scored_week(spark, tmp_path):
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_the_same_hour_a_week_ago(spark, scale):
     logs = sample_data(scale)
-    users = f"SELECT count(DISTINCT user_id) FROM {USER_EVENTS} WHERE section = week.section AND {HOUR} = event_hour"
-    truth = f"""
-    SELECT *, ({users}) AS actual_users, ({users} - INTERVAL 7 DAY) AS week_ago_users FROM (
-        SELECT unnest(['feed', 'messenger']) AS section, TIMESTAMP '2024-03-25' + to_hours(range) AS event_hour
-        FROM range(168)
-    ) week
-    """
     forecast = predictions.hourly_users_forecast(spark, logs)
-    assert_matches_sql(forecast.drop("forecast_users"), truth, logs)
+    assert_matches_sql(forecast.drop("forecast_users"), FORECAST_HOURS, logs)
     for _, hours in forecast.toPandas().groupby("section"):
         errors = hours[["forecast_users", "week_ago_users"]].sub(hours.actual_users, axis=0).abs().mean()
         assert (hours.forecast_users >= 0).all() and errors.forecast_users < errors.week_ago_users
@@ -119,6 +149,42 @@ def test_the_held_out_week_does_not_change_a_prediction(spark, tmp_path, job, ou
     assert rows_of(job(spark, earlier).drop(outcome)) == rows_of(job(spark, sample_data("sf0.01")).drop(outcome))
 
 
+def test_a_planted_weekly_pattern_is_forecast_despite_an_outage_and_a_spike(spark, tmp_path):
+    def usual(time):
+        return {9: 10, 18: 30}.get(time.hour, 0) * (2 if time.weekday() >= 5 else 1)
+
+    hours = [at("02-19 00:00") + timedelta(hours=hour) for hour in range(35 * 24)]
+    upsets = {date(2024, 3, 12): 4, date(2024, 3, 19): 0}
+    feed = [action(user, "view", time) for time in hours for user in range(usual(time) * upsets.get(time.date(), 1))]
+    forecast = predictions.hourly_users_forecast(spark, write_tables(tmp_path, feed_actions=feed))
+    for section, time, users in rows_of(forecast, "section", "event_hour", "forecast_users"):
+        assert users == pytest.approx(usual(time) if section == "feed" else 0)
+
+
+def test_a_stored_model_recovers_planted_probabilities(spark, tmp_path):
+    examples = (
+        spark.range(20_000)
+        .selectExpr("id", "id % 5 / 2 AS amount", "if(id % 3 = 0, 'it\\'s', 'other') AS kind")
+        .selectExpr("*", "1 / (1 + exp(1 - amount + int(kind = 'other'))) AS planted")
+        .selectExpr("*", "pmod(xxhash64(id), 1000) < planted * 1000 AS outcome")
+    )
+    LogisticModel("outcome", ("amount",), ("kind",)).train(examples.where("id >= 15"), str(tmp_path))
+    for row in with_probability(examples.where("id < 15"), str(tmp_path)).collect():
+        assert row.probability == pytest.approx(row.planted, abs=0.03)
+
+
+def test_planted_kinds_of_users_become_the_segments(spark, tmp_path):
+    kinds = {1: (1, 0, 0), 2: (200, 0, 0), 3: (1, 0, 100), 4: (200, 100, 0), 5: (200, 100, 100)}
+    planted = {kind * 100 + number: kind for kind in kinds for number in range(35 - 5 * kind)}
+    feed, messages = [], []
+    for user, kind in planted.items():
+        views, likes, sent = (count + count * (user % 7) // 10 for count in kinds[kind])
+        feed += [action(user, name, "03-01 10:00") for name in ["view"] * views + ["like"] * likes]
+        messages += [message(user, 0, "03-01 10:00")] * sent
+    logs = write_tables(tmp_path, feed_actions=feed, message_actions=messages)
+    assert dict(rows_of(predictions.user_behaviour_segments(spark, logs), "user_id", "segment")) == planted
+
+
 def test_a_model_that_saw_one_class_still_gives_probabilities(spark, tmp_path):
     examples = spark.range(50).selectExpr("id", "'a' AS kind", "true AS outcome")
     LogisticModel("outcome", ("id",), ("kind",)).train(examples, str(tmp_path))
@@ -129,13 +195,8 @@ def test_a_model_that_saw_one_class_still_gives_probabilities(spark, tmp_path):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_segments_are_compact_stable_and_numbered_by_size(spark, tmp_path, scale):
     logs = sample_data(scale)
-    truth = f"""
-    SELECT user_id, {VIEWS} AS views, {LIKES} AS likes, count(receiver_id) AS messages,
-           count(DISTINCT event_date) AS active_days
-    FROM {USER_EVENTS} GROUP BY 1
-    """
     segmented = predictions.user_behaviour_segments(spark, logs, str(tmp_path))
-    assert_matches_sql(segmented.drop("segment"), truth, logs)
+    assert_matches_sql(segmented.drop("segment"), USER_COUNTS, logs)
 
     users = segmented.toPandas()
     points, sizes = np.log1p(users[["views", "likes", "messages", "active_days"]]), users.groupby("segment").size()

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from daybrief import cli
 from daybrief.plans import ingest, report, report_sql
 from daybrief.sources import jdbc
 from daybrief.sources.schemas import FEED_ACTIONS, SchemaError
@@ -144,8 +145,9 @@ def database(spark, awkward_data):
     return jdbc.Database(url)
 
 
-def test_extracted_logs_equal_the_database_and_feed_the_report(spark, awkward_data, database, tmp_path):
-    ingest.extract_logs(spark, str(tmp_path), database)
+def test_extracted_logs_equal_the_database_and_feed_the_report(spark, awkward_data, database, tmp_path, monkeypatch):
+    monkeypatch.setenv("DAYBRIEF_JDBC_URL", database.url)
+    assert cli.main(["extract_logs", "--output", str(tmp_path), "--retries", "0"]) == 0
     extracted = f"{tmp_path}/extracted_logs"
     assert rows_of(Tables(spark, extracted).events) == rows_of(Tables(spark, awkward_data).events)
     assert_matches_sql(report.daily_report(spark, extracted), report_sql.DAILY_REPORT, awkward_data)
