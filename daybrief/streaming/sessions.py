@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.dates import DAY
 from daybrief.functions.counts import count_likes, count_views, totals
 from daybrief.functions.time import duration
 from daybrief.operators.sessions import GAP_MINUTES, merge_fragments, session_fragments
@@ -42,10 +43,10 @@ class FeedSessions(LiveTable):
 
     def _sessions_in_reach(self, fragments: DataFrame, batch: int) -> DataFrame:
         """The stored sessions that end late enough to be continued by one of their user's new events."""
-        reach = F.min("session_start") - duration(minutes=GAP_MINUTES)
-        first_date = fragments.agg(reach.cast("date")).first()[0]
-        dates = [day for day in self.entries.dates() if first_date and day >= first_date]
-        per_user = fragments.groupBy("user_id").agg(reach.alias("reach"))
+        earliest = F.min("session_start")
+        first_date = fragments.agg(earliest.cast("date")).first()[0]
+        dates = [day for day in self.entries.dates() if first_date and first_date - day <= DAY]
+        per_user = fragments.groupBy("user_id").agg((earliest - duration(minutes=GAP_MINUTES)).alias("reach"))
         entries = self.entries.read(dates, before=batch).join(per_user, "user_id")
         return _net(entries.where(F.col("session_end") >= F.col("reach"))).drop("sign")
 

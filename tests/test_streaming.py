@@ -84,6 +84,12 @@ def test_a_late_event_bridges_two_sessions_across_midnight(deliver):
     ]
 
 
+def test_placeholder_times_do_not_stop_the_sessions(deliver):
+    rows = [action(1, "view", time, loaded="03-01 00:00") for time in (datetime.min, datetime.max)]
+    deliver(live.stream_feed_sessions, rows)
+    assert deliver(live.stream_feed_sessions, rows) == [(1, row[3], row[3], 2, 2, 0) for row in rows]
+
+
 def test_late_views_withdraw_an_alert(deliver):
     assert deliver(live.stream_week_ago_alerts, [action(1, "view", "03-24 10:00")] * 10) == [
         (at("03-31 10:00"), 0, 10, -100.0, "less")
