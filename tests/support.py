@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import math
 import os
 from collections.abc import Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -110,10 +108,8 @@ def _agree(got, wanted) -> bool:
 
 
 def plan_of(frame: DataFrame) -> str:
-    """The physical plan as ``explain`` prints it."""
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    """The physical plan as ``explain`` prints it. Capturing the printout instead would not be safe across threads."""
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
