@@ -1,0 +1,45 @@
+"""A starter table of labelled URLs, for teams that have not labelled any of their own yet."""
+
+from __future__ import annotations
+
+from itertools import cycle
+
+from pyspark.sql import DataFrame, SparkSession
+
+from daybrief.storage.workspace import small_table
+
+# Words typical of gambling, adult, drug, advertising, fraud and piracy sites.
+BLOCKED_WORDS = """
+    casino poker bets betting slots jackpot roulette lottery adult porn xxx escort camgirls nude pills viagra cialis
+    steroids cheap ads adserver track tracker popunder spam linkfarm clickbait payday phishing warez torrent keygen
+""".split()
+
+# Words typical of reference, news, science, community and hobby sites.
+ALLOWED_WORDS = """
+    wiki library archive museum university school research science physics mathematics health history language
+    dictionary news journal weather theatre music author books poetry story review forum community council transport
+    garden kitchen recipes travel hiking nature software manual tutorial reference engineering education northern
+    southern institute foundation gallery station planning open
+""".split()
+
+_SHAPES = (
+    "https://{front}{word}.example.{zone}/{language}/{number}",
+    "http://{front}{word}-{other}.example.{zone}/{language}/{number}.html",
+    "https://{front}{other}-{word}.example.{zone}/{language}/{number}/",
+    "https://{front}{word}{other}.{zone}/",
+    "http://{front}example.{zone}/{word}/{other}-{number}",
+)
+
+
+def starter_examples(spark: SparkSession) -> DataFrame:
+    """Rows of ``url`` and ``blocked``: every word in several shapes of URL. All else is alike for both labels."""
+    fronts, zones = cycle(["", "www.", "blog.", "m."]), cycle(["com", "org", "net"])
+    languages = cycle(["en", "de", "fr", "es", "it", "pt", "nl"])
+    rows = []
+    for blocked, words in enumerate([ALLOWED_WORDS, BLOCKED_WORDS]):
+        for word in words:
+            for shape in _SHAPES:
+                number = len(rows) * 37 % 1000
+                parts = {"front": next(fronts), "zone": next(zones), "language": next(languages), "number": number}
+                rows.append((shape.format(word=word, other=words[number % len(words)], **parts), blocked))
+    return small_table(spark, rows, "url string, blocked int")
