@@ -39,7 +39,7 @@ def train(
 
 
 def toxicity(model: ToxicityModel) -> Column:
-    """The score of the column ``text``, from 0 to 1: that of the most toxic of all its overlapping windows."""
+    """The score of the column ``text``, from 0 to 1, pooled over all its overlapping windows."""
 
     def score(texts: pa.Array) -> pa.Array:
         scores = [model.score(part["text"]) for part in slices([pa.record_batch({"text": texts})])]

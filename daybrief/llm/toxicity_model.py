@@ -24,14 +24,13 @@ BEGINNINGS = (3, 4, 5, 6, 7)
 ENDINGS = (3, 5)
 INNER_BYTES = 4
 
-STEPS = 300
+STEPS = 200
 # Clean and toxic ones.
-TEXTS_PER_STEP = (16, 8)
-WORST_WINDOWS = 3
+TEXTS_PER_STEP = (24, 6)
 RATE = 0.02
-EMBEDDING_RATE = 0.3
+EMBEDDING_RATE = 0.1
 FOLDS = 5
-PRIOR_TEXTS = 4
+PRIOR_TEXTS = 30
 
 _WINDOWS_PER_BLOCK = 1024
 
@@ -99,23 +98,22 @@ class ToxicityModel(NamedTuple):
     weights: Weights
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """For each text, the probability that the network gives its most toxic window; 0 if it has no words."""
+        """The probability that each text is toxic; 0 if it has no words."""
         reading = Reading.of(texts)
-        vectors, (windows, offsets) = reading.embed(self.embeddings.take(reading.features, axis=0)), reading.windows()
-        worst = np.maximum.reduceat(_logits(self.weights, vectors, windows), offsets[:-1]).astype(np.float64)
-        return np.where(np.diff(reading.word_offsets) > 0, sigmoid(worst), 0.0)
+        words, (windows, offsets) = reading.embed(self.embeddings.take(reading.features, axis=0)), reading.windows()
+        pooled, _ = _pool(self.weights, _logits(self.weights, words, windows), offsets)
+        return np.where(np.diff(reading.word_offsets) > 0, sigmoid(pooled), 0.0)
 
 
 def fit(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityModel:
     """Train on whole texts with one label each. Unless both labels occur, the model calls nothing toxic.
 
-    A label does not say where a text offends, so each step reads all windows and learns from each text's most toxic
-    ones. The first component of every embedding is counted, not learned: the feature's log odds between toxic and
-    clean texts. A step takes its texts from one fold and those odds from the others, so that the network learns how
-    far they hold on unseen text.
+    The first component of every embedding is counted, not learned: the feature's log odds between toxic and clean
+    texts. A step takes its texts from one fold and those odds from the others, so that the network learns how far they
+    hold on unseen text. All else is learned by backpropagation through time.
     """
     random = np.random.default_rng(0)
-    weights = initial_weights(random, 2 * EMBEDDING_SIZE, HIDDEN_UNITS)
+    weights = initial_weights(random, 2 * EMBEDDING_SIZE, HIDDEN_UNITS) | {"discount": np.zeros(1, np.float32)}
     model = ToxicityModel(np.zeros((1 << FEATURE_BITS, EMBEDDING_SIZE), np.float32), weights)
     if toxic.all() or not toxic.any():
         return model
@@ -135,6 +133,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityModel
             vectors[:, 0] = odds[fold][reading.features]
             gradients, d_vectors = _gradients(weights, reading, vectors, toxic[rows])
             optimiser.step(gradients, RATE * fading)
+            weights["discount"].clip(0, 1, out=weights["discount"])
             for component in range(1, EMBEDDING_SIZE):
                 change = EMBEDDING_RATE * fading * d_vectors[:, component]
                 np.subtract.at(model.embeddings[:, component], reading.features, change)
@@ -142,18 +141,29 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityModel
     return model
 
 
-def _gradients(weights: Weights, reading: Reading, vectors: np.ndarray, toxic: np.ndarray) -> tuple[Weights, np.ndarray]:
-    """Of the mean log loss, where a text's odds are the sum of those of its most toxic windows."""
+def _pool(weights: Weights, logits: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's logit, and each window's share in it.
+
+    A text's odds are the sum of its windows' odds, so one clear passage is enough. A long text also has more chances
+    of a false alarm, for which the sum is discounted by a learned power of the number of windows.
+    """
+    counts, summed = np.diff(offsets), np.logaddexp.reduceat(logits.astype(np.float64), offsets[:-1])
+    return summed - weights["discount"] * np.log(counts), np.exp(logits - np.repeat(summed, counts))
+
+
+def _gradients(
+    weights: Weights, reading: Reading, vectors: np.ndarray, toxic: np.ndarray
+) -> tuple[Weights, np.ndarray]:
+    """Of the mean log loss, through the windows that matter most to it."""
     words, (windows, offsets) = reading.embed(vectors), reading.windows()
-    owners, counts = np.repeat(np.arange(len(toxic)), np.diff(offsets)), np.minimum(np.diff(offsets), WORST_WINDOWS)
-    worst = np.lexsort([-_logits(weights, words, windows), owners])[ranges(offsets[:-1], counts)]
-    windows, owners = windows[:, worst], owners[worst]
-    logits, backward = run(weights, _inputs(words, windows), windows >= 0)
-    pooled = np.logaddexp.reduceat(logits, offsets_of(counts)[:-1])
-    errors = (sigmoid(pooled) - toxic).astype(logits.dtype) / len(toxic)
-    gradients, d_inputs = backward(errors[owners] * np.exp(logits - pooled[owners]))
+    pooled, shares = _pool(weights, _logits(weights, words, windows), offsets)
+    errors, counts = (sigmoid(pooled) - toxic) / len(toxic), np.diff(offsets)
+    d_logits = (np.repeat(errors, counts) * shares).astype(words.dtype)
+    telling = np.argsort(-np.abs(d_logits), kind="stable")[:_WINDOWS_PER_BLOCK]
+    windows = windows[:, telling]
+    gradients, d_inputs = run(weights, _inputs(words, windows), windows >= 0)[1](d_logits[telling])
     d_words = sum_by(windows[windows >= 0], d_inputs.transpose(1, 0, 2)[:, windows >= 0], len(words) - 1)
-    return gradients, reading.spread(d_words.T)
+    return gradients | {"discount": -errors @ np.log(counts)}, reading.spread(d_words.T)
 
 
 def _texts_per_feature(texts: pa.Array) -> np.ndarray:
