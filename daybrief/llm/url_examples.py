@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import cycle
+from itertools import cycle, product
+from random import Random
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +34,17 @@ _SHAPES = (
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """Rows of ``url`` and ``blocked``: every word in several shapes of URL. All else is alike for both labels."""
+    """Rows of ``url`` and ``blocked``: every word in several shapes of URL.
+
+    Each blocked URL comes with three allowed ones that differ from it in one word: an ordinary word, and two names
+    without meaning, as most sites have. So nothing but the words tells the labels apart, and unknown ones are allowed.
+    """
     fronts, zones = cycle(["", "www.", "blog.", "m."]), cycle(["com", "org", "net"])
-    languages = cycle(["en", "de", "fr", "es", "it", "pt", "nl"])
-    rows = []
-    for blocked, words in enumerate([ALLOWED_WORDS, BLOCKED_WORDS]):
-        for word in words:
-            for shape in _SHAPES:
-                number = len(rows) * 37 % 1000
-                parts = {"front": next(fronts), "zone": next(zones), "language": next(languages), "number": number}
-                rows.append((shape.format(word=word, other=words[number % len(words)], **parts), blocked))
+    languages, allowed = cycle(["en", "de", "fr", "es", "it", "pt", "nl"]), cycle(ALLOWED_WORDS)
+    random, rows = Random(0), []
+    for number, (blocked, shape) in enumerate(product(BLOCKED_WORDS, _SHAPES)):
+        rest = {"front": next(fronts), "zone": next(zones), "language": next(languages), "other": next(allowed)}
+        names = ("".join(random.choices(ascii_lowercase, k=length)) for length in (len(blocked), 7))
+        for word in (blocked, next(allowed), *names):
+            rows.append((shape.format(word=word, number=number, **rest), int(word == blocked)))
     return small_table(spark, rows, "url string, blocked int")

@@ -18,7 +18,7 @@ from daybrief.storage.workspace import cached
 GRAM_LENGTHS = (3, 4, 5)
 BUCKETS = 1 << 15
 MAX_EXAMPLES = 20_000
-STEPS = 30
+STEPS = 20
 PENALTY = 0.05
 
 
