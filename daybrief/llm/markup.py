@@ -30,6 +30,7 @@ _SURROUNDING_WORDS = frozenset(
     " sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _ARTICLE_NAME = re.compile("(?:article|entry|post|story)(?:[-_]*(?:body|content|text))?")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _MAIN_NAME = re.compile("main|(?:main|page)?[-_]*content")
 # Such names tell an element's state or subject and not what it is: "has-sidebar", "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile("(?:^|[-_])(?:has|with|no|tag|category)[-_]")
@@ -141,12 +142,14 @@ def _role(tag: str, attributes: str, in_article: bool) -> str | None:
     own = tag if tag in (ARTICLE, MAIN) else None
     if not attributes or tag in ("html", "body"):
         return own
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", "").lower():
         return SURROUNDING
     # The id of a heading is an anchor made from its words.
     naming = ("class", "role") if re.fullmatch("h[1-6]", tag) else ("class", "id", "role", "itemprop")
-    names = [name for key in naming for name in values.get(key, "").split() if not _DESCRIPTIVE_NAME.search(name)]
+    given = " ".join(values.get(key, "") for key in naming)
+    spellings = f"{given} {_CAMEL_HUMP.sub('-', given)}".lower().split()
+    names = [name for name in spellings if not _DESCRIPTIVE_NAME.search(name)]
     words = set(re.findall("[a-z]+", " ".join(names)))
     if words & _SURROUNDING_WORDS or "header" in words and not (in_article or _ARTICLE_NAME.search(" ".join(names))):
         return SURROUNDING

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.batches import map_texts, offsets_of, slices
+from daybrief.llm.article import article_text
+from daybrief.llm.batches import map_texts, slices
 from daybrief.llm.columns import url_host, whole_text
-from daybrief.llm.markup import ARTICLE, MAIN, SURROUNDING, Element, Page, parse
+from daybrief.llm.markup import parse
 from daybrief.operators.skew import lookup_join
 from daybrief.storage.workspace import materialize
 
@@ -20,12 +20,6 @@ from daybrief.storage.workspace import materialize
 MIN_PAGES = 4
 MIN_SHARE = 0.5
 
-# Articles do quote the same paragraph now and then, so within a marked article it has to be on nearly all pages.
-MIN_SHARE_IN_ARTICLE = 0.9
-
-# Outside a marked article, a block with this share of its text in links is a menu.
-MENU_LINK_SHARE = 0.8
-
 # Stands among each page's subtrees, so that the same aggregation counts the host's pages. Real hashes are positive.
 _ANY_PAGE = -1
 
@@ -41,7 +35,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     def outline(texts: pa.Array) -> list:
         articles, subtrees = [], []
         for page in map(parse, texts.to_pylist()):
-            articles.append(xxhash.xxh3_64_intdigest(_main_runs(page, {}).strip().encode()) >> 1)
+            articles.append(xxhash.xxh3_64_intdigest(article_text(page).encode()) >> 1)
             subtrees.append([_ANY_PAGE, *{element.digest for element in page.elements if element.is_block}])
         return [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
 
@@ -72,44 +66,9 @@ def main_texts(pages: DataFrame, templates: DataFrame | None = None) -> DataFram
             texts = []
             for html, template in zip(part["text"].to_pylist(), part["template"].to_pylist(), strict=True):
                 shares = {entry["subtree"]: entry["share"] for entry in template or ()}
-                texts.append(" ".join(_main_runs(parse(html), shares).split()))
+                texts.append(article_text(parse(html), shares))
             yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, part["text"].type))
 
     rows = pages.select("page_id", "url", whole_text("html").alias("text"), url_host().alias("host"))
     known = materialize(site_templates(pages)) if templates is None else templates
     return lookup_join(rows, known, "host", "left").mapInArrow(extract, rows.drop("host").schema)
-
-
-def _main_runs(page: Page, template: Mapping[int, float]) -> str:
-    """The page's text with a space in place of every block that is not part of its article."""
-
-    def covered(elements: Iterable[Element]) -> np.ndarray:
-        edges = [0] * (len(page.runs) + 1)
-        for element in elements:
-            edges[element.start] += 1
-            edges[element.end] -= 1
-        return np.cumsum(edges[:-1]) > 0
-
-    def marked(role: str) -> np.ndarray:
-        return covered(element for element in page.elements if element.role == role)
-
-    sizes = np.array([len(run.strip()) for run in page.runs], np.int64)
-    kept, min_share = ~marked(SURROUNDING), 0.0
-    if sizes[within := kept & marked(MAIN)].any() and not sizes[kept & ~within & marked(ARTICLE)].any():
-        kept = within
-    if sizes[within := kept & marked(ARTICLE)].any():
-        kept, min_share = within, MIN_SHARE_IN_ARTICLE
-    else:
-        text = offsets_of(sizes * kept)
-        links = offsets_of(sizes * kept * covered(element for element in page.elements if element.tag == "a"))
-        kept &= ~covered(
-            block
-            for block in page.elements
-            if block.is_block
-            and links[block.end] - links[block.start] > MENU_LINK_SHARE * (text[block.end] - text[block.start])
-            and block.tag not in ("html", "body")
-        )
-    repeated = covered(element for element in page.elements if template.get(element.digest, -1) >= min_share)
-    if sizes[kept & ~repeated].any():
-        kept &= ~repeated
-    return "".join(run for run, stays, size in zip(page.runs, kept, sizes, strict=True) if stays or not size)
