@@ -116,6 +116,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityModel
     weights = initial_weights(random, 2 * EMBEDDING_SIZE, HIDDEN_UNITS) | {"discount": np.zeros(1, np.float32)}
     model = ToxicityModel(np.zeros((1 << FEATURE_BITS, EMBEDDING_SIZE), np.float32), weights)
     if toxic.all() or not toxic.any():
+        weights["discount"][:] = 1
         return model
     # One unit of each direction starts out attending to the counted odds.
     weights["input"][:, -HIDDEN_UNITS, ::EMBEDDING_SIZE], weights["bias"][:, -HIDDEN_UNITS] = 0.25, -1
