@@ -23,8 +23,11 @@ RANK_STEPS_PER_PASS = 6
 # gain at once (power extrapolation; Haveliwala et al., 2003) saves about a quarter of the steps.
 RANK_LEAP_AFTER = 3
 
-# Groups merge when the links between them reach this share of the geometric mean of all their members' links.
-MIN_CLOSENESS = 0.1
+# A group admits another whose links lead into it at least this share as often as its own members' links do.
+MIN_ATTACHMENT = 0.2
+
+# Those who have this many times another's neighbours share next to none of them, and are a hub to the other.
+HUB_RATIO = 20
 NEIGHBOURHOOD_HASHES = 16
 
 
@@ -75,25 +78,28 @@ def trace_roots(parents: DataFrame) -> DataFrame:
             return state.drop("open")
 
 
-def communities(links: DataFrame, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
+def communities(links: DataFrame, min_attachment: float = MIN_ATTACHMENT) -> DataFrame:
     """A ``label`` for every ``node``, shared within tightly linked, connected groups.
 
     This is affinity clustering (Bateni et al., 2017): every group joins its closest neighbouring group, level by
-    level, until none is close enough. Closeness is relative to all links of both groups, so a hub that is linked
-    to everyone is close to no one and does not pull circles together. On the first level, where all links weigh
-    the same, a node prefers the neighbour with whom it shares the most neighbours.
+    level, until no merge is admitted. Admission is a gain in modularity, with the density inside the more cohesive
+    group in place of the whole graph's. It thus depends neither on the size of the graph nor on that of a circle, and
+    a hub that is linked to everyone does not pull circles together. On the first level, where all links weigh the
+    same, a node prefers the neighbour with whom it shares the most neighbours.
     """
-    volumes = materialize(degrees(links).toDF("node", "volume"))
+    groups = materialize(degrees(links).selectExpr("node", "degree AS volume", "1L AS size", "0L AS inside"))
     ties = materialize(_with_overlap(links)).withColumn("weight", F.lit(1))
-    merges = [volumes.selectExpr("node", "node AS label")]
+    merges = [groups.selectExpr("node", "node AS label")]
     while True:
-        parents = materialize(_closest_neighbours(ties, volumes, min_closeness))
+        parents = materialize(_closest_neighbours(ties, groups, min_attachment))
         if parents.isEmpty():
             return _compose(merges)
         labels = trace_roots(parents).selectExpr("node", "root AS label")
         between_groups = _contract(ties, labels).groupBy("low_id", "high_id").agg(*totals("weight"))
         ties = materialize(between_groups).withColumn("overlap", F.lit(0))
-        volumes = materialize(_relabel(volumes, "node", labels).groupBy("node").agg(*totals("volume")))
+        members, leaving = _relabel(groups, "node", labels), ties.select(_both_ends(), "weight")
+        sums = members.unionByName(leaving, True).groupBy("node").agg(*totals("volume", "size", "weight"))
+        groups = materialize(sums.selectExpr("node", "volume", "size", "volume - weight AS inside"))
         merges.append(labels)
 
 
@@ -172,13 +178,17 @@ def _with_overlap(links: DataFrame) -> DataFrame:
     return with_both_ends(links, materialize(signatures), "hashes").select(*links.columns, overlap)
 
 
-def _closest_neighbours(ties: DataFrame, volumes: DataFrame, min_closeness: float) -> DataFrame:
-    """A forest in which each group that has a close neighbour points to the best one."""
-    closeness = F.col("weight") / F.sqrt(F.col("low_volume").cast("double") * F.col("high_volume"))
+def _closest_neighbours(ties: DataFrame, groups: DataFrame, min_attachment: float) -> DataFrame:
+    """A forest in which each group that may merge with a neighbour points to the closest one."""
+    traits = "struct(inside / volume AS cohesion, double(volume) AS volume, volume / size + 1 AS reach) AS traits"
+    tighter, looser = F.greatest("low_traits", "high_traits"), F.least("low_traits", "high_traits")
+    attached = F.col("weight") / looser.volume >= min_attachment * tighter.cohesion
+    peers = (tighter.reach / looser.reach).between(1 / HUB_RATIO, HUB_RATIO)
+    closeness = F.col("weight") / F.sqrt(tighter.volume * looser.volume)
     # Both ends rank a tie alike, so the only cycles are two groups that choose each other. The lower is the root.
     chosen = (
-        with_both_ends(ties, volumes, "volume")
-        .where(closeness >= min_closeness)
+        with_both_ends(ties, groups.selectExpr("node", traits), "traits")
+        .where(attached & peers)
         .select(_both_ends(), F.struct("overlap", closeness, "low_id", "high_id").alias("tie"))
         .groupBy("node")
         .agg(F.max("tie").alias("tie"))

@@ -69,11 +69,19 @@ def test_received_messages_count_repeats_but_not_messages_to_oneself(spark, tmp_
     assert rows_of(messenger.messenger_influence_rank(spark, logs), "user_id", "messages_received") == [(1, 0), (2, 2)]
 
 
-def test_planted_circles_are_found_despite_a_hub_and_stray_links(spark):
+def test_cliques_of_any_size_are_circles(spark):
+    cliques = [range(0, 11), range(20, 32), range(40, 70), range(100, 200)]
+    links = [pair for clique in cliques for pair in combinations(clique, 2)]
+    members = network.community_members(materialize(small_table(spark, links, "low_id bigint, high_id bigint")))
+    assert rows_of(members) == [(user, clique[0], len(clique)) for clique in cliques for user in clique]
+
+
+@pytest.mark.parametrize(("size", "density", "strays"), [(12, 0.5, 60), (60, 0.5, 300), (150, 0.2, 300)])
+def test_planted_circles_are_found_despite_a_hub_and_stray_links(spark, size, density, strays):
     random, hub = Random(3), 10_000
-    circles = [range(start, start + 12) for start in range(0, 600, 12)]
-    inside = {pair for circle in circles for pair in combinations(circle, 2) if random.random() < 0.5}
-    stray = {tuple(sorted(random.sample(range(600), 2))) for _ in range(60)}
+    circles = [range(start, start + size) for start in range(0, 600, size)]
+    inside = {pair for circle in circles for pair in combinations(circle, 2) if random.random() < density}
+    stray = {tuple(sorted(random.sample(range(600), 2))) for _ in range(strays)}
     links = sorted(inside | stray | {(user, hub) for user in range(0, 600, 2)})
     contacts = materialize(small_table(spark, links, "low_id bigint, high_id bigint"))
 
