@@ -64,13 +64,14 @@ def rolling_users(sketches: DataFrame, first_date: date, last_date: date) -> Dat
 def shared_audiences(events: DataFrame) -> DataFrame:
     """The estimated users that every two dates have in common, by intersecting one theta sketch per date.
 
-    The pairs grow with the calendar only. The list of dates is the one thing that leaves the executors.
+    The pairs grow with the calendar only. The few sketches are spread over all cores before they multiply.
     """
     sketch = F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
     daily = materialize(attributed(events).groupBy("event_date").agg(sketch))
-    dates = F.lit([row.event_date for row in daily.select("event_date").collect()]).cast("array<date>")
+    dates = daily.agg(F.collect_list("event_date")).scalar()
     pairs = (
         daily.toDF("first_date", "first_sketch")
+        .repartition(events.sparkSession.sparkContext.defaultParallelism, "first_date")
         .withColumn("later_date", F.explode(dates))
         .where(F.col("first_date") < F.col("later_date"))
         .join(daily.toDF("later_date", "later_sketch"), "later_date")

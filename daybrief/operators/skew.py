@@ -7,12 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key counts as hot from this many rows. The session setting overrides it.
+# A key is hot if it has more than one task's share of the rows, but never with fewer than the first of these numbers
+# and always with the second. The session setting overrides the second.
+MIN_HOT_KEY_ROWS = 200
 HOT_KEY_ROWS = 500_000
 HOT_KEY_ROWS_SETTING = "spark.daybrief.hotKeyRows"
 
-# Any key beyond the heaviest thousand holds under 0.1% of the rows and is joined the ordinary way.
-MAX_HOT_KEYS = 1000
+# The heaviest keys are salted, this many per shuffle partition. Any further key then holds less than an eighth of an
+# average task's rows, whatever the size of the data, and is joined the ordinary way.
+HOT_KEYS_PER_TASK = 8
 
 # Salts are hashed to partitions, so a handful of them would land unevenly.
 MIN_SALTS = 128
@@ -26,9 +29,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, possibly including null, that have too many rows for one task."""
-    threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    counts = rows.groupBy(key).agg(F.count("*").alias("key_rows")).where(F.col("key_rows") >= threshold)
-    return [row[key] for row in counts.orderBy(F.desc("key_rows")).limit(MAX_HOT_KEYS).collect()]
+    always = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    counts, ways = rows.groupBy(key).agg(F.count("*").alias("key_rows")), _ways(rows)
+    share = counts.agg(F.greatest(F.sum("key_rows") / ways, F.lit(MIN_HOT_KEY_ROWS))).scalar()
+    hot = counts.where(F.col("key_rows") >= F.least(share, F.lit(always)))
+    return [row[key] for row in hot.orderBy(F.desc("key_rows")).limit(HOT_KEYS_PER_TASK * ways).collect()]
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
@@ -39,7 +44,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     """
     if not hot:
         return rows.join(lookup, key, how)
-    ways = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
+    ways = _ways(rows)
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     spread = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
@@ -61,3 +66,7 @@ def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
         else:
             joined = salted_join(joined, lookup, key, hot_keys(rows, key), how)
     return joined
+
+
+def _ways(rows: DataFrame) -> int:
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)
