@@ -14,17 +14,23 @@ from pyspark.sql.types import ArrayType, StructType
 
 from daybrief.storage import files
 
+_local_folders: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a local session may fall back to a temporary one, which is removed when the application ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="daybrief-"))
-    return context.getCheckpointDir()
+    if context.applicationId not in _local_folders:
+        _local_folders[context.applicationId] = files.make_temporary_folder(spark, f"file:{tempfile.gettempdir()}")
+    return _local_folders[context.applicationId]
 
 
 def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
