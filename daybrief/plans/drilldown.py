@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.dates import window_start
-from daybrief.functions.counts import count_likes, count_messages, count_views, totals
+from daybrief.functions.counts import LIKE, VIEW, count_likes, count_messages, count_views, is_action, totals
 from daybrief.functions.ratios import ctr
 from daybrief.functions.time import event_hour
 from daybrief.operators import activity, cohorts, comparison, content, kpis, narrative
@@ -46,8 +46,8 @@ def month_ago_events(spark: SparkSession, data_dir: str, report_date: date = REP
 
 
 def views_and_likes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed rows that count as a view or a like of a post."""
-    return content.post_reactions(Tables(spark, data_dir).feed)
+    """The feed rows that the hourly KPIs count as a view or a like."""
+    return activity.attributed(Tables(spark, data_dir).feed).where(is_action(VIEW, LIKE))
 
 
 def user_hour_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +72,8 @@ def user_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post's likes, views and CTR over all history."""
-    return views_and_likes(spark, data_dir).groupBy("post_id").agg(count_likes(), count_views()).select("*", ctr())
+    reactions = content.post_reactions(Tables(spark, data_dir).feed)
+    return reactions.groupBy("post_id").agg(count_likes(), count_views()).select("*", ctr())
 
 
 def hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +82,10 @@ def hourly_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-user counts of each hour added up. They fall short of the hourly KPIs by the rows without a user."""
+    """The per-user counts of each hour added up, which gives the totals of the hourly KPIs."""
     tables = Tables(spark, data_dir)
-    per_user = kpis.user_hours(tables.feed, tables.messages)
+    actions, sent = kpis.action_counts(tables.feed, event_hour()), kpis.sender_hours(tables.messages)
+    per_user = actions.unionByName(sent, allowMissingColumns=True)
     return per_user.groupBy("event_hour").agg(*totals("likes", "views", "messages", "receivers"))
 
 

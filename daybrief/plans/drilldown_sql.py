@@ -28,20 +28,23 @@ MONTH_AGO_EVENTS = f"SELECT * FROM {EVENTS} WHERE event_date = '2024-02-29'"
 
 VIEWS_AND_LIKES = f"""
 SELECT * FROM {FEED}
-WHERE action IN ('view', 'like') AND user_id IS NOT NULL AND post_id IS NOT NULL AND event_time IS NOT NULL
+WHERE action IN ('view', 'like') AND user_id IS NOT NULL AND event_time IS NOT NULL
 """
 
 USER_HOUR_ACTIONS = _per_hour(_HOUR_AND_USER, _ACTIONS, "feed_actions")
 SENDER_HOUR_MESSAGES = _per_hour(_HOUR_AND_USER, "count(receiver_id) AS messages", "message_actions")
 SENDER_HOUR_RECEIVERS = _per_hour(_HOUR_AND_USER, "count(DISTINCT receiver_id) AS receivers", "message_actions")
 USER_CTR = f"SELECT user_id, {_ACTIONS}, {CTR} AS ctr FROM {USER_EVENTS} WHERE section = 'feed' GROUP BY 1"
-POST_CTR = f"SELECT post_id, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr FROM ({VIEWS_AND_LIKES}) GROUP BY 1"
+POST_CTR = f"""
+SELECT post_id, {LIKES} AS likes, {VIEWS} AS views, {CTR} AS ctr
+FROM ({VIEWS_AND_LIKES}) WHERE post_id IS NOT NULL GROUP BY 1
+"""
 HOURLY_USERS = _per_hour(f"section, {HOUR} AS event_hour", "count(DISTINCT user_id) AS users", EVENTS)
 
 HOURLY_TOTALS = f"""
 SELECT {HOUR} AS event_hour, {LIKES} AS likes, {VIEWS} AS views, count(receiver_id) AS messages,
        count(DISTINCT (user_id, receiver_id)) FILTER (receiver_id IS NOT NULL) AS receivers
-FROM {USER_EVENTS} GROUP BY 1
+FROM {EVENTS} WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 SHARED_HOURS = f"SELECT * FROM ({FEED_HOURLY}) JOIN ({MESSENGER_HOURLY}) USING (event_hour)"
