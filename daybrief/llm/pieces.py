@@ -30,16 +30,24 @@ class PieceMemory:
 
     def encode(self, texts: Iterable[Sequence]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more texts, as values and offsets."""
+        numbered = self.learn(texts)
+        return self.recall(np.concatenate(numbered), list(map(len, numbered)))
+
+    def learn(self, groups: Iterable[Sequence]) -> list[np.ndarray]:
+        """A number for each piece of each group, by which its ids can be recalled until the next call."""
         if self._numbers is None or len(self._ids) > self._limit:
             self._numbers = defaultdict(count().__next__)
             self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
         number_of = self._numbers.__getitem__
-        numbered = [np.fromiter(map(number_of, pieces), np.int64, len(pieces)) for pieces in texts]
+        numbered = [np.fromiter(map(number_of, pieces), np.int64, len(pieces)) for pieces in groups]
         if unseen := len(self._numbers) - (len(self._offsets) - 1):
             ids, counts = self._encode_new(list(islice(reversed(self._numbers), unseen))[::-1])
             self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)])
             self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
-        pieces = np.concatenate(numbered)
-        starts = self._offsets[pieces]
-        counts = self._offsets[pieces + 1] - starts
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[offsets_of(list(map(len, numbered)))]
+        return numbered
+
+    def recall(self, numbers: np.ndarray, per_text: Sequence[int] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids, as values and offsets, of texts that consist of so many of these pieces each."""
+        starts = self._offsets[numbers]
+        counts = self._offsets[numbers + 1] - starts
+        return self._ids[ranges(starts, counts)], offsets_of(counts)[offsets_of(per_text)]

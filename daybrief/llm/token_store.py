@@ -15,6 +15,7 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,6 +29,7 @@ _SHARDS = "shard int, shard_start long, shard_tokens long"
 
 # Words are handed to the tokenizer this many at a time, which spreads its cost per call.
 _WORDS_PER_CALL = 256
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def write_tokens(
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, position = None, 0
-        for part in slices(batches):
+        for part in slices(batches, _SLICE_BYTES):
             encode = encode or _encoder(definition, by_word)
             ids, offsets = encode(part["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -130,8 +132,14 @@ def _encoder(definition: str, by_word: bool):
     tokenizer.no_padding()
     if not by_word:
         return partial(_encode_texts, tokenizer)
-    memory = PieceMemory(partial(_encode_words, tokenizer))
-    return lambda texts: memory.encode(map(bytes.split, texts.cast(pa.large_binary()).to_pylist()))
+    return partial(_encode_by_word, PieceMemory(partial(_encode_words, tokenizer)))
+
+
+def _encode_by_word(memory: PieceMemory, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    (numbers,) = memory.learn([words.dictionary.to_numpy(zero_copy_only=False)])
+    return memory.recall(numbers[words.indices.to_numpy()], split.value_lengths().to_numpy())
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +150,9 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
 def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     ids, counts = [], []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        some = words[first : first + _WORDS_PER_CALL]
+        encoding = tokenizer.encode(" ".join(some), add_special_tokens=False)
         ids += encoding.ids
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
+        word_starts = offsets_of([len(word) + 1 for word in some])
+        counts.append(np.diff(np.searchsorted([start for start, _ in encoding.offsets], word_starts)))
     return np.array(ids, np.int32), np.concatenate(counts)
