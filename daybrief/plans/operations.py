@@ -7,15 +7,18 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.dates import WEEK, due_time, window_start
-from daybrief.operators import cohorts, kpis, quality, runs
-from daybrief.operators.activity import FEED, MESSENGER, by_section, loaded_between
+from daybrief.dates import DAY, WEEK, due_time, midnight, window_start
+from daybrief.functions.counts import totals
+from daybrief.operators import cohorts, erasure, kpis, quality, runs
+from daybrief.operators.activity import FEED, MESSENGER, attributed, by_section, loaded_between
 from daybrief.plans.defaults import HISTORY_DAYS, REPORT_DATE
-from daybrief.sources.tables import Tables
-from daybrief.storage.partitions import publish_dates
-from daybrief.storage.workspace import output_folder
+from daybrief.sources.tables import Tables, quarantine_path, table_path
+from daybrief.storage.loads import LoadError, Loads
+from daybrief.storage.partitions import publish_dates, rewrite_dates
+from daybrief.storage.workspace import materialize, output_folder
 from daybrief.streaming.first_seen import FirstSeen
 from daybrief.streaming.hourly import FeedHours
+from daybrief.streaming.live_table import LiveTable
 
 
 def log_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,13 +77,17 @@ def update_first_seen(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch: int = 1,
+    batch: int | None = None,
     loaded_from: datetime | None = None,
     loaded_before: datetime | None = None,
 ) -> DataFrame:
-    """Merge the rows loaded in a span of time, as a numbered batch, into the table of users' first and last dates."""
+    """Merge newly loaded rows into the table of users' first and last dates.
+
+    By default these are all rows loaded since the last run. A batch may also be given a number and a span of load
+    times: delivered again it changes nothing, and one that leaves a gap, overlaps or reuses a number raises.
+    """
     table = _first_seen_table(spark, output)
-    table.merge(loaded_between(Tables(spark, data_dir).events, loaded_from, loaded_before), batch)
+    _take_in(table, Loads(table.users), Tables(spark, data_dir).events, batch, loaded_from, loaded_before)
     return table.read()
 
 
@@ -93,13 +100,16 @@ def cohorts_from_first_seen(
 ) -> DataFrame:
     """The report's cohorts from the table that ``update_first_seen`` keeps and only the last days of the logs.
 
-    ``first_seen_in`` is that job's ``output``. Without it, such a table is first built from all history.
+    ``first_seen_in`` is that job's ``output``. Without it, such a table is first built from all history. Update the
+    table just before the report: one that lags behind would make returning users look new, and raises.
     """
     tables, table = Tables(spark, data_dir), _first_seen_table(spark, first_seen_in)
     if first_seen_in is None:
         table.merge(tables.events, 1)
     elif table.users.last_batch() is None:
         raise FileNotFoundError(f"no first-seen table in {first_seen_in}; without one, every user would look new")
+    else:
+        _check_reach(Loads(table.users).reach(), tables.events, report_date)
 
     def counts(log: DataFrame, section: str) -> DataFrame:
         recent = cohorts.without_history(log, table.read().where(F.col("section") == section), report_date)
@@ -112,16 +122,16 @@ def update_hourly_kpis(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    batch: int = 1,
+    batch: int | None = None,
     loaded_from: datetime | None = None,
     loaded_before: datetime | None = None,
 ) -> DataFrame:
-    """Merge the feed rows loaded in a span of time, as a numbered batch, into the table of hourly KPIs.
+    """Merge newly loaded feed rows into the table of hourly KPIs, in batches as ``update_first_seen`` takes them.
 
     Only the hours that the rows touch are restated. The result shows what the latest batch did to each hour.
     """
     table = FeedHours(spark, output_folder(spark, output, "hourly_kpis"))
-    table.merge(loaded_between(Tables(spark, data_dir).feed, loaded_from, loaded_before), batch)
+    _take_in(table, Loads(table.hours), Tables(spark, data_dir).feed, batch, loaded_from, loaded_before)
     merged = table.last_merge()
     return merged.select("event_hour", "feed_users", "likes", "views", "ctr", "merge_result", "users_before")
 
@@ -136,7 +146,7 @@ def hourly_kpis_late_merge(
     """Store hourly feed KPIs from a first load, merge in the rows that came later, and show what that changed.
 
     By default the first load is what had arrived when the report of a week earlier was due. Each of the two loads
-    is taken in once, however often this runs; ``update_hourly_kpis`` keeps such a table current from day to day.
+    is taken in once, however often this runs on the same log; ``update_hourly_kpis`` follows a log that grows.
     """
     cut = first_load_before or due_time(report_date - WEEK)
     folder = output_folder(spark, output, f"hourly_kpis_late_merge/{cut:%Y-%m-%dT%H%M%S}")
@@ -144,5 +154,49 @@ def hourly_kpis_late_merge(
     return update_hourly_kpis(spark, data_dir, folder, 2, loaded_from=cut)
 
 
+def erase_deleted_accounts(
+    spark: SparkSession, accounts_in: str, logs_in: str, first_seen_in: str | None = None
+) -> DataFrame:
+    """Erase accounts that no longer exist from the loaded logs and the first-seen table, and return a receipt.
+
+    An id is deleted if the ``app_users`` of the data folder ``accounts_in`` lacks it. ``logs_in`` and ``first_seen_in``
+    are the ``output`` of ``load_event_logs`` and of ``update_first_seen``. A deleted user's rows go; messages to them
+    stay, without a receiver. Only the dates concerned are rewritten, and earlier snapshots are voided. After a stop,
+    run this again before any other job on these tables; the receipt then counts what was still to do.
+    """
+    users, folder = Tables(spark, accounts_in).users, output_folder(spark, logs_in, "event_logs")
+    before = Tables(spark, folder)
+    deleted = materialize(erasure.deleted_accounts(before.events, users))
+    changes = materialize(before.per_section(erasure.pending_changes, deleted))
+    concerned = changes.select("section", F.col("event_date").cast("string")).distinct().collect()
+    for section, log in ((FEED, "feed_actions"), (MESSENGER, "message_actions")):
+        dates = [row.event_date for row in concerned if row.section == section]
+        for path in (table_path(folder, log), quarantine_path(folder, log)):
+            rewrite_dates(spark, path, dates, lambda rows: erasure.erased(rows, deleted))
+    if first_seen_in:
+        _first_seen_table(spark, first_seen_in).users.rewrite(lambda rows: rows.join(users, "user_id", "semi"))
+
+    kept = erasure.remaining(Tables(spark, folder).events)
+    figures = totals("rows_removed", "receivers_cleared", "rows_kept", "users_kept", "receivers_kept")
+    return changes.unionByName(kept, allowMissingColumns=True).groupBy("section", "load_date").agg(*figures)
+
+
 def _first_seen_table(spark: SparkSession, output: str | None) -> FirstSeen:
     return FirstSeen(spark, output_folder(spark, output, "first_seen_users"))
+
+
+def _take_in(
+    table: LiveTable, loads: Loads, rows: DataFrame, batch: int | None, start: datetime | None, end: datetime | None
+) -> None:
+    if load := loads.begin(rows, batch, start, end):
+        table.merge(loaded_between(rows, load.loaded_from, load.loaded_before), load.number)
+
+
+def _check_reach(reach: datetime | None, events: DataFrame, report_date: date) -> None:
+    """A table updated after the report date is current. For an older one, the logs must hold nothing that it lacks."""
+    first_cohort = window_start(report_date, cohorts.COHORT_DAYS)
+    if reach is None or reach < midnight(first_cohort):
+        raise LoadError(f"the first-seen table ends at {reach}, before the cohort of {first_cohort}; update it first")
+    if reach < midnight(report_date + DAY):
+        if not loaded_between(attributed(events, until=first_cohort - DAY), reach, None).isEmpty():
+            raise LoadError(f"events before {first_cohort} were loaded after the first-seen table's end at {reach}")

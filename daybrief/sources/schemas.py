@@ -2,8 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
+# For each type, a value that no real row holds. It is what a file without the column is made to read as.
+_ABSENT = {
+    "bigint": "-9187201950435737471L",
+    "int": "-2139062143",
+    "string": "'absent-8e3f1c5a'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9876-05-04 03:02:01.234567'",
+    "timestamp": "TIMESTAMP_LTZ '9876-05-04 03:02:01.234567Z'",
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -45,3 +57,22 @@ def check_schema(found: StructType, declared: StructType, table: str) -> None:
             problems.append(f"{field.name} is {types[field.name].simpleString()}, not {field.dataType.simpleString()}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
+
+
+def strictly(
+    load: Callable[[str, StructType], DataFrame], path: str, schema: StructType, required: Sequence[str] | None = None
+) -> DataFrame:
+    """Load Parquet files so that a query fails if it needs a ``required`` column from a file that lacks it.
+
+    Left alone, the reader fails on a column of another type but fills a missing one with nulls. Here it fills in a
+    marker, which raises. The check thus runs in the scan itself, on just the files and columns that are read.
+    """
+    markers = {name: _ABSENT[schema[name].dataType.simpleString()] for name in required or schema.names}
+    defaults = {name: {"EXISTS_DEFAULT": marker} for name, marker in markers.items()}
+    rows = load(path, StructType([StructField(f.name, f.dataType, metadata=defaults.get(f.name)) for f in schema]))
+
+    def checked(name: str) -> str:
+        failure = f"raise_error(concat({f'column {name} is missing in '!r}, _metadata.file_path))"
+        return f"if(`{name}` = {markers[name]}, {failure}, `{name}`) AS `{name}`" if name in markers else f"`{name}`"
+
+    return rows.selectExpr(*map(checked, rows.columns))

@@ -7,18 +7,29 @@ from dataclasses import dataclass
 from functools import cached_property, lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from daybrief.operators.activity import by_section
-from daybrief.sources.schemas import TABLES, check_schema
+from daybrief.sources.schemas import TABLES, check_schema, strictly
 from daybrief.storage import files
 
+# A stream takes a backlog in batches of this size.
+BYTES_PER_BATCH = 256 << 30
+
+# By default Spark skips files a week older than the newest, which would lose a backlog that is moved in.
+_ANY_AGE = "3650000d"
+
 
 def table_path(folder: str, table: str) -> str:
     """Where a table lies within a data folder."""
     return f"{folder}/{table}.parquet"
 
 
+def quarantine_path(folder: str, table: str) -> str:
+    """Where a load has put the rows of a log that lack a user or a time."""
+    return f"{folder}/quarantine/{table}"
+
+
 def event_log(rows: DataFrame, table: str) -> DataFrame:
     """Any DataFrame of ``feed_actions`` or ``message_actions`` in the form that the operators take.
 
@@ -33,7 +44,11 @@ def event_log(rows: DataFrame, table: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables of a folder. Each is ``<name>.parquet``, a file or a folder, and is opened on first use."""
+    """The tables of a folder. Each is ``<name>.parquet``, a file or a folder, and is opened on first use.
+
+    One file's schema is checked then, and every other file by the task that reads it. A log that was loaded with a
+    quarantine is read together with that, so every job gives the same figures as on the raw log.
+    """
 
     spark: SparkSession
     folder: str
@@ -82,26 +97,30 @@ class Tables:
 
     def read(self, table: str) -> DataFrame:
         """A table with its declared schema."""
-        return self.spark.read.schema(TABLES[table]).parquet(self._checked_path(table))
+        return self._open(table, lambda path, schema: self.spark.read.schema(schema).parquet(path))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """An event log as a stream of the files that arrive in it."""
-        path = self._checked_path(table)
-        reader = self.spark.readStream.schema(TABLES[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        """An event log as a stream of the files that arrive in it, however long ago they were written."""
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+
+        def load(path: str, schema: StructType) -> DataFrame:
+            if files.is_file(self.spark, path):
+                # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
+                path = table_path(self.folder, "{" + table + "}")
+            return self.spark.readStream.schema(schema).options(maxFileAge=_ANY_AGE, **limit).parquet(path)
+
+        return event_log(self._open(table, load), table)
+
+    def _open(self, table: str, load: Callable[[str, StructType], DataFrame]) -> DataFrame:
+        declared, path, set_aside = TABLES[table], table_path(self.folder, table), quarantine_path(self.folder, table)
+        if sample := files.first_data_file(self.spark, path):
+            check_schema(_schema_of(self.spark, sample), declared, path)
         if files.is_file(self.spark, path):
-            # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
-            path = table_path(self.folder, "{" + table + "}")
-        return event_log(reader.parquet(path), table)
-
-    def _checked_path(self, table: str) -> str:
-        # Under a declared schema, Parquet would silently fill a missing column with nulls.
-        path = table_path(self.folder, table)
-        sample = files.first_data_file(self.spark, path)
-        if sample:
-            check_schema(_schema_of(self.spark, sample), TABLES[table], path)
-        return path
+            return load(path, declared)
+        if not files.exists(self.spark, set_aside):
+            return strictly(load, path, declared)
+        dated = StructType([*declared, StructField("event_date", DateType())])
+        return strictly(load, path, dated, declared.names).union(strictly(load, set_aside, dated, declared.names))
 
 
 @lru_cache(maxsize=64)

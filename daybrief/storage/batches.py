@@ -1,10 +1,15 @@
-"""Tables that grow by numbered batches. A batch that is delivered again never counts twice."""
+"""Tables that grow by numbered batches. A batch that is delivered again never counts twice.
+
+A table removes a folder that it no longer needs only if it wrote that folder itself, in this run. What earlier runs
+left behind is listed by ``superseded``, for the storage's own housekeeping.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
-from datetime import date
+from collections import defaultdict
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +19,21 @@ from daybrief.storage import files
 from daybrief.storage.partitions import write_partitions
 from daybrief.storage.workspace import small_table
 
+# A division of a ledger is compacted once it has more folders than this. The session setting overrides it.
+MAX_PARTS = 16
+MAX_PARTS_SETTING = "spark.daybrief.maxLedgerParts"
+
 
 @dataclass(frozen=True)
 class _BatchTable:
     spark: SparkSession
     path: str
     schema: str
+    _written: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromDDL(self.schema)
-        return rows.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in fields))
+        columns = StructType.fromDDL(self.schema)
+        return rows.selectExpr(*(f"CAST({column.name} AS {column.dataType.simpleString()})" for column in columns))
 
     def _read(self, folders: list[str], before: int | None = None) -> DataFrame:
         schema = f"{self.schema}, batch bigint"
@@ -32,15 +42,23 @@ class _BatchTable:
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
         return rows if before is None else rows.where(F.col("batch") < before)
 
+    def _expire(self, superseded: Iterable[str]) -> None:
+        for folder in self._written.intersection(superseded):
+            files.remove(self.spark, folder)
+            self._written.remove(folder)
+
 
 class Snapshots(_BatchTable):
     """A table stored anew after each batch, as ``batch=N``. A snapshot counts once Spark marks it complete."""
 
+    def batches(self) -> list[int]:
+        """The numbers of all snapshots that have a folder, complete or not, newest first."""
+        folders = files.matching(self.spark, self.path, "batch=*")
+        return sorted((int(_partition_values(name)[0]) for name in folders), reverse=True)
+
     def last_batch(self, before: int | None = None) -> int | None:
         """The number of the newest complete snapshot, or of the newest one below ``before``."""
-        batches = (int(_partition_value(name)) for name in files.matching(self.spark, self.path, "batch=*"))
-        earlier = sorted((batch for batch in batches if before is None or batch < before), reverse=True)
-        return next(filter(self._is_complete, earlier), None)
+        return next(filter(self._is_complete, (n for n in self.batches() if before is None or n < before)), None)
 
     def awaits(self, batch: int) -> bool:
         """Whether ``batch`` is still to be stored. A batch that was skipped cannot be made up later, and raises."""
@@ -54,12 +72,14 @@ class Snapshots(_BatchTable):
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before a batch; empty before the first one."""
         batch = self.last_batch(before)
-        return self._read([] if batch is None else [f"{self.path}/batch={batch}"]).drop("batch")
+        return self._read([] if batch is None else [self.folder(batch)]).drop("batch")
 
     def write(self, table: DataFrame, batch: int) -> None:
         """Store the table as it is after ``batch``, over any unfinished attempt at it."""
-        writer = self._typed(table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+        self._store(table, batch, complete=True)
+        if len(self._written) > 1:
+            self._expire(self.superseded())
+        self._written.add(self.folder(batch))
 
     def upsert(self, changes: DataFrame, key: str, batch: int) -> None:
         """Store the table with ``changes`` in place of the rows that have their key."""
@@ -67,8 +87,38 @@ class Snapshots(_BatchTable):
         newest = rows.groupBy(key).agg(F.max_by(F.struct(*changes.columns), "is_new").alias("newest"))
         self.write(newest.select("newest.*"), batch)
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the current snapshot by a ``change`` of it, which must be safe to repeat, and void all others.
+
+        The changed rows are first stored beside the table, so a call that was stopped is finished by the next.
+        """
+        staging = Snapshots(self.spark, f"{self.path}_rewritten", self.schema)
+        if self.last_batch() is not None:
+            staging._store(change(self.read()), self.last_batch(), complete=True)
+        if (current := staging.last_batch()) is not None:
+            self._void(batch for batch in self.batches() if batch != current)
+            self._store(change(staging.read()), current, complete=True)
+            staging._void(staging.batches())
+
+    def folder(self, batch: int) -> str:
+        """Where a snapshot lies."""
+        return f"{self.path}/batch={batch}"
+
+    def superseded(self) -> list[str]:
+        """The folders before the last two complete snapshots. The last but one stays for those still reading it."""
+        previous = self.last_batch(self.last_batch())
+        return [self.folder(batch) for batch in self.batches() if previous is not None and batch < previous]
+
+    def _store(self, table: DataFrame, batch: int, complete: bool) -> None:
+        writer = self._typed(table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete)
+        writer.mode("overwrite").parquet(self.folder(batch))
+
+    def _void(self, batches: Iterable[int]) -> None:
+        for batch in batches:
+            self._store(self._read([]), batch, complete=False)
+
     def _is_complete(self, batch: int) -> bool:
-        return files.exists(self.spark, f"{self.path}/batch={batch}/_SUCCESS")
+        return files.exists(self.spark, f"{self.folder(batch)}/_SUCCESS")
 
 
 class Ledger(_BatchTable):
@@ -83,23 +133,73 @@ class Ledger(_BatchTable):
         return self._read([self.path] if files.exists(self.spark, self.path) else [], before)
 
 
-class DatedLedger(_BatchTable):
-    """A ledger laid out as ``event_date=D/batch=N``, so that a batch lists and reads only the dates it touches."""
-
-    def add(self, rows: DataFrame, batch: int) -> None:
-        """Store a batch's rows, over any earlier attempt at that batch."""
-        write_partitions(self._typed(rows).withColumn("batch", F.lit(batch)), self.path, "event_date", "batch")
-
-    def dates(self, batch: int | None = None) -> set[date]:
-        """The dates that have rows, or that got rows from one batch."""
-        pattern = "event_date=*" if batch is None else f"event_date=*/batch={batch}"
-        return {date.fromisoformat(_partition_value(name)) for name in files.matching(self.spark, self.path, pattern)}
+class _Part(NamedTuple):
+    batch: int
+    compacted: bool
+    folder: str
 
-    def read(self, dates: Iterable[date] | None = None, before: int | None = None) -> DataFrame:
-        """The stored rows with their ``batch``, optionally only those of some dates and of earlier batches."""
-        wanted = self.dates() if dates is None else self.dates().intersection(dates)
-        return self._read([f"{self.path}/event_date={day}" for day in sorted(wanted)], before)
 
-
-def _partition_value(path: str) -> str:
-    return path.partition("/")[0].partition("=")[2]
+@dataclass(frozen=True)
+class DividedLedger(_BatchTable):
+    """A ledger laid out as ``<key>=V/batch=N``, so that a batch lists and reads only the divisions that it touches.
+
+    A compacted folder stands for its division's batches up to its own. Files are sorted by ``order``.
+    """
+
+    key: str = "event_date"
+    order: tuple[str, ...] = ()
+
+    def add(self, rows: DataFrame, batch: int) -> set[str]:
+        """Store a batch's rows, over any earlier attempt at that batch, and return the divisions that got some."""
+        return self._write(rows, batch, compacted=False)
+
+    def compact(self, divisions: Iterable[object], before: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """In those divisions that have too many folders, ``combine`` the rows of all earlier batches into one.
+
+        Only finished batches are compacted, so the current one finds the same rows if it has to be repeated.
+        """
+        limit = int(self.spark.conf.get(MAX_PARTS_SETTING, str(MAX_PARTS)))
+        if before > limit:
+            crowded = [name for name, parts in self._parts(divisions, before).items() if len(_live(parts)) > limit]
+            if crowded:
+                self._write(combine(self.read(crowded, before)), before - 1, compacted=True)
+                self._expire(self.superseded(crowded))
+
+    def divisions(self, batch: int | None = None) -> set[str]:
+        """The divisions that have rows, or that got rows from one batch."""
+        pattern = f"{self.key}=*" if batch is None else f"{self.key}=*/batch={batch}"
+        return {_partition_values(name)[0] for name in files.matching(self.spark, self.path, pattern)}
+
+    def read(self, divisions: Iterable[object] | None = None, before: int | None = None) -> DataFrame:
+        """The stored rows with their ``batch``, optionally only those of some divisions and of earlier batches."""
+        live = [part.folder for parts in self._parts(divisions, before).values() for part in _live(parts)]
+        return self._read(sorted(live)).drop("compacted")
+
+    def superseded(self, divisions: Iterable[object] | None = None) -> list[str]:
+        """The folders replaced before the last compaction. Those that it replaced stay for those still reading them."""
+        replaced = (parts[: -len(_live(parts))] for parts in self._parts(divisions, None).values())
+        return [part.folder for parts in replaced if parts for part in parts[: -len(_live(parts))]]
+
+    def _write(self, rows: DataFrame, batch: int, compacted: bool) -> set[str]:
+        labelled = self._typed(rows).withColumns({"batch": F.lit(batch), "compacted": F.lit(int(compacted))})
+        write_partitions(labelled, self.path, self.key, "batch", "compacted", order=self.order)
+        folders = files.matching(self.spark, self.path, f"{self.key}=*/batch={batch}/compacted={compacted:d}")
+        self._written.update(f"{self.path}/{name}" for name in folders)
+        return {_partition_values(name)[0] for name in folders}
+
+    def _parts(self, divisions: Iterable[object] | None, before: int | None) -> dict[str, list[_Part]]:
+        wanted = "*" if divisions is None else "{" + ",".join(map(str, divisions)) + "}"
+        parts = defaultdict(list)
+        for name in files.matching(self.spark, self.path, f"{self.key}={wanted}/batch=*/compacted=*"):
+            division, batch, compacted = _partition_values(name)
+            if before is None or int(batch) < before:
+                parts[division].append(_Part(int(batch), compacted == "1", f"{self.path}/{name}"))
+        return {division: sorted(own) for division, own in parts.items()}
+
+
+def _live(parts: list[_Part]) -> list[_Part]:
+    return parts[max((at for at, part in enumerate(parts) if part.compacted), default=0) :]
+
+
+def _partition_values(path: str) -> list[str]:
+    return [name.partition("=")[2] for name in path.split("/")]

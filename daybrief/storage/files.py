@@ -67,3 +67,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder. Callers pass only folders that they made themselves in this run."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.storage import files
 
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def replace_table(frame: DataFrame, path: str, *columns: str) -> DataFrame:
     """Replace the whole table at ``path``, optionally divided by ``columns``, and return it as stored."""
@@ -38,18 +40,47 @@ def publish_dates(frame: DataFrame, path: str, report_dates: Iterable[date], ord
 
     A date without rows in ``frame`` is emptied. All other dates of the table are left alone.
     """
-    spark, report_dates = frame.sparkSession, list(report_dates)
+    report_dates = list(report_dates)
     in_range = F.col("report_date").isin(report_dates)
-    own_files = "report_date={" + ",".join(map(str, report_dates)) + "}/*"
+    return replace_dates(frame.where(in_range), path, "report_date", report_dates, order).where(in_range)
+
+
+def replace_dates(
+    frame: DataFrame, path: str, column: str, dates: Iterable[date | str | None], order: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``replace_partitions``, but those of the ``dates`` in which ``frame`` has no rows are emptied."""
+    spark = frame.sparkSession
+    own_files = column + "={" + ",".join(str(day or _NULL_PARTITION) for day in dates) + "}/*"
 
     earlier_files = files.matching(spark, path, own_files)
-    write_partitions(frame.where(in_range), path, "report_date", order=order)
+    write_partitions(frame, path, column, order=order)
     # Every write names its files anew, so a file that is still there marks a date that got no rows.
     surviving = earlier_files and earlier_files & files.matching(spark, path, own_files)
     for folder in {name.partition("/")[0] for name in surviving}:
-        frame.drop("report_date").limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
-    return _stored(frame, path).where(in_range)
+        frame.drop(column).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    return _stored(frame, path)
+
+
+def rewrite_dates(
+    spark: SparkSession, path: str, dates: Sequence[str | None], change: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Replace some event dates of a table by a ``change`` of their own rows, which must be safe to repeat.
+
+    The table is its own source here, so the new rows are first stored beside it. If an earlier call was stopped in the
+    middle of swapping a date, that date is restored from them.
+    """
+    staging, folder = f"{path}_rewritten", F.expr(f"'event_date=' || nvl(string(event_date), '{_NULL_PARTITION}')")
+    if files.exists(spark, f"{staging}/_SUCCESS"):
+        lost = spark.read.parquet(staging).where(~folder.isin(files.matching(spark, path, "event_date=*")))
+        write_partitions(lost, path, "event_date")
+    if dates and files.first_data_file(spark, path):
+        rows = spark.read.parquet(path).withColumn("event_date", F.col("event_date").cast("date"))
+        wanted = folder.isin([f"event_date={day or _NULL_PARTITION}" for day in dates])
+        changed = replace_table(change(rows.where(wanted)), staging)
+        replace_dates(changed, path, "event_date", dates)
+        replace_table(rows.limit(0), staging)
 
 
 def _stored(frame: DataFrame, path: str) -> DataFrame:
-    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*frame.columns)
+    quoted = ("`" + name.replace("`", "``") + "`" for name in frame.columns)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).select(*quoted)

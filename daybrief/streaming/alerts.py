@@ -1,4 +1,4 @@
-"""Open alerts on hourly views, raised and withdrawn as events arrive."""
+"""Open alerts on hourly views, raised and withdrawn as events arrive or fail to."""
 
 from __future__ import annotations
 
@@ -13,30 +13,41 @@ from daybrief.operators.alerts import week_ago_alerts
 from daybrief.storage.batches import Snapshots
 from daybrief.streaming.live_table import LiveTable
 
-SCHEMA = "event_hour timestamp_ntz, views bigint, views_week_ago bigint, change_pct double, direction string"
+VIEWS = "event_hour timestamp_ntz, views bigint"
+ALERTS = f"{VIEWS}, views_week_ago bigint, change_pct double, direction string"
 
 
 class WeekAgoAlerts(LiveTable):
     """The hours of a range of dates whose views differ by half or more from a week earlier.
 
-    The running counts are one number per hour, small enough for Spark's own streaming state. Each batch hands all
-    of them to ``merge``, so an alert that late rows disprove is simply not raised again.
+    The running counts are one number per hour, small enough for Spark's own streaming state. Each batch stores all
+    of them and judges them anew, so an alert that late rows disprove is simply not raised again. They are also judged
+    whenever a run starts, because in a total outage no batch arrives.
     """
 
     def __init__(self, spark: SparkSession, path: str, first_date: date, last_date: date) -> None:
         super().__init__(path)
         self.first_date, self.last_date = first_date, last_date
-        self.alerts = Snapshots(spark, f"{path}/alerts", SCHEMA)
+        self.views = Snapshots(spark, f"{path}/views", VIEWS)
+        self.alerts = Snapshots(spark, f"{path}/alerts", ALERTS)
 
     def merge(self, rows: DataFrame, batch: int) -> None:
-        if self.alerts.awaits(batch):
-            self.alerts.write(week_ago_alerts(rows, self.first_date, self.last_date), batch)
+        if self.views.awaits(batch):
+            self.views.write(rows, batch)
+            self.judge()
         else:
             # Spark saves its state only if the batch is consumed.
             rows.write.format("noop").mode("overwrite").save()
 
+    def judge(self) -> None:
+        """Store the alerts that the stored counts call for."""
+        alerts = week_ago_alerts(self.views.read(), self.first_date, self.last_date)
+        self.alerts.write(alerts, (self.alerts.last_batch() or 0) + 1)
+
     def read(self) -> DataFrame:
         return self.alerts.read()
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
+        if self.views.last_batch() is not None:
+            self.judge()
         return super()._writer(stream.groupBy(event_hour()).agg(count_views())).outputMode("complete")

@@ -8,37 +8,43 @@ from pyspark.sql import functions as F
 from daybrief.functions.counts import totals
 from daybrief.operators.activity import active_days
 from daybrief.operators.cohorts import COHORT_DAYS, with_retention
-from daybrief.storage.batches import Ledger, Snapshots
+from daybrief.storage.batches import DividedLedger, Snapshots
 from daybrief.storage.workspace import cached
 from daybrief.streaming.live_table import LiveTable
 
 SCHEMA = "cohort_date date, period int, users bigint, retention double"
+FIRST_WEEKS = "user_id bigint, cohort_date date, periods int, bucket int"
+
+# Part of the stored layout: a table must keep the number that it began with.
+USER_BUCKETS = 32
 
 
 class CohortCounts(LiveTable):
     """Users and retention per cohort and period from 0 to 7.
 
-    A first date can only move earlier, so days beyond a user's first week never matter again and are not kept.
-    A batch takes back what its users added to the counts and adds them as they stand now.
+    A first date can only move earlier, so all that matters of a user is that date and a bit for each of these periods.
+    A batch reads the hash buckets of its own users, stores the users whom it changes, takes back what those added to
+    the counts and adds them as they stand now.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
         self.counts = Snapshots(spark, f"{path}/cohorts", SCHEMA)
-        self.first_weeks = Ledger(spark, f"{path}/first_weeks", "user_id bigint, event_date date")
+        self.first_weeks = DividedLedger(spark, f"{path}/first_weeks", FIRST_WEEKS, "bucket", ("user_id",))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         if not self.counts.awaits(batch):
             return
-        with cached(self._days_of_active_users(rows, batch)) as days:
-            now = _first_week(days, "first_date")
-            before = _first_week(days.where("is_known"), "former_first_date")
-            self.first_weeks.add(now.where(~F.col("is_known")), batch)
+        bucket = f"pmod(hash(user_id, 1), {USER_BUCKETS}) AS bucket"
+        days = active_days(rows).selectExpr("user_id", "event_date AS cohort_date", "1 AS periods", bucket)
+        with cached(days) as arrived, cached(self._changes(arrived, batch)) as changes:
+            changed_buckets = self.first_weeks.add(changes.select("user_id", "now.*", "bucket"), batch)
+            self.first_weeks.compact(changed_buckets, batch, _latest)
             counts = (
                 self.counts.read()
                 .select("cohort_date", "period", "users")
-                .unionByName(now.selectExpr("cohort_date", "period", "1 AS users"))
-                .unionByName(before.selectExpr("cohort_date", "period", "-1 AS users"))
+                .union(_cells(changes.select("now.*"), 1))
+                .union(_cells(changes.select("before.*"), -1))
                 .groupBy("cohort_date", "period")
                 .agg(*totals("users"))
             )
@@ -47,22 +53,30 @@ class CohortCounts(LiveTable):
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _days_of_active_users(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The known and the new days of the batch's users, with their first date before and after the batch."""
-        arrived = active_days(rows)
-        known = self.first_weeks.read(before=batch).drop("batch").join(arrived, "user_id", "semi")
-        day, same_user = F.col("event_date"), Window.partitionBy("user_id")
+    def _changes(self, arrived: DataFrame, batch: int) -> DataFrame:
+        """The users whose first week the batch changes, with that week ``before`` and ``now``."""
+        buckets = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+        known = self.first_weeks.read(buckets, before=batch).join(arrived, "user_id", "semi")
+        first_date = F.min("cohort_date").over(Window.partitionBy("user_id"))
+        later = "datediff(cohort_date, first_date)"
+        periods = f"bit_or(if({later} <= {COHORT_DAYS}, shiftleft(periods, {later}), 0)) % {2 << COHORT_DAYS}"
         return (
-            known.withColumn("is_known", F.lit(True))
-            .unionByName(arrived.withColumn("is_known", F.lit(False)))
-            .repartition("user_id")
-            .groupBy("user_id", day)
-            .agg(F.bool_or("is_known").alias("is_known"))
-            .withColumn("first_date", F.min(day).over(same_user))
-            .withColumn("former_first_date", F.min(F.when(F.col("is_known"), day)).over(same_user))
+            known.unionByName(arrived, allowMissingColumns=True)
+            .withColumn("first_date", first_date)
+            .groupBy("user_id", "bucket")
+            .agg(
+                F.max_by(F.struct("cohort_date", "periods"), "batch").alias("before"),
+                F.expr(f"struct(min(cohort_date) AS cohort_date, {periods} AS periods) AS now"),
+            )
+            .where("NOT before <=> now")
         )
 
 
-def _first_week(days: DataFrame, first_date: str) -> DataFrame:
-    aged = days.withColumns({"cohort_date": F.col(first_date), "period": F.datediff("event_date", first_date)})
-    return aged.where(F.col("period") <= COHORT_DAYS)
+def _cells(weeks: DataFrame, sign: int) -> DataFrame:
+    days = weeks.selectExpr("*", f"explode(sequence(0, {COHORT_DAYS})) AS period")
+    return days.where("bit_get(periods, period) = 1").select("cohort_date", "period", F.lit(sign))
+
+
+def _latest(weeks: DataFrame) -> DataFrame:
+    newest = (F.max_by(name, "batch").alias(name) for name in ("cohort_date", "periods"))
+    return weeks.groupBy("bucket", "user_id").agg(*newest)

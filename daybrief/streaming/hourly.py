@@ -12,7 +12,7 @@ from daybrief.functions.ratios import ctr
 from daybrief.functions.time import duration, event_hour
 from daybrief.operators.activity import FEED, MESSENGER
 from daybrief.operators.kpis import action_counts, feed_kpis, messenger_kpis, sender_counts
-from daybrief.storage.batches import DatedLedger, Ledger, Snapshots
+from daybrief.storage.batches import DividedLedger, Ledger, Snapshots
 from daybrief.streaming.live_table import LiveTable
 
 # The messenger's figures for an hour are final this long after the hour starts.
@@ -20,7 +20,10 @@ FINAL_AFTER_HOURS = 2
 
 
 class HourlyTable(LiveTable):
-    """One row per hour, backed by each batch's counts per hour and user, from which distinct counts stay exact."""
+    """One row per hour, backed by each batch's counts per hour and user, from which distinct counts stay exact.
+
+    These parts are divided by date and sorted by the hour's number, so a late row has only its own hour read.
+    """
 
     columns: str
     part_columns: str
@@ -29,24 +32,31 @@ class HourlyTable(LiveTable):
         super().__init__(path)
         hour = "event_hour timestamp_ntz"
         self.hours = Snapshots(spark, f"{path}/hours", f"{hour}, {self.columns}, stated_by bigint")
-        self.parts = DatedLedger(spark, f"{path}/parts", f"{hour}, {self.part_columns}, event_date date")
+        parts = f"{hour}, {self.part_columns}, hour_number int, event_date date"
+        self.parts = DividedLedger(spark, f"{path}/parts", parts, order=("hour_number",))
 
     @abstractmethod
     def reduce(self, rows: DataFrame) -> DataFrame:
         """A batch's events as ``part_columns`` per hour."""
 
+    @abstractmethod
+    def combine(self, parts: DataFrame) -> DataFrame:
+        """The parts of several batches as if they had come in one."""
+
     @abstractmethod
     def summarize(self, parts: DataFrame) -> DataFrame:
-        """The ``columns`` per hour, from the parts of all batches."""
+        """The ``columns`` per hour, from the combined parts of all batches."""
 
     def merge(self, rows: DataFrame, batch: int) -> None:
         if not self.hours.awaits(batch):
             return
-        self.parts.add(self.reduce(rows).withColumn("event_date", F.col("event_hour").cast("date")), batch)
-        parts = self.parts.read(self.parts.dates(batch))
-        # There are at most 24 touched hours per date, so the broadcast is bounded by the calendar.
-        touched = F.broadcast(parts.where(F.col("batch") == batch).select("event_hour").distinct())
-        restated = self.summarize(parts.join(touched, "event_hour", "semi"))
+        dates = self.parts.add(_placed(self.reduce(rows)), batch)
+        self.parts.compact(dates, batch, lambda earlier: _placed(self.combine(earlier)))
+        parts = self.parts.read(dates)
+        if self.hours.last_batch() is not None:
+            touched = parts.where(F.col("batch") == batch).select("hour_number").distinct().collect()
+            parts = parts.where(F.col("hour_number").isin([number for (number,) in touched]))
+        restated = self.summarize(self.combine(parts))
         self.hours.upsert(restated.withColumn("stated_by", F.lit(batch)), "event_hour", batch)
 
     def read(self) -> DataFrame:
@@ -62,8 +72,11 @@ class FeedHours(HourlyTable):
     def reduce(self, rows: DataFrame) -> DataFrame:
         return action_counts(rows, event_hour())
 
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("event_hour", "user_id").agg(*totals("likes", "views"))
+
     def summarize(self, parts: DataFrame) -> DataFrame:
-        return feed_kpis(parts.groupBy("event_hour", "user_id").agg(*totals("likes", "views")), "event_hour")
+        return feed_kpis(parts, "event_hour")
 
     def last_merge(self) -> DataFrame:
         """The table with what the latest batch did to each hour, ``merge_result``, and its ``users_before``."""
@@ -104,10 +117,12 @@ class MessengerHours(HourlyTable):
         pairs = judged.groupBy("event_hour", "user_id", "receiver_id")
         return pairs.agg(count_messages(), F.count_if("is_late").alias("late_rows"))
 
+    def combine(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("event_hour", "user_id", "receiver_id").agg(*totals("messages", "late_rows"))
+
     def summarize(self, parts: DataFrame) -> DataFrame:
-        contacts = parts.groupBy("event_hour", "user_id", "receiver_id").agg(*totals("messages"))
         late = parts.groupBy("event_hour").agg(*totals("late_rows"))
-        return messenger_kpis(sender_counts(contacts, "event_hour"), "event_hour").join(late, "event_hour")
+        return messenger_kpis(sender_counts(parts, "event_hour"), "event_hour").join(late, "event_hour")
 
 
 class SummaryHours(HourlyTable):
@@ -127,18 +142,18 @@ class SummaryHours(HourlyTable):
         flags = (F.bool_or(F.col("section") == section).alias(f"in_{section}") for section in (FEED, MESSENGER))
         return rows.groupBy(event_hour(), "user_id").agg(*flags, count_likes(), count_views(), count_messages())
 
+    def combine(self, parts: DataFrame) -> DataFrame:
+        flags = (F.bool_or(flag).alias(flag) for flag in ("in_feed", "in_messenger"))
+        return parts.groupBy("event_hour", "user_id").agg(*flags, *totals("likes", "views", "messages"))
+
     def summarize(self, parts: DataFrame) -> DataFrame:
         in_feed, in_messenger, user = F.col("in_feed"), F.col("in_messenger"), F.col("user_id")
-        counts = totals("likes", "views", "messages")
-        per_user = parts.groupBy("event_hour", user).agg(
-            F.bool_or(in_feed).alias("in_feed"), F.bool_or(in_messenger).alias("in_messenger"), *counts
-        )
-        hourly = per_user.groupBy("event_hour").agg(
+        hourly = parts.groupBy("event_hour").agg(
             F.count(F.when(in_feed, user)).alias("feed_users"),
             F.count(F.when(in_messenger, user)).alias("senders"),
             F.count(F.when(in_feed & in_messenger, user)).alias("both_users"),
             (F.bool_or(in_feed) & F.bool_or(in_messenger)).alias("in_both_logs"),
-            *counts,
+            *totals("likes", "views", "messages"),
         )
         return hourly.select("*", ctr())
 
@@ -146,5 +161,10 @@ class SummaryHours(HourlyTable):
         return super().read().where("in_both_logs").drop("in_both_logs")
 
 
+def _placed(parts: DataFrame) -> DataFrame:
+    day = F.col("event_hour").cast("date")
+    return parts.withColumns({"event_date": day, "hour_number": F.unix_date(day) * 24 + F.hour("event_hour")})
+
+
 def _is_late() -> Column:
     return F.col("loaded_at") >= F.col("event_hour") + duration(hours=FINAL_AFTER_HOURS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.operators.quality import LOADED, load_status
-from daybrief.storage.batches import DatedLedger, Ledger
+from daybrief.storage.batches import DividedLedger, Ledger
 from daybrief.streaming.live_table import LiveTable
 
 MESSAGE = "user_id bigint, receiver_id bigint, event_time timestamp_ntz"
@@ -21,7 +21,7 @@ class UniqueMessages(LiveTable):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
-        self.messages = DatedLedger(spark, f"{path}/messages", f"{MESSAGE}, event_date date")
+        self.messages = DividedLedger(spark, f"{path}/messages", f"{MESSAGE}, event_date date")
         self.quarantine = Ledger(spark, f"{path}/quarantine", f"{MESSAGE}, loaded_at timestamp_ntz, reason string")
 
     def merge(self, rows: DataFrame, batch: int) -> None:

@@ -5,51 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybrief.dates import DAY
 from daybrief.functions.counts import count_likes, count_views, totals
 from daybrief.functions.time import duration
 from daybrief.operators.sessions import GAP_MINUTES, merge_fragments, session_fragments
-from daybrief.storage.batches import DatedLedger
-from daybrief.storage.workspace import cached
+from daybrief.storage.batches import DividedLedger
+from daybrief.storage.workspace import cached, materialize
 from daybrief.streaming.live_table import LiveTable
 
 COLUMNS = ("user_id", "session_start", "session_end", "events", "views", "likes")
 SCHEMA = (
     "user_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "events bigint, views bigint, likes bigint, sign int, event_date date"
+    "events bigint, views bigint, likes bigint, sign int, ending string"
 )
 
+# Where the few sessions lie that run over two midnights or more.
+_LONG = "long"
+
 
 class FeedSessions(LiveTable):
     """One row per session, those still open included.
 
-    Sessions are stored under the date on which they end. One that grows or merges is replaced: its row is
-    cancelled by a copy with ``sign`` -1 and its successor is added. A batch thus writes only what it changes.
+    Sessions are stored under the date on which they end, and very long ones apart, so an event can concern only those
+    and the four dates around it. A session that grows or merges is replaced: its row is cancelled by a copy with
+    ``sign`` -1 and its successor is added. A batch thus writes only what it changes.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(path)
-        self.entries = DatedLedger(spark, f"{path}/sessions", SCHEMA)
+        self.entries = DividedLedger(spark, f"{path}/sessions", SCHEMA, "ending", ("sign",))
 
     def merge(self, rows: DataFrame, batch: int) -> None:
+        ending = f"if(datediff(date(session_end), date(session_start)) > 1, '{_LONG}', string(date(session_end)))"
         with cached(session_fragments(rows, count_views(), count_likes())) as fragments:
             stored = self._sessions_in_reach(fragments, batch)
             merged = merge_fragments(stored.unionByName(fragments)).select(*COLUMNS)
             changes = _net(stored.withColumn("sign", F.lit(-1)).unionByName(merged.withColumn("sign", F.lit(1))))
-            self.entries.add(changes.withColumn("event_date", F.col("session_end").cast("date")), batch)
+            touched = self.entries.add(changes.withColumn("ending", F.expr(ending)), batch)
+        self.entries.compact(touched, batch, lambda entries: _net(entries, "ending"))
 
     def read(self) -> DataFrame:
-        return _net(self.entries.read()).drop("sign")
+        # A session only gains events, so a cancelled row never returns. Few cancellations spare the rest a shuffle.
+        entries, key = self.entries.read(), ["user_id", "session_start", "events"]
+        cancelled = materialize(entries.where("sign < 0").select(*key))
+        return entries.where("sign > 0").join(cancelled, key, "anti").select(*COLUMNS)
 
     def _sessions_in_reach(self, fragments: DataFrame, batch: int) -> DataFrame:
-        """The stored sessions that end late enough to be continued by one of their user's new events."""
-        earliest = F.min("session_start")
-        first_date = fragments.agg(earliest.cast("date")).first()[0]
-        dates = [day for day in self.entries.dates() if first_date and first_date - day <= DAY]
-        per_user = fragments.groupBy("user_id").agg((earliest - duration(minutes=GAP_MINUTES)).alias("reach"))
-        entries = self.entries.read(dates, before=batch).join(per_user, "user_id")
+        """The stored sessions that one of their user's new events may continue."""
+        nearby = fragments.selectExpr("date(session_start) AS day").distinct()
+        nearby = nearby.selectExpr("explode(transform(sequence(-1, 2), days -> string(date_add(day, days))))")
+        endings = [_LONG, *(ending for (ending,) in nearby.distinct().collect())]
+        reach = (F.min("session_start") - duration(minutes=GAP_MINUTES)).alias("reach")
+        entries = self.entries.read(endings, before=batch).join(fragments.groupBy("user_id").agg(reach), "user_id")
         return _net(entries.where(F.col("session_end") >= F.col("reach"))).drop("sign")
 
 
-def _net(entries: DataFrame) -> DataFrame:
-    return entries.groupBy(*COLUMNS).agg(*totals("sign")).where(F.col("sign") != 0)
+def _net(entries: DataFrame, *keys: str) -> DataFrame:
+    return entries.groupBy(*COLUMNS, *keys).agg(*totals("sign")).where(F.col("sign") != 0)

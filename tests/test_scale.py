@@ -39,7 +39,8 @@ def test_the_whole_report_scans_each_log_twice(spark):
 def test_loaded_tables_are_read_by_folder(spark, awkward_data, tmp_path):
     ingest.load_event_logs(spark, awkward_data, str(tmp_path))
     plan = plan_of(report.kpi_chart_series(spark, f"{tmp_path}/event_logs"))
-    assert len(re.findall(r"PartitionFilters: .*2024-02-29", plan)) == 2
+    # Each log and its quarantine.
+    assert len(re.findall(r"PartitionFilters: .*2024-02-29", plan)) == steps(plan, "Scan parquet") == 4
 
 
 @pytest.mark.parametrize(

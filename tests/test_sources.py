@@ -5,6 +5,7 @@ from pathlib import Path
 from uuid import uuid4
 
 import duckdb
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -12,13 +13,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from daybrief import cli
-from daybrief.plans import ingest, report, report_sql
+from daybrief.plans import ingest, live, live_sql, report, report_sql
 from daybrief.sources import jdbc
 from daybrief.sources.schemas import FEED_ACTIONS, SchemaError
-from daybrief.sources.tables import Tables
+from daybrief.sources.tables import Tables, table_path
 from daybrief.sources.tsv import publish_tsv, read_tsv
+from daybrief.storage.files import first_data_file
 from daybrief.storage.workspace import small_table
-from tests.support import action, assert_matches_sql, at, files_under, message, rows_of, write_tables
+from tests.awkward import awkward_tables
+from tests.support import action, add_file, assert_matches_sql, at, files_under, message, rows_of, write_tables
 
 HEADER = "user_id\tpost_id\taction\tevent_time\tloaded_at"
 TIME = "2024-03-01 10:00:00"
@@ -32,6 +35,30 @@ def test_missing_and_mistyped_columns_are_named(spark, awkward_data, tmp_path, r
         read(Tables(spark, str(tmp_path)), "feed_actions")
 
 
+@pytest.mark.parametrize("job", [report.daily_report, report.hourly_summary, ingest.load_event_logs])
+@pytest.mark.parametrize(
+    ("log", "column", "mistyped"),
+    [
+        ("feed_actions", "action", False),
+        ("feed_actions", "event_time", False),
+        ("message_actions", "user_id", False),
+        ("message_actions", "receiver_id", True),
+    ],
+)
+def test_a_faulty_second_file_fails_the_run_before_anything_is_published(spark, tmp_path, job, log, column, mistyped):
+    rows = {"feed_actions": [action(1, "view", "03-31 10:00")], "message_actions": [message(1, 2, "03-31 10:00")]}
+    logs = write_tables(tmp_path / "logs", **rows)
+    add_file(logs, log, rows[log])
+    sampled = first_data_file(spark, table_path(logs, log)).path
+    (other,) = (file for file in files_under(table_path(logs, log)) if not sampled.endswith(file.name))
+    content = pq.read_table(other).drop_columns(column)
+    pq.write_table(content.append_column(column, [["2"]]) if mistyped else content, other)
+
+    with pytest.raises(Exception, match=f"(?s){other.name}.*{column}" if mistyped else f"{column} is missing"):
+        job(spark, logs, str(tmp_path / "output"))
+    assert files_under(tmp_path / "output") == set()
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Tables(spark, str(tmp_path)).read("feed_actions")
@@ -109,12 +136,28 @@ def test_a_repeated_load_keeps_every_row_once_and_unchanged(spark, awkward_data,
     assert rows_of(ingest.load_event_logs(spark, awkward_data, str(tmp_path))) == first
 
     quarantine = spark.read.parquet(f"{tmp_path}/event_logs/quarantine/feed_actions")
-    stored = Tables(spark, f"{tmp_path}/event_logs").feed.unionByName(quarantine.drop("reason"))
+    stored = spark.read.parquet(f"{tmp_path}/event_logs/feed_actions.parquet").unionByName(quarantine.drop("reason"))
     assert rows_of(stored) == rows_of(Tables(spark, awkward_data).feed)
+    assert rows_of(stored) == rows_of(Tables(spark, f"{tmp_path}/event_logs").feed)
     assert rows_of(quarantine.select("reason").distinct()) == [("no_time",), ("no_user",)]
     assert Path(tmp_path, "event_logs", "feed_actions.parquet", "event_date=2024-03-31").is_dir()
 
 
+def test_the_report_is_the_same_on_loaded_and_on_raw_logs(spark, tmp_path):
+    raw, loaded = write_tables(tmp_path / "raw", **awkward_tables()), f"{tmp_path}/event_logs"
+    add_file(raw, "message_actions", [message(None, hour, f"03-31 {hour:02}:00") for hour in range(24)] * 9)
+    ingest.load_event_logs(spark, raw, str(tmp_path))
+    assert_matches_sql(report.daily_report(spark, loaded), report_sql.DAILY_REPORT, raw)
+    assert_matches_sql(live.stream_hourly_summary(spark, loaded), live_sql.STREAM_HOURLY_SUMMARY, raw)
+
+
+def test_a_row_mended_at_the_source_leaves_the_quarantine(spark, tmp_path):
+    for sender in (None, 1):
+        logs = write_tables(tmp_path / str(sender), message_actions=[message(sender, 2, "03-01 10:00")])
+        ingest.load_event_logs(spark, logs, str(tmp_path))
+        assert rows_of(Tables(spark, f"{tmp_path}/event_logs").events, "user_id", "receiver_id") == [(sender, 2)]
+
+
 def test_rejected_responses_and_lines_are_quarantined_with_a_reason(spark, tmp_path):
     # The responses are made up, and broken on purpose.
     lines = ["user_id\taction\ttime", f"1\tview\t{TIME}", "", "1\tview", f"x\tview\t{TIME}", "1\tview\tnoon"]

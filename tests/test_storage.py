@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.storage import workspace
-from daybrief.storage.batches import DatedLedger, Snapshots
+from daybrief.storage.batches import MAX_PARTS_SETTING, DividedLedger, Snapshots
 from daybrief.storage.partitions import publish_dates
-from tests.support import files_under, rows_of
+from tests.support import files_under, rows_of, session_with
 
 FIRST, SECOND = date(2024, 3, 1), date(2024, 3, 2)
 
@@ -68,12 +68,32 @@ def test_a_skipped_batch_is_refused(spark, tmp_path):
 
 
 def test_a_ledger_keeps_one_copy_of_each_batch(spark, tmp_path):
-    ledger = DatedLedger(spark, str(tmp_path / "ledger"), "id bigint, event_date date")
+    ledger = DividedLedger(spark, str(tmp_path / "ledger"), "id bigint, event_date date")
     for batch, day in ((1, FIRST), (2, SECOND), (2, SECOND), (3, SECOND)):
         ledger.add(spark.range(1).withColumn("event_date", F.lit(day)), batch)
     assert rows_of(ledger.read(), "event_date", "batch") == [(FIRST, 1), (SECOND, 2), (SECOND, 3)]
     assert rows_of(ledger.read([SECOND, date(2020, 1, 1)], before=3), "batch") == [(2,)]
-    assert ledger.dates(3) == {SECOND}
+    assert ledger.divisions(3) == {str(SECOND)}
+
+
+def test_a_table_expires_its_own_old_snapshots_and_lists_those_of_earlier_runs(spark, tmp_path):
+    Snapshots(spark, str(tmp_path), "id bigint").write(spark.range(1), 1)
+    table = Snapshots(spark, str(tmp_path), "id bigint")
+    for batch in range(2, 6):
+        table.write(spark.range(batch), batch)
+    assert table.batches() == [5, 4, 1]
+    assert table.superseded() == [f"{tmp_path}/batch=1"]
+
+
+def test_compaction_bounds_a_ledgers_folders_and_keeps_its_sums(spark, tmp_path):
+    session = session_with(spark, {MAX_PARTS_SETTING: 2})
+    ledger = DividedLedger(session, str(tmp_path), "id bigint, event_date date")
+    for batch in [0, 1, 2, 3, 3, 4, 5, 6, 7, 7, 8]:
+        touched = ledger.add(session.range(batch, batch + 1).withColumn("event_date", F.lit(FIRST)), batch)
+        ledger.compact(touched, batch, lambda rows: rows.groupBy("event_date").agg(F.sum("id").alias("id")))
+        assert sum(row.id for row in ledger.read(before=batch).collect()) == sum(range(batch))
+        assert len(ledger.read().inputFiles()) <= 3
+    assert len(files_under(tmp_path)) <= 6 and ledger.superseded() == []
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

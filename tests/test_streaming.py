@@ -1,7 +1,9 @@
 """Live tables under shuffled arrival, small batches, restarts and batches that are delivered again."""
 
+import os
+import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
@@ -9,11 +11,21 @@ import pytest
 
 from daybrief.plans import live, live_sql, operations, operations_sql
 from daybrief.sources.tables import Tables
-from daybrief.storage.batches import Snapshots
+from daybrief.storage.batches import MAX_PARTS_SETTING, DividedLedger, Snapshots
 from daybrief.streaming.hourly import FeedHours, MessengerHours
 from daybrief.streaming.resends import UniqueMessages
 from tests.awkward import awkward_tables
-from tests.support import action, add_file, assert_matches_sql, at, files_under, message, rows_of, write_tables
+from tests.support import (
+    action,
+    add_file,
+    assert_matches_sql,
+    at,
+    files_under,
+    message,
+    rows_of,
+    session_with,
+    write_tables,
+)
 
 STREAMS = [name for name in vars(live) if name.startswith("stream_")]
 
@@ -41,6 +53,9 @@ def run_with_crashes(spark, name: str, folder: Path) -> int:
             undo_last_commit(output / name, and_snapshot=number == 2)
         add_file(logs, "feed_actions", new_actions)
         add_file(logs, "message_actions", new_messages)
+        # The last files are a backlog that was written a year before it is moved in.
+        for file in Path(logs).glob("*/part-003.parquet"):
+            os.utime(file, (0, time.time() - 365 * 86_400))
         table = job(spark, logs, str(output))
     return assert_matches_sql(table, getattr(live_sql, name.upper()), logs)
 
@@ -52,7 +67,7 @@ def crashed_runs(spark, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_crashes_and_arrival_order_do_not_change_the_table(crashed_runs, name):
+def test_crashes_old_files_and_arrival_order_do_not_change_the_table(crashed_runs, name):
     assert crashed_runs[name].result() > 0
 
 
@@ -85,7 +100,7 @@ def test_a_late_event_bridges_two_sessions_across_midnight(deliver):
 
 
 def test_placeholder_times_do_not_stop_the_sessions(deliver):
-    rows = [action(1, "view", time, loaded="03-01 00:00") for time in (datetime.min, datetime.max)]
+    rows = [action(1, "view", moment, loaded="03-01 00:00") for moment in (datetime.min, datetime.max)]
     deliver(live.stream_feed_sessions, rows)
     assert deliver(live.stream_feed_sessions, rows) == [(1, row[3], row[3], 2, 2, 0) for row in rows]
 
@@ -97,6 +112,52 @@ def test_late_views_withdraw_an_alert(deliver):
     assert deliver(live.stream_week_ago_alerts, [action(1, "view", "03-31 10:59")] * 6) == []
 
 
+def test_a_total_outage_raises_an_alert_that_late_views_withdraw(spark, tmp_path):
+    def alerts(day):
+        return rows_of(live.stream_week_ago_alerts(spark, str(tmp_path), str(tmp_path), report_date=date(2024, 3, day)))
+
+    add_file(tmp_path, "feed_actions", [action(1, "view", "03-24 10:00")] * 10)
+    assert alerts(30) == []
+    assert alerts(31) == [(at("03-31 10:00"), 0, 10, -100.0, "less")]
+    add_file(tmp_path, "feed_actions", [action(1, "view", "03-31 10:00")] * 10)
+    assert alerts(31) == []
+
+
+def test_an_event_joins_a_session_that_ends_many_days_later(deliver):
+    start = at("03-01 00:00")
+    deliver(live.stream_feed_sessions, [action(1, "view", start + timedelta(minutes=30 * n)) for n in range(300)])
+    assert deliver(live.stream_feed_sessions, [action(1, "like", "02-29 23:30")]) == [
+        (1, at("02-29 23:30"), at("03-07 05:30"), 301, 300, 1)
+    ]
+
+
+@pytest.mark.parametrize("name", [name for name in STREAMS if not name.endswith(("resends", "alerts"))])
+def test_the_files_that_a_batch_reads_do_not_grow_with_history(spark, tmp_path, monkeypatch, name):
+    read, opened = DividedLedger.read, []
+
+    def counting(ledger, divisions=None, before=None):
+        rows = read(ledger, divisions, before)
+        if divisions is not None:
+            opened.append(len(rows.inputFiles()))
+        return rows
+
+    session, job = session_with(spark, {MAX_PARTS_SETTING: 2, "spark.sql.shuffle.partitions": 2}), getattr(live, name)
+    history = [(user, at("02-01 10:00") + timedelta(days=user)) for user in range(20)]
+    feed, messages = [action(user, "view", day) for user, day in history], [message(1, 2, day) for _, day in history]
+    logs = write_tables(tmp_path / "logs", feed_actions=feed, message_actions=messages)
+    job(session, logs, str(tmp_path))
+    for number in range(6):
+        moment = at("03-20 10:00") + timedelta(days=number if "cohorts" in name else 0, minutes=number)
+        very_old = [action(0, "like", "02-01 10:05")] * (number == 4)
+        add_file(logs, "feed_actions", [action(99, "view", moment), *very_old])
+        add_file(logs, "message_actions", [message(99, number % 2, moment)])
+
+    monkeypatch.setattr(DividedLedger, "read", counting)
+    assert_matches_sql(job(session, logs, str(tmp_path), 1), getattr(live_sql, name.upper()), logs)
+    assert len(opened) >= 6 and max(opened) <= 6
+    assert any(tmp_path.rglob("compacted=1"))
+
+
 def test_a_row_is_late_from_two_hours_after_its_hour_starts(spark, deliver, tmp_path):
     in_time, late = message(1, 2, "03-01 10:59", "03-01 11:59:59.999999"), message(3, 4, "03-01 10:59", "03-01 12:00")
     assert deliver(live.stream_messenger_hourly, [in_time, late, late], "message_actions") == [
@@ -150,7 +211,7 @@ def test_the_late_merge_resumes_after_a_stop_and_can_be_repeated(spark, awkward_
 def test_first_seen_needs_only_the_stored_table_and_the_new_batch(spark, tmp_path):
     batches = {
         1: [action(1, "view", "03-05 10:00"), action(2, "view", "03-05 10:00"), action(None, "view", "03-05 10:00")],
-        2: [action(1, "view", "03-01 10:00"), *[action(3, "view", "03-06 10:00")] * 2],
+        2: [action(1, "view", "03-01 10:00", loaded="03-06 09:00"), *[action(3, "view", "03-06 10:00")] * 2],
         3: [action(1, "view", "03-09 10:00")],
     }
     for delivery, batch in enumerate([1, 2, 2, 3, 1]):
