@@ -24,6 +24,12 @@ def duration(**parts: float) -> Column:
     return F.lit(timedelta(**parts))
 
 
+def clock_in_zone(instant: Column, zone: str) -> Column:
+    """What the clocks of a zone, such as ``Europe/Helsinki``, show at a zoned timestamp."""
+    in_utc = wall_clock(date(1970, 1, 1)) + duration(microseconds=1) * F.unix_micros(instant)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
+
+
 def slot_start(length: str, time: str = "event_time") -> Column:
     """The start of the tumbling slot that holds ``time``. Selecting it drops the rows without a time."""
     return F.window(time, length)["start"]

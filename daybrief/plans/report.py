@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from daybrief.dates import dates_between, window_start
 from daybrief.operators import cohorts, comparison, kpis, narrative, report
-from daybrief.operators.activity import FEED, MESSENGER
+from daybrief.operators.activity import FEED, MESSENGER, by_section
 from daybrief.operators.comparison import FEED_METRICS, MESSENGER_METRICS, Metric
 from daybrief.plans.defaults import REPORT_DATE
 from daybrief.plans.operations import cohorts_from_first_seen
+from daybrief.sources.mapped import read_mapped_log
 from daybrief.sources.tables import Tables
 from daybrief.sources.tsv import publish_tsv
 from daybrief.storage.partitions import publish_dates
@@ -53,6 +54,30 @@ def report_items(
     return report.report_items(_summary(spark, data_dir, report_date), counts, report_date)
 
 
+def report_from_source_logs(
+    spark: SparkSession,
+    feed_path: str,
+    messages_path: str,
+    output: str | None = None,
+    feed_columns: Mapping[str, str] | None = None,
+    message_columns: Mapping[str, str] | None = None,
+    report_date: date = REPORT_DATE,
+    zone: str = "UTC",
+    run_time: datetime | None = None,
+) -> DataFrame:
+    """Publish the daily report straight from Parquet logs as their source keeps them.
+
+    They need only a ``user_id``, an ``action`` or ``receiver_id``, and an ``event_time``. The mappings give the
+    source's names for these where they differ. Zoned times are reported on the clock of ``zone``, as is ``run_time``.
+    """
+    feed = read_mapped_log(spark, feed_path, "feed_actions", feed_columns or {}, zone)
+    messages = read_mapped_log(spark, messages_path, "message_actions", message_columns or {}, zone)
+    summary = comparison.period_summary(feed, messages, report_date, report_date)
+    counts = by_section(*(cohorts.recent_cohorts(log, report_date, run_time) for log in (feed, messages)))
+    folder = output_folder(spark, output, "report_from_source_logs")
+    return publish_dates(report.report_items(summary, counts, report_date), folder, [report_date], report.ROW_ORDER)
+
+
 def report_manifest(
     spark: SparkSession, data_dir: str, output: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
