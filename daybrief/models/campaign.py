@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import date
+from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.dates import DAY, dates_between
@@ -12,11 +13,12 @@ from daybrief.functions.counts import total_if
 from daybrief.functions.text import segment_label
 from daybrief.operators.activity import active_days
 from daybrief.operators.segments import DIMENSIONS, each_dimension
+from daybrief.storage.workspace import materialize
 
-BASELINE_DAYS = 28
+# A day of the baseline counts half as much as one this many days later.
+HALF_LIFE_DAYS = 10
 
-# The 97.5th percentile of Student's t with the baseline's 26 degrees of freedom.
-T_QUANTILE = 2.056
+_SIGNED_UP = "signed_up"
 
 
 def campaign_effect(
@@ -26,29 +28,42 @@ def campaign_effect(
 
     The outcomes are ``signed_up`` and ``active_week_N``, being active in either log in the N-th week after
     sign-up, for every week that all campaign users have completed by the report date. The baseline of each is a
-    straight line through the 28 sign-up days before the campaign. ``extra_low`` and ``extra_high`` bound its 95%
-    prediction interval. Effects on users who signed up on other days are not measured.
+    straight line through all sign-up days before the campaign for which the outcome was observed, in which recent days
+    weigh the most. ``extra_low`` and ``extra_high`` bound its 95% prediction interval, and are null if there are too
+    few such days. Effects on users who signed up on other days are not measured.
     """
     campaign_days = len(dates_between(first_day, last_day))
     weeks = len(dates_between(last_day, report_date)) // 7
-    daily = _daily_outcomes(events, users, first_day - BASELINE_DAYS * DAY, last_day, weeks)
-
-    # Days are counted from the middle of the baseline. Days without users then add nothing to any of the sums.
-    before, count = F.col("signup_date") < first_day, F.col("users").cast("double")
-    day = F.datediff("signup_date", F.lit(first_day)) + (BASELINE_DAYS + 1) / 2
-    day_squares = BASELINE_DAYS * (BASELINE_DAYS**2 - 1) / 12
-    fits = daily.groupBy("dimension", "segment", "outcome").agg(
-        total_if(~before, "users").alias("actual_users"),
-        (total_if(before, "users") / BASELINE_DAYS).alias("mean"),
-        (F.sum(F.when(before, day * count).otherwise(0)) / day_squares).alias("slope"),
-        F.sum(F.when(before, count * count).otherwise(0)).alias("squares"),
+    user_days = materialize(active_days(events.where(F.col("event_date") <= last_day + 7 * weeks * DAY)))
+    daily = materialize(_daily_outcomes(user_days, users, last_day, weeks))
+    days = materialize(_baseline_days(daily, user_days, first_day))
+
+    # Days are counted from the weighted middle of the baseline. Days without users then add nothing to any of the sums.
+    weight, day, count = F.col("weight"), F.col("day"), F.col("users").cast("double")
+    calendars = days.groupBy("in_logs").agg(
+        F.sum(weight * day * day).alias("spread"),
+        (1 / F.sum(weight * weight)).alias("effective_days"),
+        (F.max("campaign_start") + (campaign_days - 1) / 2).alias("campaign_middle"),
+    )
+    fits = (
+        daily.join(days, ["in_logs", "signup_date"], "left")
+        .where(weight.isNotNull() | (F.col("signup_date") >= first_day))
+        .groupBy("dimension", "segment", "outcome", "in_logs")
+        .agg(
+            total_if(F.col("signup_date") >= first_day, "users").alias("actual_users"),
+            F.zeroifnull(F.sum(weight * count)).alias("mean"),
+            F.zeroifnull(F.sum(weight * day * count)).alias("moment"),
+            F.zeroifnull(F.sum(weight * count * count)).alias("squares"),
+        )
+        .join(calendars, "in_logs", "left")
     )
 
-    mean, slope, campaign_middle = F.col("mean"), F.col("slope"), (BASELINE_DAYS + campaign_days) / 2
-    baseline = F.greatest((mean + slope * campaign_middle) * campaign_days, F.lit(0.0))
-    residual_squares = F.greatest(F.col("squares") - BASELINE_DAYS * mean**2 - day_squares * slope**2, F.lit(0.0))
-    variance_factor = campaign_days + campaign_days**2 * (1 / BASELINE_DAYS + campaign_middle**2 / day_squares)
-    margin = T_QUANTILE * F.sqrt(residual_squares / (BASELINE_DAYS - 2) * variance_factor)
+    mean, spread, middle, effective_days = map(F.col, ("mean", "spread", "campaign_middle", "effective_days"))
+    slope, freedom = F.zeroifnull(F.try_divide("moment", spread)), F.when(effective_days >= 4, effective_days - 2)
+    baseline = F.greatest((mean + slope * middle) * campaign_days, F.lit(0.0))
+    noise = F.greatest(F.col("squares") - mean**2 - spread * slope**2, F.lit(0.0)) * effective_days / freedom
+    variance_factor = campaign_days + campaign_days**2 * (1 + F.try_divide(middle**2, spread)) / effective_days
+    margin = _t_quantile(freedom) * F.sqrt(noise * variance_factor)
     extra = F.col("actual_users") - baseline
     return fits.select(
         "dimension",
@@ -63,24 +78,42 @@ def campaign_effect(
     )
 
 
-def _daily_outcomes(events: DataFrame, users: DataFrame, first_day: date, last_day: date, weeks: int) -> DataFrame:
+def _t_quantile(freedom: Column) -> Column:
+    """The 97.5th percentile of Student's t, by the first terms of its expansion around the normal one."""
+    z = NormalDist().inv_cdf(0.975)
+    return z + (z**3 + z) / (4 * freedom) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * freedom**2)
+
+
+def _baseline_days(daily: DataFrame, user_days: DataFrame, first_day: date) -> DataFrame:
+    """The observed days with weights that add up to 1: those of the logs, and for sign-ups also any day with one."""
+    logged = user_days.selectExpr("event_date AS signup_date", "explode(array(true, false)) AS in_logs")
+    observed = logged.union(daily.selectExpr("signup_date", "false")).distinct()
+    offset, weight = F.datediff("signup_date", F.lit(first_day)), F.col("weight")
+    recency = F.pow(2, F.greatest(offset / HALF_LIFE_DAYS, F.lit(-1000)))
+    calendar = Window.partitionBy("in_logs")
+    weighted = observed.where(offset < 0).withColumn("weight", recency / F.sum(recency).over(calendar))
+    centred = weighted.withColumn("campaign_start", -F.sum(weight * offset).over(calendar))
+    return centred.withColumn("day", offset + F.col("campaign_start"))
+
+
+def _daily_outcomes(user_days: DataFrame, users: DataFrame, last_day: date, weeks: int) -> DataFrame:
     signup_date = F.col("registered_at").cast("date")
-    accounts = users.where(signup_date.between(first_day, last_day)).select(
+    accounts = users.where(signup_date <= last_day).select(
         "user_id", signup_date.alias("signup_date"), *map(segment_label, DIMENSIONS)
     )
-    in_reach = events.where(F.col("event_date").between(first_day, last_day + 7 * weeks * DAY))
     week = F.floor(F.datediff("event_date", "signup_date") / 7) + 1
     active = (
-        accounts.join(active_days(in_reach), "user_id")
+        accounts.join(user_days, "user_id")
         .where(week.between(1, weeks))
         .select(*accounts.columns, F.concat(F.lit("active_week_"), week.cast("string")).alias("outcome"))
         .distinct()
     )
     return (
-        accounts.withColumn("outcome", F.lit("signed_up"))
+        accounts.withColumn("outcome", F.lit(_SIGNED_UP))
         .unionByName(active)
         .withColumn("app", F.lit("all"))
         .select("signup_date", "outcome", each_dimension("app", *DIMENSIONS))
         .groupBy("dimension", "segment", "outcome", "signup_date")
         .agg(F.count("*").alias("users"))
+        .withColumn("in_logs", F.col("outcome") != _SIGNED_UP)
     )

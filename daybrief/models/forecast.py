@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.dates import DAY, WEEK
@@ -13,16 +13,17 @@ from daybrief.operators.activity import SECTIONS, by_section, for_each_section
 from daybrief.operators.kpis import hourly_users
 from daybrief.storage.workspace import materialize
 
-TRAINING_WEEKS = 5
+# A day counts half as much as one this many days later.
+HALF_LIFE_DAYS = 21
 
 
 def forecast_week(feed: DataFrame, messages: DataFrame, first_date: date) -> DataFrame:
     """The forecast for every hour of the week from ``first_date``, beside the actual and the week-ago users.
 
-    Only the five weeks before ``first_date`` shape the forecast.
+    All history before ``first_date`` shapes the forecast, recent days the most.
     """
     last_date = first_date + WEEK - DAY
-    in_reach = F.col("event_date").between(first_date - TRAINING_WEEKS * WEEK, last_date)
+    in_reach = F.col("event_date") <= last_date
     hourly = materialize(by_section(hourly_users(feed.where(in_reach)), hourly_users(messages.where(in_reach))))
     history = _with_calendar(hourly, first_date).where((F.col("day") < 0) & (F.col("users") > 0))
 
@@ -56,6 +57,15 @@ def _with_calendar(hourly: DataFrame, first_date: date) -> DataFrame:
     )
 
 
+def _weight() -> Column:
+    """A whole number, so that sums do not depend on their order, and never 0."""
+    return F.ceil(10_000 * F.pow(2, F.greatest(F.col("day") / HALF_LIFE_DAYS, F.lit(-100))))
+
+
+def _recent_median(value: Column) -> Column:
+    return F.percentile(value, 0.5, _weight())
+
+
 def _daily_model(history: DataFrame) -> DataFrame:
     """Level, slope and weekday factor of a day's user-hours. Medians keep outages and campaigns from bending them."""
     total, day, adjusted = F.col("total"), F.col("day"), F.col("adjusted")
@@ -70,14 +80,14 @@ def _daily_model(history: DataFrame) -> DataFrame:
         .withColumn("factor", F.median("relative").over(weekday))
         .withColumn("adjusted", total / F.col("factor"))
         .withColumn("growth", growth)
-        .withColumn("slope", F.coalesce(F.median("growth").over(section), F.lit(0.0)))
-        .withColumn("level", F.median(adjusted - F.col("slope") * day).over(section))
+        .withColumn("slope", F.coalesce(_recent_median(F.col("growth")).over(section), F.lit(0.0)))
+        .withColumn("level", _recent_median(adjusted - F.col("slope") * day).over(section))
         .select("section", "weekday", "level", "slope", "factor")
         .distinct()
     )
 
 
 def _hour_shares(history: DataFrame) -> DataFrame:
-    by_hour = history.groupBy("section", "hour").agg(F.sum("users").alias("total"))
+    by_hour = history.groupBy("section", "hour").agg(F.sum(F.col("users") * _weight()).alias("total"))
     share = F.col("total") / F.sum("total").over(Window.partitionBy("section"))
     return by_hour.select("section", "hour", share.alias("share"))

@@ -5,18 +5,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybrief.operators.skew import lookup_join
 from daybrief.storage.partitions import replace_table
 from daybrief.storage.workspace import small_table
 
 WEIGHTS_SCHEMA = "feature string, level string, weight double"
 
-# The most common values of the categorical features get a weight each; rarer ones share the intercept.
-MAX_LEVELS = 100
-RIDGE_PENALTY = 0.01
+# The precision of a normal prior on each weight. It holds back a level with few examples, and none with many.
+PRIOR_PRECISION = 4.0
 
 # Rounding the weights removes the noise of summing in a different order, so a refit gives the same scores.
 WEIGHT_DECIMALS = 6
@@ -34,35 +35,45 @@ class LogisticModel:
     categorical: tuple[str, ...] = ()
 
     def train(self, examples: DataFrame, path: str) -> None:
-        """Fit the model and store its weights. The row without a ``feature`` is the intercept."""
-        terms = [(name, None) for name in self.numeric] + self._common_levels(examples)
-        inputs = examples.select(F.array(*(_term(*term) for term in terms)), F.col(self.label).cast("bigint"))
+        """Fit the model and store its weights. The row without a ``feature`` is the intercept.
+
+        Every level of a categorical feature gets a weight. The vectors are sparse, so the cost of a row does not grow
+        with the number of levels; only the model does.
+        """
+        spark, levels = examples.sparkSession, self._levels(examples)
+        numbers = F.array(*(F.col(name).cast("double") for name in self.numeric)).cast("array<double>")
+        terms = F.array(*(F.concat(F.lit(f"{name}="), name) for name in self.categorical)).cast("array<string>")
+        inputs = examples.select(numbers, terms, F.col(self.label).cast("bigint"))
         # One blank example of each class keeps the fit finite when the data has only one class, or no rows.
-        prior = examples.sparkSession.range(2, numPartitions=1).select(F.array_repeat(F.lit(0.0), len(terms)), "id")
-        vectors = inputs.union(prior).toDF("values", "label").withColumn("features", array_to_vector(F.col("values")))
-        fitted = LogisticRegression(regParam=RIDGE_PENALTY).fit(vectors)
-
-        weighted = zip([(None, None), *terms], [fitted.intercept, *fitted.coefficients.toArray()], strict=True)
-        weights = [(*term, round(float(weight), WEIGHT_DECIMALS)) for term, weight in weighted]
-        replace_table(small_table(examples.sparkSession, weights, WEIGHTS_SCHEMA), path)
-
-    def _common_levels(self, examples: DataFrame) -> list[tuple[str, str]]:
+        blank = F.array_repeat(F.lit(0.0), len(self.numeric)), F.array().cast("array<string>")
+        rows = inputs.union(spark.range(2, numPartitions=1).select(*blank, "id")).toDF("numbers", "terms", "label")
+        vocabulary = [f"{feature}={level}" for feature, level in levels] or [""]
+        one_hot = CountVectorizerModel.from_vocabulary(vocabulary, "terms", "levels").transform(rows)
+        assembler = VectorAssembler(inputCols=["numbers", "levels"], outputCol="features")
+        vectors = assembler.transform(one_hot.withColumn("numbers", array_to_vector(F.col("numbers"))))
+        fitted = LogisticRegression(regParam=PRIOR_PRECISION / rows.count(), standardization=False).fit(vectors)
+
+        names = [(None, None), *((name, None) for name in self.numeric), *levels]
+        values = [fitted.intercept, *fitted.coefficients.toArray()][: len(names)]
+        weights = [(*name, round(float(value), WEIGHT_DECIMALS)) for name, value in zip(names, values, strict=True)]
+        replace_table(small_table(spark, weights, WEIGHTS_SCHEMA), path)
+
+    def _levels(self, examples: DataFrame) -> list[tuple[str, str]]:
         if not self.categorical:
             return []
-        counts = examples.unpivot([], list(self.categorical), "feature", "level").groupBy("feature", "level").count()
-        common = counts.orderBy(F.desc("count"), "feature", "level").limit(MAX_LEVELS)
-        return [(row.feature, row.level) for row in common.collect()]
+        return sorted(map(tuple, examples.unpivot([], list(self.categorical), "feature", "level").distinct().collect()))
 
 
 def with_probability(examples: DataFrame, path: str, name: str = "probability") -> DataFrame:
-    """Add the prediction of the model stored at ``path``, strictly between 0 and 1."""
-    weights = examples.sparkSession.read.schema(WEIGHTS_SCHEMA).parquet(path).collect()
-    log_odds = sum(_term(row.feature, row.level) * row.weight for row in weights)
+    """Add the prediction of the model stored at ``path``, strictly between 0 and 1. Unseen levels weigh nothing."""
+    weights, scored, log_odds = examples.sparkSession.read.schema(WEIGHTS_SCHEMA).parquet(path), examples, F.lit(0.0)
+    features = weights.groupBy("feature").agg(F.count("level"), F.max("weight")).orderBy("feature")
+    for feature, levels, weight in features.collect():
+        if levels:
+            own = weights.where(F.col("feature") == feature).select("level", "weight")
+            scored = lookup_join(scored, own.toDF(feature, f"weight_of_{feature}"), feature, "left")
+            log_odds += F.zeroifnull(f"weight_of_{feature}")
+        else:
+            log_odds += F.col(feature).cast("double") * weight if feature else weight
     bounded = F.least(F.greatest(log_odds, F.lit(-MAX_LOG_ODDS)), F.lit(MAX_LOG_ODDS))
-    return examples.withColumn(name, 1 / (1 + F.exp(-bounded)))
-
-
-def _term(feature: str | None, level: str | None) -> Column:
-    if feature is None:
-        return F.lit(1.0)
-    return (F.col(feature) if level is None else F.col(feature) == level).cast("double")
+    return scored.select(*examples.columns, (1 / (1 + F.exp(-bounded))).alias(name))

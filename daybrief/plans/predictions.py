@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybrief.dates import DAY, WEEK, window_start
-from daybrief.models import automation, behaviour, campaign, churn, forecast, likes, return_visits
+from daybrief.models import automation, behaviour, campaign, churn, forecast, likes, nowcast, return_visits
 from daybrief.models.logistic import with_probability
 from daybrief.operators import engagement, kpis
 from daybrief.operators.activity import attributed
@@ -41,14 +41,19 @@ def new_user_return_model(
 
 
 def churn_risk_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    report_date: date = REPORT_DATE,
+    training_weeks: int = 2,
 ) -> DataFrame:
     """Score every recently active user by the risk of staying away for the week that ends on the report date.
 
-    It learns from the two weeks before that one. For a week that is yet to come, name its last day.
+    Its labelled examples are those of the ``training_weeks`` weeks before that one, each adding a row per active user;
+    their features cover all history. For a week that is yet to come, name its last day.
     """
     folder, cutoff = output_folder(spark, output, "churn_risk_model"), report_date - WEEK
-    cutoffs = [cutoff - 2 * WEEK, cutoff - WEEK, cutoff]
+    cutoffs = [cutoff - weeks * WEEK for weeks in range(training_weeks + 1)]
     examples = materialize(churn.churn_examples(Tables(spark, data_dir).events, cutoffs))
     churn.MODEL.train(examples.where(F.col("cutoff") < cutoff), f"{folder}/model")
     scored = with_probability(examples.where(F.col("cutoff") == cutoff), f"{folder}/model", "risk")
@@ -56,16 +61,22 @@ def churn_risk_model(
 
 
 def like_probability_model(
-    spark: SparkSession, data_dir: str, output: str | None = None, report_date: date = REPORT_DATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    report_date: date = REPORT_DATE,
+    training_weeks: int = 1,
 ) -> DataFrame:
     """Predict whether each post first viewed by a user in the last week gets their like, for an expected CTR.
 
-    It learns from the week before, as that stood when the last week began.
+    Its labelled examples are the views of the ``training_weeks`` weeks before, as they stood when the last week began;
+    their features cover all history before them.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, output, "like_probability_model")
     pairs, first_date = materialize(likes.viewed_pairs(tables.feed)), window_start(report_date, 7)
     known = likes.as_known_before(pairs, first_date)
-    training = likes.view_examples(known, tables.users, tables.posts, first_date - WEEK, first_date - DAY)
+    first_example = window_start(first_date - DAY, 7 * training_weeks)
+    training = likes.view_examples(known, tables.users, tables.posts, first_example, first_date - DAY)
     likes.MODEL.train(materialize(training), f"{folder}/model")
     last_week = likes.view_examples(pairs, tables.users, tables.posts, first_date, report_date)
     scored = with_probability(last_week, f"{folder}/model")
@@ -78,6 +89,14 @@ def hourly_users_forecast(spark: SparkSession, data_dir: str, report_date: date
     return forecast.forecast_week(tables.feed, tables.messages, window_start(report_date, 7))
 
 
+def late_data_nowcast(
+    spark: SparkSession, data_dir: str, first_date: date | None = None, last_date: date = REPORT_DATE
+) -> DataFrame:
+    """Estimate each date's final KPIs from the rows in when its report was due; by default from the month's start."""
+    tables = Tables(spark, data_dir)
+    return nowcast.nowcast(tables.feed, tables.messages, first_date or last_date.replace(day=1), last_date)
+
+
 def user_behaviour_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Group users into five segments by how much they view, like, write and return."""
     folder = output_folder(spark, output, "user_behaviour_segments")

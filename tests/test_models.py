@@ -10,6 +10,7 @@ import pytest
 from daybrief.models.logistic import LogisticModel, with_probability
 from daybrief.plans import predictions
 from daybrief.plans.common_sql import (
+    EVENTS,
     FEED,
     FEED_KPIS,
     HOUR,
@@ -51,6 +52,21 @@ SELECT user_id, {VIEWS} AS views, {LIKES} AS likes, count(receiver_id) AS messag
        count(DISTINCT event_date) AS active_days
 FROM {USER_EVENTS} GROUP BY 1
 """
+SEEN_AND_FINAL = f"""
+WITH days AS (
+    SELECT event_date AS report_date, in_time, count(DISTINCT user_id) FILTER (section = 'feed') AS feed_users,
+           count(DISTINCT user_id) FILTER (section = 'messenger') AS senders, {VIEWS} AS views, {LIKES} AS likes,
+           count(receiver_id) AS messages
+    FROM (SELECT *, unnest([true, false]) AS in_time FROM {EVENTS})
+    WHERE NOT in_time OR loaded_at < event_date + INTERVAL 35 HOUR GROUP BY 1, 2
+)
+SELECT report_date, metric, coalesce(max(value) FILTER (in_time), 0) AS seen_value, coalesce(max(value), 0) final_value
+FROM (
+    SELECT DATE '2024-03-01' + CAST(range AS INTEGER) AS report_date,
+           unnest(['feed_users', 'senders', 'views', 'likes', 'messages']) AS metric FROM range(31)
+) LEFT JOIN (UNPIVOT days ON * EXCLUDE (report_date, in_time) INTO NAME metric VALUE value) USING (report_date, metric)
+GROUP BY 1, 2
+"""
 
 
 def auc(outcomes: pd.Series, scores: pd.Series) -> float:
@@ -82,6 +98,7 @@ def without(folder, condition: str, logs=("feed_actions", "message_actions")) ->
         pytest.param(predictions.like_probability_model, "probability", VIEWED_POSTS, id="like"),
         pytest.param(predictions.hourly_users_forecast, "forecast_users", FORECAST_HOURS, id="forecast"),
         pytest.param(predictions.user_behaviour_segments, "segment", USER_COUNTS, id="segments"),
+        pytest.param(predictions.late_data_nowcast, "estimate", SEEN_AND_FINAL, id="nowcast"),
     ],
 )
 def test_every_row_of_the_awkward_tables_gets_one_prediction(spark, awkward_data, job, prediction, rows):
@@ -173,6 +190,51 @@ def test_a_stored_model_recovers_planted_probabilities(spark, tmp_path):
         assert row.probability == pytest.approx(row.planted, abs=0.03)
 
 
+def test_an_effect_on_the_rarest_of_500_levels_is_learned(spark, tmp_path):
+    usual = spark.range(49_900).selectExpr("string(id % 499) AS kind", "id DIV 499 % 5 = 0 AS outcome")
+    rare = spark.range(60).selectExpr("'rare' AS kind", "id % 10 > 0 AS outcome")
+    LogisticModel("outcome", (), ("kind",)).train(usual.union(rare), str(tmp_path))
+    scores = dict(rows_of(with_probability(usual.union(rare).select("kind").distinct(), str(tmp_path))))
+    assert scores.pop("rare") > 0.7
+    assert list(scores.values()) == pytest.approx([0.2] * 499, abs=0.01)
+
+
+def test_the_forecast_learns_from_history_of_any_age(spark, tmp_path):
+    feed = [action(user, "view", at("01-01 09:00") + timedelta(days=day)) for day in range(14) for user in range(8)]
+    forecast = predictions.hourly_users_forecast(spark, write_tables(tmp_path, feed_actions=feed))
+    mornings = forecast.where("section = 'feed' AND hour(event_hour) = 9")
+    assert [row.forecast_users for row in mornings.collect()] == pytest.approx([8] * 7)
+
+
+def test_a_campaigns_baseline_rests_on_history_of_any_age(spark, tmp_path):
+    days = [at("01-01 12:00") + timedelta(days=day) for day in range(20)] * 3 + [at("03-12 12:00")] * 10
+    logs = write_tables(tmp_path, app_users=[account(user, day) for user, day in enumerate(days)])
+    effect = predictions.campaign_effect_estimate(spark, logs).where("dimension = 'app'")
+    assert rows_of(effect, "outcome", "extra_users") == [("signed_up", pytest.approx(4))]
+
+
+@pytest.mark.parametrize("job", [predictions.churn_risk_model, predictions.like_probability_model])
+def test_the_span_of_labelled_examples_is_a_parameter(spark, job):
+    short, long = (rows_of(job(spark, sample_data("sf0.001"), training_weeks=weeks)) for weeks in (1, 4))
+    assert [row[:-1] for row in short] == [row[:-1] for row in long] and short != long
+
+
+def test_the_nowcast_is_closer_to_the_final_value_than_what_was_seen(spark):
+    logs = sample_data("sf0.1")
+    estimated = predictions.late_data_nowcast(spark, logs)
+    assert assert_matches_sql(estimated.drop("estimate"), SEEN_AND_FINAL, logs) == 155
+    days = estimated.where("final_value >= 500").toPandas()
+    errors = (days[["estimate", "seen_value"]].div(days.final_value, axis=0) - 1).abs().median()
+    assert (days.estimate >= days.seen_value).all() and errors.estimate <= 0.5 * errors.seen_value
+
+
+def test_the_nowcast_ignores_rows_loaded_after_a_report_was_due(spark, tmp_path):
+    def estimates(logs):
+        return rows_of(predictions.late_data_nowcast(spark, logs, last_date=date(2024, 3, 20)).drop("final_value"))
+
+    assert estimates(without(tmp_path, "loaded_at >= '2024-03-21 11:00'")) == estimates(sample_data("sf0.01"))
+
+
 def test_planted_kinds_of_users_become_the_segments(spark, tmp_path):
     kinds = {1: (1, 0, 0), 2: (200, 0, 0), 3: (1, 0, 100), 4: (200, 100, 0), 5: (200, 100, 100)}
     planted = {kind * 100 + number: kind for kind in kinds for number in range(35 - 5 * kind)}
