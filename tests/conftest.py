@@ -20,6 +20,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Toronto",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.sql.ui.retainedExecutions": "1000000",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         },

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from pathlib import Path
 
@@ -112,6 +112,22 @@ def plan_of(frame: DataFrame) -> str:
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
+def plans_from_now_on(spark: SparkSession) -> Callable[[], list[str]]:
+    """A function that gives the final physical plan of all that any session has run since, writes included."""
+    record = spark._jsparkSession.sharedState().statusStore()
+
+    def recorded() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty(600_000)
+        return record.executionsCount()
+
+    def plans() -> list[str]:
+        executions = record.executionsList(earlier, max(recorded() - earlier, 1))
+        return [executions.apply(number).physicalPlanDescription() for number in range(executions.size())]
+
+    earlier = recorded()
+    return plans
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     """A separate session with other settings."""
     session = spark.newSession()

@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import inspect
 import re
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from daybrief.cli import Job, all_jobs
-from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sample_data, session_with
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, plans_from_now_on, sample_data, session_with
 
 JOBS = {name: job for name, job in all_jobs().items() if "data_dir" in inspect.signature(job).parameters}
-UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Python|InPandas")
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|Python|InPandas|InArrow")
+
+# Jobs without a statement give no rows on empty tables, but for these, which list every date or hour of a span.
+CALENDAR_ROWS = {"approx_rolling_active_users": 3 * 60, "hourly_users_forecast": 2 * 168, "late_data_nowcast": 5 * 31}
 
 
 def statement_of(job: Job) -> str | None:
@@ -29,7 +32,12 @@ def check(job: Job, spark, data_dir: str) -> int:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, awkward_data, empty_data):
+def executed_plans(spark):
+    return plans_from_now_on(spark)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, awkward_data, empty_data, executed_plans):
     """The checks of all selected tests, run side by side because planning, not data, takes their time."""
     setups = {
         "test_on_sample_tables": (spark, sample_data("sf0.01")),
@@ -39,7 +47,7 @@ def outcomes(request, spark, awkward_data, empty_data):
     futures: dict[str, Future] = {}
     with ThreadPoolExecutor(6) as pool:
         for test in request.session.items:
-            if test.module is request.module:
+            if test.module is request.module and test.originalname in setups:
                 futures[test.name] = pool.submit(check, JOBS[test.callspec.params["name"]], *setups[test.originalname])
         yield futures
         pool.shutdown(cancel_futures=True)
@@ -57,4 +65,13 @@ def test_on_awkward_tables(request, outcomes, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(request, outcomes, name):
-    assert outcomes[request.node.name].result() >= 0
+    rows = outcomes[request.node.name].result()
+    assert statement_of(JOBS[name]) or rows == CALENDAR_ROWS.get(name, 0)
+
+
+def test_no_plan_that_a_job_ran_or_wrote_is_unscalable(spark, empty_data, outcomes, executed_plans):
+    JOBS["daily_report"](spark, empty_data)
+    wait(outcomes.values())
+    plans = executed_plans()
+    assert any("WriteFiles" in plan and "HashAggregate" in plan for plan in plans)
+    assert [plan for plan in plans if UNSCALABLE.search(plan)] == []
