@@ -58,11 +58,11 @@ def all_jobs() -> dict[str, Job]:
     }
 
 
-def build_parser(now: datetime) -> argparse.ArgumentParser:
+def build_parser(now: datetime, jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, whose options are the job's parameters. Dates default to the day before ``now``."""
     parser = argparse.ArgumentParser(prog="daybrief", description="Product analytics for a feed and a messenger.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -114,13 +114,14 @@ def with_retries(attempt: Callable[[], None], retries: int = RETRIES, delay: flo
     return attempt()
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run the job that the arguments name and return the exit status."""
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run the job that the arguments name, by default one of ``all_jobs``, and return the exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser(datetime.now(UTC)).parse_args(arguments))
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(datetime.now(UTC), jobs).parse_args(arguments))
     name, output, retries, delay = (options.pop(key) for key in ("job", "output", "retries", "retry_delay"))
     try:
-        with_retries(lambda: run_job(build_session(), all_jobs()[name], output, options), retries, delay)
+        with_retries(lambda: run_job(build_session(), jobs[name], output, options), retries, delay)
     except Exception:
         log.exception("%s failed", name)
         return 1
