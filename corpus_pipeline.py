@@ -6,9 +6,12 @@ they are, with all their columns under any names. Each turns an empty table into
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybrief.cli import main
 from daybrief.llm import byte_bpe, jobs
 from daybrief.llm.decontamination import drop_contaminated
 from daybrief.llm.exact_dedup import drop_exact_copies
@@ -60,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(jobs={"run": run}))

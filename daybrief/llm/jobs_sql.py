@@ -16,7 +16,8 @@ WINDOW same AS (PARTITION BY text_sha256)
 NEAR_COPIES = rf"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, list_distinct([
-        array_to_string(words[first + 1 : first + 5], ' ') FOR first IN range(greatest(len(words) - 4, sign(len(words))))
+        array_to_string(words[first + 1 : first + 5], ' ')
+        FOR first IN range(greatest(len(words) - 4, sign(len(words))))
     ]) AS shingles
     FROM (SELECT doc_id, regexp_extract_all({_lower("text")}, '[^\x20\x09-\x0D]+') AS words FROM documents)
 ), entries AS (

@@ -35,9 +35,12 @@ _MAIN_NAME = re.compile("main|(?:main|page)?[-_]*content")
 # Such names tell an element's state or subject and not what it is: "has-sidebar", "tag-cookies".
 _DESCRIPTIVE_NAME = re.compile("(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 
+# A comment, a tag with its attributes, or a declaration. Nothing backtracks, so broken pages take linear time too.
 _TOKEN = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?|[!?/][^>]*+>?)""",
-    re.DOTALL,
+    r"""<(?: !-- (?: -?> | .*? (?: --> | \Z ) )
+           | (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | = \s*+ (?: "[^"]*+" | '[^']*+' )?+ )*+) >?
+           | [!?/] [^>]*+ >? )""",
+    re.DOTALL | re.VERBOSE,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")

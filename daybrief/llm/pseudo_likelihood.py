@@ -73,7 +73,8 @@ def pseudo_likelihoods(documents: DataFrame, model: LanguageModel) -> DataFrame:
             logs[some] += log_probabilities(model.weights, masked[:, some])
         return [counts, np.bincount(np.repeat(np.arange(len(counts)), counts), logs, len(counts)).astype(np.float64)]
 
-    scored = map_texts(documents.select("doc_id", whole_text().alias("text")), score, "n_tokens long, log_likelihood double")
+    rows = documents.select("doc_id", whole_text().alias("text"))
+    scored = map_texts(rows, score, "n_tokens long, log_likelihood double")
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 

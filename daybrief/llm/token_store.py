@@ -107,7 +107,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_span(spark: SparkSession, path: str, start: int, end: int) -> DataFrame:
-    """The ids at positions ``start`` up to ``end`` as ``doc_id``, ``start`` and ``token_ids``, from their shards only."""
+    """The ids at positions ``start`` up to ``end`` as ``doc_id``, ``start`` and ``token_ids``.
+
+    Row groups of other shards are skipped.
+    """
     overlapping = _shards(spark, path).where(f"shard_start < {end:d} AND shard_start + shard_tokens > {start:d}")
     first, last = overlapping.agg(F.min("shard"), F.max("shard")).first()
     placed = _stored(spark, path).where(F.col("shard").between(first, last)).join(overlapping, "shard")

@@ -58,7 +58,8 @@ def train(
         def by_bucket(value: Column) -> dict[int, float]:
             valued = examples.select("features", value.alias("value"), _unit_value(F.col("features")).alias("unit"))
             entries = valued.select(F.explode(F.array_append("features", buckets)).alias("bucket"), "value", "unit")
-            return dict(entries.groupBy("bucket").agg(F.expr(f"sum(value * if(bucket = {buckets}, 1, unit))")).collect())
+            total = F.expr(f"sum(value * if(bucket = {buckets}, 1, unit))")
+            return dict(entries.groupBy("bucket").agg(total).collect())
 
         curvature = by_bucket((F.sqrt(F.size("features")) + 1) / 4)
         weights, ahead = [0.0] * (buckets + 1), [0.0] * (buckets + 1)

@@ -103,7 +103,8 @@ def _forward(weights: Weights, batch: np.ndarray) -> tuple[np.ndarray, ...]:
     """The examples' order by group, and in that order the hidden units, right choices and logits of both levels."""
     order = np.argsort(batch[-1] // GROUPS, kind="stable")
     *neighbours, own = batch.take(order, axis=1).astype(np.int64)
-    hidden = np.tanh(sum(table.take(side, axis=0) for table, side in zip(weights["embedding"], neighbours, strict=True)))
+    sides = zip(weights["embedding"], neighbours, strict=True)
+    hidden = np.tanh(sum(table.take(classes, axis=0) for table, classes in sides))
     choices, logits = np.array(np.divmod(own, GROUPS)), np.empty((2, GROUPS, len(order)), hidden.dtype)
     for layer, level, rows in _layers(choices):
         np.add(weights["output"][layer] @ hidden[rows].T, weights["bias"][layer], out=logits[level, :, rows])

@@ -20,7 +20,8 @@ CLASHING = """
     score toxic seeds shard origin n_tokens token_ids spans host path template features
 """.split()
 
-ODD_TEXTS = [None, "", " \t\n", "!?", "one", "İstanbul ΣΊΣΥΦΟΣ straße 東京 😀 e\u0301\u00a0x\x1cy\0z", "<|endoftext|> it's"]
+ODD_TEXTS = [None, "", " \t\n", "!?", "one", "<|endoftext|> it's"]
+ODD_TEXTS += ["İstanbul ΣΊΣΥΦΟΣ straße 東京 😀 e\u0301\u00a0x\x1cy\0z"]
 
 
 def prose(seed: int, words: int) -> list[str]:

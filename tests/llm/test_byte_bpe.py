@@ -16,6 +16,9 @@ from daybrief.llm.pieces import PieceMemory, vocabulary_file
 from tests.llm.corpus import documents, odd_rows, sample_sql, tally, text_of
 from tests.support import rows_of, sample_data
 
+# Libraries differ on characters that only some of their Unicode versions know.
+ASSIGNED = st.characters(exclude_categories=["Cn", "Cs"])
+
 
 def both(name: str) -> tuple[ByteBpe, tiktoken.Encoding]:
     lines = map(bytes.split, vocabulary_file(name).read_bytes().splitlines())
@@ -30,8 +33,8 @@ def encoders(request):
 
 
 @settings(deadline=None, database=None)
-@given(texts=st.lists(st.text(st.characters(max_codepoint=0x2FFF)) | st.text("aest '1\n\x1c\x85=", max_size=200), min_size=1))
-@example(texts=["a" * 1024, "a" * 1025, " " * 3001 + "x", "=" * 5000, text_of(1, 3000).replace(" ", ""), "東京" * 900])
+@given(texts=st.lists(st.text(ASSIGNED) | st.text("aest '1\n\x1c\x85=", max_size=200), min_size=1))
+@example(texts=["a" * 1024, "a" * 1025, " " * 3001 + "x", "=" * 5000, text_of(1, 3000).replace(" ", ""), "東" * 900])
 def test_ids_are_those_of_the_library_and_decode_to_the_text(encoders, texts):
     ours, library = encoders
     memory = PieceMemory(ours.encode_pieces, limit=30)

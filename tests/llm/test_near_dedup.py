@@ -47,9 +47,8 @@ def test_the_sample_corpus_matches_the_statement(spark):
 
 def test_a_group_of_many_blocks_loses_no_link(any_size):
     rows = [*odd_rows(), *enumerate(family(200), 100), (None, text_of(1, 120)), (7, text_of(99, 190_000))]
-    assert tally(near_copy_groups(documents(any_size, rows), 85, block_nodes=15).drop("text_hash")) == by_all_pairs(
-        rows, 85
-    )
+    groups = near_copy_groups(documents(any_size, rows), 85, block_nodes=15)
+    assert tally(groups.drop("text_hash")) == by_all_pairs(rows, 85)
 
 
 def test_the_threshold_is_inclusive_and_links_are_followed_along_a_chain(spark):

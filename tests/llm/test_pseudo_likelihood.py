@@ -50,7 +50,8 @@ def test_a_score_is_the_sum_over_each_token_masked_in_turn(spark, model):
         for layer, choice in ((-1, own // 32), divmod(own, 32)):
             odds = np.exp(output[layer] @ hidden + bias[layer, :, 0])
             total += np.log(odds[choice] / odds.sum())
-    scored = pseudo_likelihoods(documents(spark, [(1, "before"), (2, " ".join(words)), (3, "after")]).coalesce(1), model)
+    between_others = documents(spark, [(1, "before"), (2, " ".join(words)), (3, "after")]).coalesce(1)
+    scored = pseudo_likelihoods(between_others, model)
     assert rows_of(scored, "doc_id", "log_likelihood")[1] == (2, pytest.approx(total + shares.sum(), rel=1e-4))
 
 

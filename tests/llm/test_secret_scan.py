@@ -26,6 +26,7 @@ PLANTED = [
     text_of(1, 400_000) + " passwd:letmein",
 ]
 
+TEXTS = st.lists(st.sampled_from([*"aAbBk\u212aéÉ ", "abk"]), max_size=8).map("".join)
 ATOMS = st.sampled_from(["a", "B", "k", "é", "abk", "[aB]", "[^a]", ".", r"\b", "(?=a)", "(?!ab)"])
 PATTERNS = st.recursive(
     ATOMS,
@@ -43,7 +44,7 @@ def candidates(pattern: re.Pattern, texts: list[str]) -> set[int]:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from([*"aAbBk\u212aéÉ ", "abk"]), max_size=8).map("".join), min_size=20))
+@given(PATTERNS, st.lists(TEXTS, min_size=20))
 def test_the_index_never_rules_out_a_text_that_matches(pattern, texts):
     assert candidates(re.compile(pattern), texts) >= {at for at, text in enumerate(texts) if re.search(pattern, text)}
 

@@ -49,7 +49,9 @@ def test_odd_rows_are_all_stored_end_to_end_in_the_order_of_their_ids(sharded, t
     assert sum(in_files, []) == list(order)
 
 
-@pytest.mark.parametrize(("encoding", "written"), [("dictionary", "PLAIN_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
+@pytest.mark.parametrize(
+    ("encoding", "written"), [("dictionary", "PLAIN_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
+)
 def test_the_layout_allows_selective_reads(sharded, tmp_path, encoding, written):
     texts, path = [text_of(seed % 20, 100) for seed in range(1600)], str(tmp_path)
     layout = Layout(encoding, row_group_bytes=40_000, page_rows=50)

@@ -10,7 +10,7 @@ import pytest
 
 from daybrief.llm import jobs, recurrent, toxicity
 from daybrief.llm.toxicity_model import Reading
-from tests.llm.corpus import documents, odd_rows, prose, sample_sql, table, tally
+from tests.llm.corpus import documents, odd_rows, prose, sample_sql, table
 from tests.support import rows_of, sample_data
 
 VOCABULARY = prose(0, 500)
@@ -43,8 +43,8 @@ def test_unseen_forms_of_a_word_are_known_by_their_characters(spark, model):
 
 def test_one_passage_is_found_anywhere_in_a_long_text(model):
     clean, passage = text(1, False, 10_000), text(2000, True, 5)
-    scores = model.score(pa.array([f"{clean} {clean}", f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]))
-    assert list(scores >= 0.5) == [False, True, True, True]
+    texts = [f"{clean} {clean}", f"{passage} {clean}", f"{clean} {passage} {clean}", f"{clean} {passage}"]
+    assert list(model.score(pa.array(texts)) >= 0.5) == [False, True, True, True]
 
 
 def test_odd_rows_get_the_score_that_their_text_has_alone(spark, model):
@@ -96,5 +96,6 @@ def test_held_out_labels_change_no_score(spark, tmp_path):
     known = jobs.read_table(spark, sample, "labels")
     flipped = known.withColumn("toxic", known.toxic.bitwiseXOR(jobs.is_held_out().cast("int")))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
-    before, after = (dict(rows_of(jobs.toxic_documents(spark, str(at)), "doc_id", "score")) for at in (sample, tmp_path))
+    runs = (jobs.toxic_documents(spark, str(folder)) for folder in (sample, tmp_path))
+    before, after = (dict(rows_of(scores, "doc_id", "score")) for scores in runs)
     assert after == pytest.approx(before, abs=1e-5)

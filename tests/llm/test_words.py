@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from daybrief.llm.batches import slices
 from daybrief.llm.words import Words, plain_words, spaced_words
 
-TEXTS = st.lists(st.text("aB1é東 \n\x0b,.\0\u00a0—", max_size=70) | st.text("ab", min_size=40, max_size=60), min_size=1)
+LONG_WORDS = st.text("ab", min_size=40, max_size=60)
+TEXTS = st.lists(st.text("aB1é東 \n\x0b,.\0\u00a0—", max_size=70) | LONG_WORDS, min_size=1)
 
 
 def spelled(words: Words) -> list[list[bytes]]:
