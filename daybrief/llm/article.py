@@ -10,8 +10,11 @@ import numpy as np
 from daybrief.llm.batches import offsets_of
 from daybrief.llm.markup import ARTICLE, MAIN, SURROUNDING, Element, Page
 
-# Articles do quote the same paragraph now and then, so within one a subtree has to be on nearly all pages to go.
+# Articles do share a line now and then. So a paragraph or the like is template only if it is on half of a site's
+# pages, and anything within a marked article only if it is on nearly all.
+MIN_SHARE_OF_PROSE = 0.5
 MIN_SHARE_IN_ARTICLE = 0.9
+_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre tr th td".split())
 
 # Paragraphs that outweigh the rest of a marked article so many times are the article.
 MAX_TEMPLATE_RATIO = 10
@@ -31,17 +34,22 @@ def article_text(page: Page, template: Mapping[int, float] | None = None) -> str
     marked = kept & _covered(page, (element for element in page.elements if element.role == ARTICLE))
     main = kept & _covered(page, (element for element in page.elements if element.role == MAIN))
     if in_article := sizes[marked].any():
-        kept = marked | main & _covered(page, (element for element in page.elements if element.tag == "h1"))
+        kept = marked | main & _tagged(page, "h1")
     else:
         kept = main if sizes[main].any() else kept
         kept &= ~_covered(page, _menus(page, sizes * kept))
     if template:
-        least = MIN_SHARE_IN_ARTICLE if in_article else 0
-        own = kept & ~_covered(page, (each for each in page.elements if template.get(each.digest, -1) >= least))
-        paragraphs = kept & _covered(page, (element for element in page.elements if element.tag == "p"))
-        is_version = in_article and sizes[paragraphs & ~own].sum() > MAX_TEMPLATE_RATIO * sizes[own].sum()
-        if sizes[own].any() and not is_version:
+
+        def recurs(element: Element) -> bool:
+            least = MIN_SHARE_IN_ARTICLE if in_article else MIN_SHARE_OF_PROSE if element.tag in _PROSE else 0
+            return template.get(element.digest, -1) >= least
+
+        own = kept & ~_covered(page, filter(recurs, page.elements))
+        repeated_prose = sizes[kept & ~own & _tagged(page, "p")].sum()
+        if sizes[own].any() and not (in_article and repeated_prose > MAX_TEMPLATE_RATIO * sizes[own].sum()):
             kept = own
+    if not in_article and (column := _titled_column(page, sizes * kept)):
+        kept &= _covered(page, [column])
     staying = kept | (sizes == 0)
     return " ".join("".join(run for run, stays in zip(page.runs, staying, strict=True) if stays).split())
 
@@ -55,6 +63,10 @@ def _covered(page: Page, elements: Iterable[Element]) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+def _tagged(page: Page, tag: str) -> np.ndarray:
+    return _covered(page, (element for element in page.elements if element.tag == tag))
+
+
 def _surroundings(page: Page, sizes: np.ndarray) -> list[Element]:
     """The elements marked as such, but for a form or layout box that wraps the page's title and most of its text."""
     text = offsets_of(sizes)
@@ -70,8 +82,7 @@ def _surroundings(page: Page, sizes: np.ndarray) -> list[Element]:
 
 def _menus(page: Page, sizes: np.ndarray) -> list[Element]:
     """The innermost blocks that are mostly links."""
-    linked = _covered(page, (element for element in page.elements if element.tag == "a"))
-    text, links = offsets_of(sizes), offsets_of(sizes * linked)
+    text, links = offsets_of(sizes), offsets_of(sizes * _tagged(page, "a"))
     menus = []
     for block in (element for element in page.elements if element.is_block and element.tag != "h1"):
         holds_menu = menus and menus[-1].start >= block.start
@@ -79,3 +90,11 @@ def _menus(page: Page, sizes: np.ndarray) -> list[Element]:
         if share > MENU_LINK_SHARE and not holds_menu:
             menus.append(block)
     return menus
+
+
+def _titled_column(page: Page, sizes: np.ndarray) -> Element | None:
+    """The innermost layout box that has the page's title and most of its other text."""
+    is_title = _tagged(page, "h1")
+    title, body = offsets_of(sizes * is_title), offsets_of(sizes * ~is_title)
+    titled = (box for box in page.elements if box.tag in ("div", "td") and title[box.end] > title[box.start])
+    return next((box for box in titled if 2 * (body[box.end] - body[box.start]) > body[-1]), None)

@@ -18,7 +18,7 @@ from daybrief.storage.workspace import materialize
 
 # A subtree is part of a site's template if it is on this many of the host's distinct pages, and on this share.
 MIN_PAGES = 4
-MIN_SHARE = 0.5
+MIN_SHARE = 0.1
 
 # Stands among each page's subtrees, so that the same aggregation counts the host's pages. Real hashes are positive.
 _ANY_PAGE = -1

@@ -30,6 +30,7 @@ LONE_PAGES = {
     "<div class='sideBar'>Links</div><div class=cookieNotice>Agree</div><p>Story</p>": "Story",
     "<div class=post><h1>Title</h1><div class=post-body>Story</div></div><p>Other</p>": "Title Story",
     "<main><h1>Title</h1><div class=entry-content>Story</div></main>": "Title Story",
+    "<div><div><h1>Title</h1></div><p>The long story</p></div><div><p>Elsewhere</p></div>": "Title The long story",
     "<table><tr><td>a<td>b<tr><td>c</table><p>&#" + "9" * 5000 + ";": "a b c \ufffd",
     "<div>" * 50_000 + "deep" + "</span>" * 50_000: "deep",
     "<p>word</p>" * 100_000 + "<a " * 50_000: " ".join(["word"] * 100_000),
@@ -63,6 +64,12 @@ def test_a_template_is_removed_on_its_own_host_only(any_size):
     assert texts_of(any_size, [*rows, elsewhere]) == [*articles, "Welcome to our site Guest Pass it on! Imprint"]
 
 
+def test_boxes_that_take_turns_are_template_too(spark):
+    articles = [text_of(number, 30) for number in range(20)]
+    rows = [("https://one.example/", f"<div>Offer {at % 4}</div><p>{text}") for at, text in enumerate(articles)]
+    assert texts_of(spark, rows) == articles
+
+
 def test_copies_of_a_page_and_quoted_paragraphs_are_no_template(spark):
     articles = [["Copied", "story"]] * 40 + [[text_of(at, 9), *["A saying"] * (at % 3 == 0)] for at in range(15)]
     rows = [("https://one.example/", site_page(0, "<p>" + "<p>".join(own))) for own in articles]
