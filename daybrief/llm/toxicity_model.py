@@ -19,17 +19,22 @@ HIDDEN_UNITS = 8
 EMBEDDING_SIZE = 4
 FEATURE_BITS = 20
 
+# How close the pooling over windows comes to their maximum.
+SHARPNESS = 3
+
 # A word is spelled by its beginnings and endings of these many bytes, and by all its runs of four.
 BEGINNINGS = (3, 4, 5, 6, 7)
 ENDINGS = (3, 5)
 INNER_BYTES = 4
 
+# Each step of training takes so many clean and so many toxic texts.
 STEPS = 200
-# Clean and toxic ones.
 TEXTS_PER_STEP = (24, 6)
 RATE = 0.02
 EMBEDDING_RATE = 0.1
 FOLDS = 5
+
+# A feature's odds are counted as if it were also in this many average texts.
 PRIOR_TEXTS = 30
 
 _WINDOWS_PER_BLOCK = 1024
@@ -145,11 +150,12 @@ def fit(texts: pa.Array, toxic: np.ndarray, steps: int = STEPS) -> ToxicityModel
 def _pool(weights: Weights, logits: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each text's logit, and each window's share in it.
 
-    A text's odds are the sum of its windows' odds, so one clear passage is enough. A long text also has more chances
-    of a false alarm, for which the sum is discounted by a learned power of the number of windows.
+    The logit is a soft maximum of the windows', so one clear passage is enough and many harmless ones add up to little.
+    A long text still has more chances of a false alarm, for which there is a learned discount.
     """
-    counts, summed = np.diff(offsets), np.logaddexp.reduceat(logits.astype(np.float64), offsets[:-1])
-    return summed - weights["discount"] * np.log(counts), np.exp(logits - np.repeat(summed, counts))
+    counts, sharp = np.diff(offsets), SHARPNESS * logits.astype(np.float64)
+    summed = np.logaddexp.reduceat(sharp, offsets[:-1])
+    return summed / SHARPNESS - weights["discount"] * np.log(counts), np.exp(sharp - np.repeat(summed, counts))
 
 
 def _gradients(
