@@ -68,7 +68,7 @@ class ByteBpe:
     """A vocabulary of byte strings, each with a rank that is both its id and its turn in merging."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.pattern = regex.compile(pattern)
+        self._pattern = regex.compile(pattern)
         self._ranks, self._pairs = dict(ranks), PairRanks(ranks)
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         tokens = {rank: token for token, rank in ranks.items()}
@@ -80,6 +80,10 @@ class ByteBpe:
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def split(self, texts: Iterable[str]) -> pa.ListArray:
+        """The pieces of each text, which are merged separately."""
+        return pa.array(list(map(self._pattern.findall, texts)), pa.list_(pa.string()))
+
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, and how many each has. Pieces of similar length share a matrix."""
         raw = [piece.encode() for piece in pieces]
@@ -160,7 +164,7 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, decoded: bool = False) ->
     memory = PieceMemory(vocabulary.encode_pieces)
 
     def compute(texts: pa.Array) -> list:
-        ids = to_lists(*memory.encode(map(vocabulary.pattern.findall, texts.to_pylist())))
+        ids = memory.encode(vocabulary.split(texts.to_pylist()))
         return [ids, vocabulary.decode(ids)] if decoded else [ids]
 
     added = "token_ids array<int>, decoded binary" if decoded else "token_ids array<int>"

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
-from itertools import count, islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from daybrief.llm.batches import offsets_of, ranges
+from daybrief.llm.batches import offsets_of, to_lists
 
-# The memory starts afresh when it holds this many ids, at roughly 100 MB.
-MAX_REMEMBERED_IDS = 3_000_000
+# The memory starts afresh when it holds this many ids, at roughly 70 MB.
+MAX_REMEMBERED_IDS = 8_000_000
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -26,28 +26,26 @@ class PieceMemory:
 
     def __init__(self, encode_new: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = MAX_REMEMBERED_IDS):
         self._encode_new, self._limit = encode_new, limit
-        self._numbers = self._ids = self._offsets = None
-
-    def encode(self, texts: Iterable[Sequence]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of one or more texts, as values and offsets."""
-        numbered = self.learn(texts)
-        return self.recall(np.concatenate(numbered), list(map(len, numbered)))
-
-    def learn(self, groups: Iterable[Sequence]) -> list[np.ndarray]:
-        """A number for each piece of each group, by which its ids can be recalled until the next call."""
-        if self._numbers is None or len(self._ids) > self._limit:
-            self._numbers = defaultdict(count().__next__)
-            self._ids, self._offsets = np.empty(0, np.int32), np.zeros(1, np.int64)
-        number_of = self._numbers.__getitem__
-        numbered = [np.fromiter(map(number_of, pieces), np.int64, len(pieces)) for pieces in groups]
-        if unseen := len(self._numbers) - (len(self._offsets) - 1):
-            ids, counts = self._encode_new(list(islice(reversed(self._numbers), unseen))[::-1])
-            self._offsets = np.concatenate([self._offsets, len(self._ids) + np.cumsum(counts)])
-            self._ids = np.concatenate([self._ids, ids], dtype=np.int32)
-        return numbered
-
-    def recall(self, numbers: np.ndarray, per_text: Sequence[int] | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids, as values and offsets, of texts that consist of so many of these pieces each."""
-        starts = self._offsets[numbers]
-        counts = self._offsets[numbers + 1] - starts
-        return self._ids[ranges(starts, counts)], offsets_of(counts)[offsets_of(per_text)]
+        self._pieces = self._ids = None
+
+    def encode(self, texts: pa.ListArray) -> pa.ListArray:
+        """The ids of each text."""
+        pieces = texts.flatten().cast(pa.string()).dictionary_encode()
+        numbers = self._learn(pieces.dictionary)
+        ids = self._ids.take(numbers[pieces.indices.to_numpy()])
+        return to_lists(ids.values, ids.offsets.to_numpy()[offsets_of(texts.value_lengths().to_numpy())])
+
+    def _learn(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of the pieces is remembered, after adding those that were not."""
+        if self._ids is None or len(self._ids.values) > self._limit:
+            self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        # The few are hashed and the many looked up in them, so no table of all remembered pieces is ever built.
+        wanted_as = pc.index_in(self._pieces, value_set=distinct).fill_null(-1).to_numpy()
+        numbers = np.full(len(distinct), -1, np.int32)
+        numbers[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        if len(unseen := distinct.filter(numbers < 0)):
+            ids, counts = self._encode_new(unseen.to_numpy(zero_copy_only=False).tolist())
+            numbers[numbers < 0] = len(self._pieces) + np.arange(len(unseen))
+            self._pieces = pa.concat_arrays([self._pieces, unseen])
+            self._ids = pa.concat_arrays([self._ids, to_lists(ids, offsets_of(counts))])
+        return numbers

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from daybrief.llm.batches import offsets_of, slices, to_lists
+from daybrief.llm.batches import from_lists, offsets_of, slices, to_lists
 from daybrief.llm.columns import whole_text
 from daybrief.llm.pieces import PieceMemory
 
@@ -29,7 +29,7 @@ _SHARDS = "shard int, shard_start long, shard_tokens long"
 
 # Words are handed to the tokenizer this many at a time, which spreads its cost per call.
 _WORDS_PER_CALL = 256
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -67,18 +67,20 @@ def write_tokens(
 ) -> None:
     """Encode every whole text without special tokens, append ``end_id``, and store the ids in the new folder ``path``.
 
-    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. Each distinct word of a
-    shard is then encoded once, which gives the same ids several times faster.
+    Set ``by_word`` only for a tokenizer that drops white space and never looks across it. A worker then
+    encodes each distinct word once, which gives the same ids several times faster.
 
     A null or empty text is just ``end_id``. Null ids come first. Rows that repeat an id are all stored, in an order
     fixed by their texts, and may lie in several shards. An empty table gives an empty store; other columns are ignored.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker holds on to a broadcast value from task to task, and with it to the encoder that it has built.
+    shared = documents.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text("utf-8")})
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, position = None, 0
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _encoder(shared.value["definition"], by_word)
+        encode, position = shared.value["encoder"], 0
         for part in slices(batches, _SLICE_BYTES):
-            encode = encode or _encoder(definition, by_word)
             ids, offsets = encode(part["text"])
             ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
             columns = [part["doc_id"], part["shard"], position + offsets[:-1], np.diff(offsets), to_lists(ids, offsets)]
@@ -135,14 +137,8 @@ def _encoder(definition: str, by_word: bool):
     tokenizer.no_padding()
     if not by_word:
         return partial(_encode_texts, tokenizer)
-    return partial(_encode_by_word, PieceMemory(partial(_encode_words, tokenizer)))
-
-
-def _encode_by_word(memory: PieceMemory, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    split = pc.ascii_split_whitespace(texts)
-    words = split.flatten().dictionary_encode()
-    (numbers,) = memory.learn([words.dictionary.to_numpy(zero_copy_only=False)])
-    return memory.recall(numbers[words.indices.to_numpy()], split.value_lengths().to_numpy())
+    memory = PieceMemory(partial(_encode_words, tokenizer))
+    return lambda texts: from_lists(memory.encode(pc.ascii_split_whitespace(texts)))
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -150,7 +146,7 @@ def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np
     return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of(list(map(len, lists)))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ids, counts = [], []
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = words[first : first + _WORDS_PER_CALL]

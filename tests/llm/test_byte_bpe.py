@@ -10,7 +10,6 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from daybrief.llm import byte_bpe, jobs
-from daybrief.llm.batches import to_lists
 from daybrief.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from daybrief.llm.pieces import PieceMemory, vocabulary_file
 from tests.llm.corpus import documents, odd_rows, sample_sql, tally, text_of
@@ -39,7 +38,7 @@ def test_ids_are_those_of_the_library_and_decode_to_the_text(encoders, texts):
     ours, library = encoders
     memory = PieceMemory(ours.encode_pieces, limit=30)
     for _ in range(2):
-        ids = to_lists(*memory.encode(map(ours.pattern.findall, texts)))
+        ids = memory.encode(ours.split(texts))
         assert ids.to_pylist() == [library.encode_ordinary(text) for text in texts]
         assert ours.decode(ids).to_pylist() == [text.encode() for text in texts]
 
