@@ -73,8 +73,8 @@ def ctr_by_topic_and_age(feed: DataFrame, posts: DataFrame) -> DataFrame:
 def match_likes(feed: DataFrame) -> DataFrame:
     """Every distinct view and like. A like has ``viewed_at`` if its user viewed the post within the hour before.
 
-    The search runs per user, post and slot of a few hours, so no task sorts more than that. A slot also receives
-    the latest view of the hour before it, as a row without ``event_time``.
+    The search runs per user, post and slot of a few hours, which also receives the views of the hour before it. One
+    shuffle both removes copies and brings a slot together.
     """
     time, limit = F.col("event_time"), duration(hours=MATCH_HOURS)
     next_slot = F.col("slot") + duration(hours=SEARCH_HOURS)
@@ -84,22 +84,17 @@ def match_likes(feed: DataFrame) -> DataFrame:
         post_reactions(feed)
         .withColumn("slot", slot_start(f"{SEARCH_HOURS} hours"))
         .withColumn("carried", F.explode(copies))
-        .groupBy(
-            "user_id",
-            "post_id",
-            F.when(carried, next_slot).otherwise(F.col("slot")).alias("slot"),
-            F.when(~carried, time).alias("event_time"),
-            is_like.alias("is_like"),
-        )
-        .agg(F.max(F.when(carried, time)).alias("carried_time"))
+        .groupBy("user_id", "post_id", F.when(carried, next_slot).otherwise(F.col("slot")).alias("slot"))
+        .agg(F.collect_set(F.struct(time, is_like.alias("is_like"))).alias("events"))
+        .select("user_id", "post_id", "slot", F.inline("events"))
     )
-    in_order = Window.partitionBy("user_id", "post_id", "slot").orderBy(time.asc_nulls_first(), "is_like")
-    view_time = F.when(~F.col("is_like"), F.coalesce(time, "carried_time"))
+    in_order = Window.partitionBy("user_id", "post_id", "slot").orderBy(time, "is_like")
+    view_time = F.when(~F.col("is_like"), time)
     latest_view = F.max(view_time).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     viewed_at = F.when(F.col("is_like") & (F.col("latest_view") + limit >= time), F.col("latest_view"))
     return (
         events.withColumn("latest_view", latest_view)
-        .where(time.isNotNull())
+        .where(time >= F.col("slot"))
         .select("user_id", "post_id", "event_time", "is_like", viewed_at.alias("viewed_at"))
     )
 
