@@ -6,14 +6,23 @@ which keeps plans short and lets the work survive a lost executor. Hubs go throu
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybrief.functions.counts import total_if, totals
-from daybrief.operators.skew import fits_broadcast, hot_keys, lookup_join, lookup_joins, salted_join
-from daybrief.storage.workspace import materialize
+from daybrief.operators.skew import (
+    fits_broadcast,
+    hot_keys,
+    lookup_join,
+    lookup_joins,
+    salted_join,
+    with_every_salt,
+    with_salt,
+)
+from daybrief.storage.workspace import cached, materialize
 
 DAMPING = 0.85
 RANK_TOLERANCE = 0.005
@@ -114,15 +123,26 @@ def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = RAN
     flows = materialize(_flows(edges, hubs))
     scores = flows.where(F.col("share") == 0).select("source", F.lit(1.0).alias("score"))
     if fits_broadcast(flows):
-        flows = F.broadcast(flows)
+        return _iterate_ranks(scores, lambda current: current.join(F.broadcast(flows), "source"), damping, tolerance)
+    # The edges are divided and sorted once and stay on the executors, so a step moves only scores.
+    keys, tasks = ["source", "salt"], int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    with cached(with_salt(flows, "source", hubs).repartition(tasks, *keys).sortWithinPartitions(*keys)) as placed:
+        placed.count()
+        return _iterate_ranks(
+            scores, lambda current: placed.join(with_every_salt(current, "source", hubs), keys), damping, tolerance
+        )
+
 
+def _iterate_ranks(
+    scores: DataFrame, onto_edges: Callable[[DataFrame], DataFrame], damping: float, tolerance: float
+) -> DataFrame:
     score, fading = F.col("score"), damping**RANK_STEPS_PER_PASS
     inflow = (F.sum(F.col("share") * score) * damping + 1).alias("score")
     to_come = (score - F.col("earlier")) * (fading / (1 - fading))
     for passes in count(1):
         earlier = scores.withColumnRenamed("score", "earlier")
         for _ in range(RANK_STEPS_PER_PASS):
-            scores = salted_join(flows, scores, "source", hubs).groupBy("target").agg(inflow).toDF("source", "score")
+            scores = onto_edges(scores).groupBy("target").agg(inflow).toDF("source", "score")
         scores = materialize(scores.join(earlier, "source"))
         error, mean = scores.agg(F.max(F.abs(to_come / score)), F.avg(score)).first()
         if error is None or error <= tolerance:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot if it has more than one task's share of the rows, but never with fewer than the first of these numbers
@@ -44,12 +44,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how
     """
     if not hot:
         return rows.join(lookup, key, how)
-    ways = _ways(rows)
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
-    spread = rows.withColumn("salt", F.when(is_hot, salt).otherwise(0))
-    salts = F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))
-    return spread.join(lookup.withColumn("salt", F.explode(salts)), [key, "salt"], how).drop("salt")
+    return with_salt(rows, key, hot).join(with_every_salt(lookup, key, hot), [key, "salt"], how).drop("salt")
+
+
+def with_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """The many-row side of a ``salted_join``, with its ``salt``."""
+    salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(_ways(rows)))
+    return rows.withColumn("salt", F.when(_is_hot(key, hot), salt).otherwise(0))
+
+
+def with_every_salt(lookup: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """The lookup side of a ``salted_join``, with a copy of each hot row for every ``salt``."""
+    salts = F.sequence(F.lit(0), F.when(_is_hot(key, hot), _ways(lookup) - 1).otherwise(0))
+    return lookup.withColumn("salt", F.explode(salts))
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -68,5 +75,9 @@ def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
     return joined
 
 
+def _is_hot(key: str, hot: Sequence) -> Column:
+    return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+
+
 def _ways(rows: DataFrame) -> int:
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MIN_SALTS)

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybrief.operators import histograms, skew
-from daybrief.plans import audience, ingest, kpis, report, retention
+from daybrief.plans import audience, content, ingest, kpis, messenger, report, retention
 from daybrief.storage.workspace import materialize, small_table
-from tests.support import AS_IF_LARGE, plan_of, rows_of, sample_data, session_with
+from tests.support import AS_IF_LARGE, plan_of, plans_from_now_on, rows_of, sample_data, session_with
 
 
 def steps(plan: str, operator: str) -> int:
@@ -54,6 +54,8 @@ def test_loaded_tables_are_read_by_folder(spark, awkward_data, tmp_path):
         (retention.cohort_user_days, 2, 4),
         (audience.app_sessions, 2, 2),
         (audience.rolling_active_users, 2, 4),
+        # Only the first of these shuffles moves events.
+        (content.like_attribution, 1, 3),
     ],
 )
 def test_scans_and_shuffles_do_not_multiply(large, job, scans, shuffles):
@@ -61,6 +63,27 @@ def test_scans_and_shuffles_do_not_multiply(large, job, scans, shuffles):
     assert (steps(plan, "Scan parquet"), steps(plan, "Exchange")) == (scans, shuffles)
 
 
+def final_plans(session, job) -> list[str]:
+    executed = plans_from_now_on(session)
+    job(session, sample_data("sf0.001")).collect()
+    return executed()
+
+
+# A join without a broadcast reads its key column once more, to find the hot keys.
+@pytest.mark.parametrize(
+    ("job", "passes"), [(messenger.reply_times, 1), (content.topic_ctr_by_post_age, 2), (audience.activation_funnel, 6)]
+)
+def test_jobs_of_several_steps_do_not_pass_over_the_logs_more_often(large, job, passes):
+    reads_a_log = re.compile("ReadSchema: .*(event_time|action):")
+    assert len(list(filter(reads_a_log.search, final_plans(large, job)))) == passes
+
+
+def test_ranking_steps_take_their_edges_from_where_they_were_placed(large):
+    passes = [plan for plan in final_plans(large, messenger.messenger_influence_rank) if "InMemoryTableScan" in plan]
+    assert len(passes) > 2
+    assert not any(re.search(r"Exchange\nInput .*share.*\nArguments: .*ENSURE_REQUIREMENTS", plan) for plan in passes)
+
+
 def skewed(spark):
     key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, F.col("id"))
     return spark.range(0, 30_000, numPartitions=64).select(key.alias("key"))
