@@ -9,7 +9,7 @@ import pytest
 
 from daybrief.llm import jobs, url_filter
 from daybrief.llm.url_examples import starter_examples
-from daybrief.llm.url_filter import UrlModel, judge_urls
+from daybrief.llm.url_filter import UrlModel, UrlRule, judge_urls
 from tests.llm.corpus import pages, prose, table, tally
 from tests.support import plan_of, rows_of
 
@@ -47,6 +47,13 @@ def test_the_longest_fitting_rule_decides_and_otherwise_the_model(spark):
     assert judge_urls(pages(spark, []), BLOCKS_ALL).isEmpty()
 
 
+def test_of_equally_long_rules_the_first_decides(spark):
+    rules = [UrlRule("allow", "a.example", "/"), UrlRule("block", "example", "/bc")]
+    given = pages(spark, [(1, "https://a.example/bc", None)])
+    for order in (rules, rules[::-1]):
+        assert rows_of(judge_urls(given, BLOCKS_ALL, order), "verdict") == [(order[0].verdict,)]
+
+
 def test_a_planted_pattern_is_learned_apart_for_host_and_path(spark):
     random, rows = Random(1), []
     for name, folder in zip(prose(1, 500), prose(2, 500)):
