@@ -31,7 +31,7 @@ def encoders(request):
     return both(request.param)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.text(ASSIGNED) | st.text("aest '1\n\x1c\x85=", max_size=200), min_size=1))
 @example(texts=["a" * 1024, "a" * 1025, " " * 3001 + "x", "=" * 5000, text_of(1, 3000).replace(" ", ""), "東" * 900])
 def test_ids_are_those_of_the_library_and_decode_to_the_text(encoders, texts):

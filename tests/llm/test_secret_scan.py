@@ -43,7 +43,7 @@ def candidates(pattern: re.Pattern, texts: list[str]) -> set[int]:
     return set(Segment(pa.array(texts, pa.string()), wanted_trigrams([query])).candidates(query))
 
 
-@settings(deadline=None, database=None, max_examples=300)
+@settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(PATTERNS, st.lists(TEXTS, min_size=20))
 def test_the_index_never_rules_out_a_text_that_matches(pattern, texts):
     assert candidates(re.compile(pattern), texts) >= {at for at, text in enumerate(texts) if re.search(pattern, text)}

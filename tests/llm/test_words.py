@@ -19,7 +19,7 @@ def spelled(words: Words) -> list[list[bytes]]:
     return [found[start:end] for start, end in zip(words.offsets, words.offsets[1:])]
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(TEXTS)
 def test_words_are_found_and_equal_exactly_when_their_hashes_are(texts):
     array = pa.array(["skipped", *texts]).slice(1)
@@ -29,7 +29,7 @@ def test_words_are_found_and_equal_exactly_when_their_hashes_are(texts):
         assert spelled(plain_words(array, punctuation)) == expected
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, derandomize=True)
 @given(TEXTS, st.integers(1, 200))
 def test_slices_keep_every_row_and_exceed_their_size_by_one_row_at_most(texts, size):
     parts = [part["text"].to_pylist() for part in slices([pa.record_batch({"text": texts})], size)]
