@@ -4,24 +4,21 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from daybrief.llm.batches import map_texts, offsets_of, ranges, to_lists
 from daybrief.llm.columns import whole_text
 from daybrief.llm.pieces import PieceMemory
+from daybrief.llm.splitting import SPLIT_PATTERN, splitter
 from daybrief.llm.words import GOLDEN
 
-# How the public 50k byte-level vocabulary cuts text into the pieces that are merged separately.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A matrix takes time in the square of its width, so the rare longer piece has the same merges done from a heap.
 MAX_MATRIX_WIDTH = 1024
 
@@ -68,7 +65,7 @@ class ByteBpe:
     """A vocabulary of byte strings, each with a rank that is both its id and its turn in merging."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
-        self._pattern = regex.compile(pattern)
+        self._split = splitter(pattern)
         self._ranks, self._pairs = dict(ranks), PairRanks(ranks)
         self._byte_ids = np.array([ranks[bytes([value])] for value in range(256)], np.int32)
         tokens = {rank: token for token, rank in ranks.items()}
@@ -80,9 +77,9 @@ class ByteBpe:
         lines = map(bytes.split, Path(path).read_bytes().strip().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
-    def split(self, texts: Iterable[str]) -> pa.ListArray:
+    def split(self, texts: Sequence[str] | pa.Array) -> pa.ListArray:
         """The pieces of each text, which are merged separately."""
-        return pa.array(list(map(self._pattern.findall, texts)), pa.list_(pa.string()))
+        return self._split(pa.array(texts, pa.large_string()))
 
     def encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all pieces, and how many each has. Pieces of similar length share a matrix."""
@@ -164,7 +161,7 @@ def encode(documents: DataFrame, vocabulary: ByteBpe, decoded: bool = False) ->
     memory = PieceMemory(vocabulary.encode_pieces)
 
     def compute(texts: pa.Array) -> list:
-        ids = memory.encode(vocabulary.split(texts.to_pylist()))
+        ids = memory.encode(vocabulary.split(texts))
         return [ids, vocabulary.decode(ids)] if decoded else [ids]
 
     added = "token_ids array<int>, decoded binary" if decoded else "token_ids array<int>"
