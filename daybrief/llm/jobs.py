@@ -19,7 +19,6 @@ from daybrief.llm.pieces import vocabulary_file
 from daybrief.llm.secret_scan import GENERIC_RULES, find_secrets
 from daybrief.llm.site_templates import main_texts
 from daybrief.llm.toxicity_model import ToxicityModel
-from daybrief.llm.url_examples import starter_examples
 from daybrief.llm.url_filter import UrlRule
 from daybrief.storage.workspace import output_folder
 
@@ -80,13 +79,13 @@ def near_copies(spark: SparkSession, data_dir: str, percent: int = 85) -> DataFr
     return near_copy_groups(read_table(spark, data_dir, "documents"), percent).drop("text_hash")
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str | None = None) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str, labelled_urls: str) -> DataFrame:
     """Whether each page's address is allowed or blocked.
 
-    The model learns from the Parquet table ``labelled_urls`` (``url``, ``blocked``), or else from the starter examples.
+    The model learns from the Parquet table (``url``, ``blocked``) at the path ``labelled_urls``.
     """
-    labelled = spark.read.parquet(labelled_urls) if labelled_urls else starter_examples(spark)
-    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), url_filter.train(labelled), URL_RULES)
+    model = url_filter.train(spark.read.parquet(labelled_urls))
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), model, URL_RULES)
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

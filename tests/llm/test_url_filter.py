@@ -8,7 +8,6 @@ import pyarrow as pa
 import pytest
 
 from daybrief.llm import jobs, url_filter
-from daybrief.llm.url_examples import starter_examples
 from daybrief.llm.url_filter import UrlModel, UrlRule, judge_urls
 from tests.llm.corpus import pages, prose, table, tally
 from tests.support import plan_of, rows_of
@@ -64,11 +63,13 @@ def test_a_planted_pattern_is_learned_apart_for_host_and_path(spark):
     assert sum((got == "block") == wanted for got, wanted in zip(verdicts(spark, model, urls), blocked)) >= 97
 
 
-def test_the_starter_model_blocks_telling_names_and_allows_unknown_ones(spark):
-    blocked = ["best-poker-casino.example.org/", "m.viagra-pills.example.net/en/4", "example.org/xxx/porn-7"]
-    allowed = ["www.riverbank.example.org/en/12", "blog.okapi.example.net/de/5.html", "city-library.example.com/"]
-    urls = [f"https://{address}" for address in blocked + allowed]
-    assert verdicts(spark, url_filter.train(starter_examples(spark)), urls) == ["block"] * 3 + ["allow"] * 3
+def test_the_job_learns_from_the_callers_table_and_rules_come_first(spark, tmp_path):
+    rows = [(f"https://{name}{'zqxv' * blocked}.org/", blocked) for name in prose(1, 50) for blocked in (0, 1)]
+    labelled(spark, rows).write.parquet(f"{tmp_path}/known")
+    urls = ["https://newzqxv.org/", "https://new.org/", "https://newzqxv.com/"]
+    pages(spark, [(number, url, None) for number, url in enumerate(urls)]).write.parquet(f"{tmp_path}/pages.parquet")
+    judged = jobs.url_verdicts(spark, str(tmp_path), f"{tmp_path}/known")
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "allow"), (2, "allow")]
 
 
 @pytest.mark.parametrize("rows", [[], [("https://a.example/", None)]])
