@@ -7,16 +7,27 @@ from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybrief.llm.batches import map_texts, slices
+from daybrief.llm.batches import map_texts, slices, to_lists
 from daybrief.llm.columns import text_hash, whole_text
 from daybrief.llm.learning import Adam, Weights
-from daybrief.llm.window_network import Vocabulary, examples, gradients, initial_weights, log_probabilities, tokens_of
+from daybrief.llm.window_network import (
+    UNLISTED,
+    Vocabulary,
+    examples,
+    gradients,
+    initial_weights,
+    log_probabilities,
+    tokens_of,
+)
+from daybrief.operators.skew import lookup_join
 from daybrief.storage.workspace import materialize
 
+# Every task holds this many of the most frequent tokens. The counts of the others stay in a table and are joined.
 VOCABULARY_SIZE = 1 << 18
 BATCH_TOKENS = 4096
 
@@ -30,10 +41,11 @@ _WEIGHTS_PER_ROW = 1024
 
 
 class LanguageModel(NamedTuple):
-    """A vocabulary and the network's weights."""
+    """A vocabulary, the network's weights, and as ``tail`` the ``count`` of every unlisted ``token`` that recurs."""
 
     vocabulary: Vocabulary
     weights: Weights
+    tail: DataFrame
 
 
 def train(documents: DataFrame, epochs: int = 1, vocabulary_size: int = VOCABULARY_SIZE) -> LanguageModel:
@@ -44,8 +56,8 @@ def train(documents: DataFrame, epochs: int = 1, vocabulary_size: int = VOCABULA
     Null texts are empty, repeated rows count each time, and an empty table gives a model that knows no token.
     """
     texts = documents.select(whole_text().alias("text"))
-    vocabulary = _vocabulary(materialize(token_counts(texts)), vocabulary_size)
-    model = LanguageModel(vocabulary, initial_weights(vocabulary))
+    vocabulary, tail = _vocabulary(materialize(token_counts(texts)), vocabulary_size)
+    model = LanguageModel(vocabulary, initial_weights(vocabulary), tail)
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64(text_hash(), F.lit(epoch)), F.lit(_TURNS[-1]))
         for (first, end), rate in zip(pairwise(_TURNS), _RATES, strict=True):
@@ -58,24 +70,29 @@ def pseudo_likelihoods(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     The log likelihood sums, over all tokens, the natural logarithm of the token's probability when it is masked and
     its neighbours on both sides are given. The perplexity is ``exp`` of the negative mean; high values mark text that
-    is unlike the corpus.
+    is unlike the corpus. The hashes of each row's unlisted tokens are joined to their counts; no text is shuffled.
 
     A null or blank text has no tokens, a log likelihood of 0 and a null perplexity. Long texts are scored whole. Null
     and repeated ids pass through. An empty table gives no rows; other columns are ignored.
     """
+    vocabulary, weights, tail = model
 
     def score(texts: pa.Array) -> list:
         tokens = tokens_of(texts)
-        classes, logs = model.vocabulary.look_up(tokens)
+        classes, logs = vocabulary.look_up(tokens)
         masked, counts = examples(classes, tokens.offsets), np.diff(tokens.offsets)
         for start in range(0, len(logs), BATCH_TOKENS):
             some = slice(start, start + BATCH_TOKENS)
-            logs[some] += log_probabilities(model.weights, masked[:, some])
-        return [counts, np.bincount(np.repeat(np.arange(len(counts)), counts), logs, len(counts)).astype(np.float64)]
+            logs[some] += log_probabilities(weights, masked[:, some])
+        owners, unlisted = np.repeat(np.arange(len(counts)), counts), (classes == UNLISTED) & vocabulary.has_tail
+        sums = np.bincount(owners, logs, len(counts)).astype(np.float64)
+        return [counts, sums, _tallies(owners[unlisted], tokens.hashes[unlisted], len(counts))]
 
     rows = documents.select("doc_id", whole_text().alias("text"))
-    scored = map_texts(rows, score, "n_tokens long, log_likelihood double")
-    return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    scored = map_texts(rows, score, "n_tokens long, log_likelihood double, unlisted array<struct<token long, n long>>")
+    if vocabulary.has_tail:
+        scored = _with_tail_counts(scored, tail)
+    return scored.drop("unlisted").withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -90,26 +107,49 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def _vocabulary(counts: DataFrame, size: int) -> Vocabulary:
-    """List the tokens from the lowest count on that leaves at most ``size``. Tokens seen once stay unlisted.
+def _tallies(owners: np.ndarray, hashes: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text its distinct tokens among these, each with its number of occurrences."""
+    codes, distinct = pd.factorize(hashes.view(np.int64))
+    pairs, times = np.unique(owners * len(distinct) + codes, return_counts=True)
+    owners, codes = np.divmod(pairs, len(distinct))
+    entries = pa.StructArray.from_arrays([distinct[codes], times], ["token", "n"])
+    return to_lists(entries, np.searchsorted(owners, np.arange(texts + 1)))
+
+
+def _with_tail_counts(scored: DataFrame, tail: DataFrame) -> DataFrame:
+    """Raise the share of each ``unlisted`` token from that of one occurrence to that of its count."""
+    # Storing the rows fixes their numbers, which tell them apart where ids are null or repeated.
+    rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
+    uses = lookup_join(rows.select("row", F.inline("unlisted")), tail, "token")
+    gains = uses.groupBy("row").agg(F.sum(F.col("n") * F.log("count")).alias("gain"))
+    raised = F.col("log_likelihood") + F.coalesce("gain", F.lit(0.0))
+    return rows.join(gains, "row", "left").withColumn("log_likelihood", raised).drop("row", "gain")
+
+
+def _vocabulary(counts: DataFrame, size: int) -> tuple[Vocabulary, DataFrame]:
+    """List the repeated tokens from the lowest count on that leaves at most ``size``. The others are the tail.
 
     The histogram has one row per distinct count, and so at most the square root of twice the corpus's tokens.
     """
     histogram = counts.groupBy("count").agg(F.count("*").alias("tokens")).toArrow().sort_by([("count", "descending")])
     each, tokens = (column.to_numpy() for column in histogram.columns)
     unlisted = (np.cumsum(tokens) > size) | (each == 1)
-    listed = counts.where(F.col("count") > int(each[unlisted].max(initial=0))).toArrow()
+    highest_unlisted = int(each[unlisted].max(initial=0))
+    listed = counts.where(F.col("count") > highest_unlisted).toArrow()
     hashes, frequencies = listed["token"].to_numpy(), listed["count"].to_numpy()
-    return Vocabulary(hashes, frequencies, tokens[unlisted].sum(), (each * tokens)[unlisted].sum())
+    vocabulary = Vocabulary(hashes, frequencies, tokens[unlisted].sum(), (each * tokens)[unlisted].sum())
+    return vocabulary, counts.where(F.col("count").between(2, highest_unlisted))
 
 
 def _trained_further(model: LanguageModel, texts: DataFrame, rate: float) -> LanguageModel:
+    vocabulary, before = model.vocabulary, model.weights
+
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = {name: values.copy() for name, values in model.weights.items()}
+        weights = {name: values.copy() for name, values in before.items()}
         optimiser, seen = Adam(weights), 0
         for part in slices(batches):
             tokens = tokens_of(part["text"])
-            masked = examples(model.vocabulary.look_up(tokens)[0], tokens.offsets)
+            masked = examples(vocabulary.look_up(tokens)[0], tokens.offsets)
             steps = -(-len(tokens.hashes) // BATCH_TOKENS)
             for step in range(steps):
                 optimiser.step(gradients(weights, np.ascontiguousarray(masked[:, step::steps])), rate)

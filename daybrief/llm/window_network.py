@@ -22,6 +22,7 @@ NEIGHBOURS = (-2, -1, 1, 2)
 HIDDEN_UNITS = 16
 GROUPS = 32
 CLASSES = GROUPS * GROUPS
+UNLISTED = CLASSES - 1
 
 # The class that the network sees beyond either end of a text.
 _EDGE = CLASSES
@@ -33,20 +34,25 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 class Vocabulary:
-    """The class of every token and its share of that class. Unlisted tokens share the last class evenly."""
+    """The class of every token and its share of that class.
+
+    Unlisted tokens make up the last class, which keeps one count for unseen tokens. Their share here is that of a
+    single occurrence, and is to be multiplied by the token's count if the vocabulary ``has_tail`` of repeated ones.
+    """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, unlisted_tokens: int, unlisted_count: int):
         order = np.lexsort([hashes, -counts])
         self._index, counts = pd.Index(hashes[order]), counts[order]
-        classes, before, first = np.full(len(counts) + 1, CLASSES - 1, np.int16), offsets_of(counts), 0
+        classes, before, first = np.full(len(counts) + 1, UNLISTED, np.int16), offsets_of(counts), 0
         for number in range(CLASSES - 1):
             if first < len(counts):
                 fair = (before[-1] - before[first]) / (CLASSES - 1 - number)
                 end = min(np.searchsorted(before, before[first] + fair), len(counts))
                 classes[first:end], first = number, end
         self.class_counts = np.bincount(classes, np.append(counts, unlisted_count + 1), CLASSES)
-        shares = np.append(counts / self.class_counts[classes[:-1]], 1 / (unlisted_tokens + 1))
+        shares = np.append(counts / self.class_counts[classes[:-1]], 1 / (unlisted_count + 1))
         self._classes, self._log_shares = classes, np.log(shares).astype(np.float32)
+        self.has_tail = bool(unlisted_count > unlisted_tokens)
 
     def look_up(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         """Each token's class, and the logarithm of its share."""

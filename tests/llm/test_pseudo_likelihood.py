@@ -78,6 +78,18 @@ def test_counts_cover_every_token_of_every_row(spark):
     assert [count for (count,) in rows_of(counts, "count")] == sorted(expected.values())
 
 
+def test_tokens_beyond_the_listed_ones_are_scored_by_their_own_counts(any_size):
+    corpus = documents(any_size, enumerate(["the of"] * 50 + ["often"] * 12 + ["twice"] * 2 + ["once"]))
+    unigrams = pseudo_likelihood.train(corpus, epochs=0, vocabulary_size=2)
+    counts = {"the": 50, "of": 50, "often": 12, "twice": 2, "once": 1, "unheard": 1}
+    rows = [*enumerate(counts), *[(None, "often the twice often")] * 2, (9, "twice unheard"), (9, "of often"), (9, "")]
+    expected = [(own, sum(np.log(counts[word] / 116) for word in text.split())) for own, text in rows]
+    scored = pseudo_likelihoods(documents(any_size, rows), unigrams).select("doc_id", "log_likelihood").collect()
+    assert sorted((str(own), score) for own, score in scored) == [
+        (own, pytest.approx(score, rel=1e-4)) for own, score in sorted((str(own), score) for own, score in expected)
+    ]
+
+
 def test_odd_rows_are_trained_on_and_scored(spark):
     given = documents(spark, odd_rows())
     scored = pseudo_likelihoods(given, pseudo_likelihood.train(given, vocabulary_size=5))
