@@ -7,6 +7,8 @@ from collections.abc import Mapping
 import numpy as np
 
 Weights = dict[str, np.ndarray]
+# For each table some row numbers, which may repeat, and a gradient for each.
+RowGradients = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
 class Adam:
@@ -27,6 +29,31 @@ class Adam:
             self._weights[name] -= size * mean / (np.sqrt(square) + 1e-7)
 
 
+class RowAdagrad:
+    """AdaGrad (Duchi et al., 2011) with one step size per row, for tables of which a batch touches few rows."""
+
+    def __init__(self, weights: Weights):
+        self._weights = weights
+        self._squares = {name: np.ones(len(table), table.dtype) for name, table in weights.items()}
+
+    def step(self, gradients: RowGradients, rate: float) -> None:
+        """Move against the gradients, in place."""
+        for name, (rows, gradient) in gradients.items():
+            _add_at(self._squares[name], rows, np.einsum("ij,ij->i", gradient, gradient))
+            add_rows(self._weights[name], rows, gradient * (-rate / np.sqrt(self._squares[name][rows]))[:, None])
+
+
+def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add the values to these rows of a contiguous table. Rows may repeat."""
+    width = table.shape[1]
+    _add_at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+
+
+def _add_at(totals: np.ndarray, index: np.ndarray, values: np.ndarray) -> None:
+    # Unpickled arrays carry a copy of their dtype, and numpy's fast loop takes only the original.
+    np.add.at(totals.view(totals.dtype.type), index, values.view(values.dtype.type))
+
+
 def normal(random: np.random.Generator, scale: float, *shape: int) -> np.ndarray:
     """Initial weights."""
     return random.standard_normal(shape, np.float32) * np.float32(scale)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from daybrief.llm.batches import map_texts, slices, to_lists
 from daybrief.llm.columns import text_hash, whole_text
-from daybrief.llm.learning import Adam, Weights
+from daybrief.llm.learning import Adam, RowAdagrad, Weights
 from daybrief.llm.window_network import (
+    TOKEN_TABLES,
     UNLISTED,
     Vocabulary,
     examples,
@@ -35,9 +36,13 @@ BATCH_TOKENS = 4096
 # Early turns are short, because tasks that start from untrained weights drift apart soonest.
 _TURNS = (0, 1, 5, 16)
 _RATES = (0.02, 0.01, 0.004)
+# A token's own weights take few steps, and so longer ones.
+_TOKEN_RATE_FACTOR = 10
 
 _SLICES_PER_COUNT = 16
 _WEIGHTS_PER_ROW = 1024
+# Tasks send what they changed, which needs little precision and is zero for the tokens that they did not meet.
+_CHANGE_TYPE = np.float16
 
 
 class LanguageModel(NamedTuple):
@@ -79,12 +84,11 @@ def pseudo_likelihoods(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(texts: pa.Array) -> list:
         tokens = tokens_of(texts)
-        classes, logs = vocabulary.look_up(tokens)
-        masked, counts = examples(classes, tokens.offsets), np.diff(tokens.offsets)
+        masked, counts, logs = examples(vocabulary, tokens), np.diff(tokens.offsets), np.empty(len(tokens.hashes))
         for start in range(0, len(logs), BATCH_TOKENS):
             some = slice(start, start + BATCH_TOKENS)
-            logs[some] += log_probabilities(weights, masked[:, some])
-        owners, unlisted = np.repeat(np.arange(len(counts)), counts), (classes == UNLISTED) & vocabulary.has_tail
+            logs[some] = log_probabilities(weights, vocabulary, masked[:, some])
+        owners, unlisted = np.repeat(np.arange(len(counts)), counts), (masked[-1] == UNLISTED) & vocabulary.has_tail
         sums = np.bincount(owners, logs, len(counts)).astype(np.float64)
         return [counts, sums, _tallies(owners[unlisted], tokens.hashes[unlisted], len(counts))]
 
@@ -146,43 +150,48 @@ def _trained_further(model: LanguageModel, texts: DataFrame, rate: float) -> Lan
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = {name: values.copy() for name, values in before.items()}
-        optimiser, seen = Adam(weights), 0
+        optimiser = Adam({name: values for name, values in weights.items() if name not in TOKEN_TABLES})
+        row_optimiser, seen = RowAdagrad({name: weights[name] for name in TOKEN_TABLES}), 0
         for part in slices(batches):
             tokens = tokens_of(part["text"])
-            masked = examples(vocabulary.look_up(tokens)[0], tokens.offsets)
+            masked = examples(vocabulary, tokens)
             steps = -(-len(tokens.hashes) // BATCH_TOKENS)
             for step in range(steps):
-                optimiser.step(gradients(weights, np.ascontiguousarray(masked[:, step::steps])), rate)
+                whole, by_row = gradients(weights, vocabulary, np.ascontiguousarray(masked[:, step::steps]))
+                optimiser.step(whole, rate)
+                row_optimiser.step(by_row, _TOKEN_RATE_FACTOR * rate)
             seen += len(tokens.hashes)
         if seen:
+            changes = {name: (values - before[name]).ravel() for name, values in weights.items()}
             yield _as_rows(
                 {
-                    (name, start): (seen, values.ravel()[start : start + _WEIGHTS_PER_ROW].astype(np.float64) * seen)
-                    for name, values in weights.items()
+                    (name, start): (seen, values[start : start + _WEIGHTS_PER_ROW])
+                    for name, values in changes.items()
                     for start in range(0, values.size, _WEIGHTS_PER_ROW)
                 }
             )
 
-    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def average(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = {}
         for row in (row for batch in batches for row in batch.to_pylist()):
             seen, total = sums.get((row["name"], row["start"]), (0, 0))
-            sums[row["name"], row["start"]] = seen + row["seen"], total + np.frombuffer(row["total"])
+            change = np.frombuffer(row["change"], _CHANGE_TYPE).astype(np.float64)
+            sums[row["name"], row["start"]] = seen + row["seen"], total + row["seen"] * change
         if sums:
-            yield _as_rows(sums)
+            yield _as_rows({key: (seen, total / seen) for key, (seen, total) in sums.items()})
 
-    schema = "name string, start long, seen long, total binary"
-    summed = texts.mapInArrow(descend, schema).repartition("name", "start").mapInArrow(add_up, schema)
+    schema = "name string, start long, seen long, change binary"
+    means = texts.mapInArrow(descend, schema).repartition("name", "start").mapInArrow(average, schema)
     averaged = {name: values.copy() for name, values in model.weights.items()}
-    for name, start, seen, total in summed.collect():
-        averaged[name].flat[start : start + _WEIGHTS_PER_ROW] = np.frombuffer(total) / seen
+    for name, start, _, change in means.collect():
+        averaged[name].flat[start : start + _WEIGHTS_PER_ROW] += np.frombuffer(change, _CHANGE_TYPE)
     return model._replace(weights=averaged)
 
 
-def _as_rows(sums: dict[tuple[str, int], tuple[int, np.ndarray]]) -> pa.RecordBatch:
+def _as_rows(changes: dict[tuple[str, int], tuple[int, np.ndarray]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(
         [
-            {"name": name, "start": start, "seen": seen, "total": total.tobytes()}
-            for (name, start), (seen, total) in sums.items()
+            {"name": name, "start": start, "seen": seen, "change": change.astype(_CHANGE_TYPE).tobytes()}
+            for (name, start), (seen, change) in changes.items()
         ]
     )

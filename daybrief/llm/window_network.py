@@ -1,8 +1,10 @@
 """A network that predicts each token from its neighbours on both sides.
 
 Tokens fall into classes of about equal total count, so that frequent tokens have a class of their own. A token's
-probability is that of its class's group, times that of the class within the group, times its share of the class's
-count (Goodman, 2001). That is a true distribution over the whole vocabulary at the cost of two small softmaxes.
+probability is that of its class's group, times that of the class within the group (Goodman, 2001), times that of each
+fork on its way down the class's binary tree (Morin and Bengio, 2005). All of these depend on the neighbours, which are
+read by their classes and by hashed embeddings of the tokens themselves. Only within the last class, of the unlisted
+tokens, do the counts decide. That is a true distribution over the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ import pandas as pd
 import pyarrow as pa
 
 from daybrief.llm.batches import offsets_of
-from daybrief.llm.learning import Weights, normal, sum_by
+from daybrief.llm.learning import RowGradients, Weights, add_rows, normal, sigmoid, sum_by
 from daybrief.llm.words import Words, plain_words
 
 NEIGHBOURS = (-2, -1, 1, 2)
@@ -24,6 +26,13 @@ GROUPS = 32
 CLASSES = GROUPS * GROUPS
 UNLISTED = CLASSES - 1
 
+# Each side takes its own 16 bits of a token's hash as a slot, so no two tokens are read alike from all sides.
+SLOT_BITS = 64 // len(NEIGHBOURS)
+SLOTS = 1 << SLOT_BITS
+
+# The weights that have a row per slot or per listed token.
+TOKEN_TABLES = ("slots", "forks")
+
 # The class that the network sees beyond either end of a text.
 _EDGE = CLASSES
 
@@ -34,10 +43,10 @@ def tokens_of(texts: pa.Array) -> Words:
 
 
 class Vocabulary:
-    """The class of every token and its share of that class.
+    """The class of every token and its place within that class.
 
-    Unlisted tokens make up the last class, which keeps one count for unseen tokens. Their share here is that of a
-    single occurrence, and is to be multiplied by the token's count if the vocabulary ``has_tail`` of repeated ones.
+    Unlisted tokens make up the last class, which keeps one count for unseen tokens. The ``unlisted_share`` is that of
+    one occurrence, and is to be multiplied by the token's count if the vocabulary ``has_tail`` of repeated ones.
     """
 
     def __init__(self, hashes: np.ndarray, counts: np.ndarray, unlisted_tokens: int, unlisted_count: int):
@@ -50,22 +59,43 @@ class Vocabulary:
                 end = min(np.searchsorted(before, before[first] + fair), len(counts))
                 classes[first:end], first = number, end
         self.class_counts = np.bincount(classes, np.append(counts, unlisted_count + 1), CLASSES)
-        shares = np.append(counts / self.class_counts[classes[:-1]], 1 / (unlisted_count + 1))
-        self._classes, self._log_shares = classes, np.log(shares).astype(np.float32)
+        self._classes, self._before, self._firsts = classes, before, np.searchsorted(classes, np.arange(CLASSES + 1))
+        self.size, self.unlisted_share = len(counts), 1 / (unlisted_count + 1)
         self.has_tail = bool(unlisted_count > unlisted_tokens)
 
     def look_up(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's class, and the logarithm of its share."""
+        """Each token's class, and its entry in the list by falling count, or -1 if it has none."""
         entries = self._index.get_indexer(tokens.hashes.view(np.int64))
-        return self._classes[entries], self._log_shares[entries]
-
-
-def examples(classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """One column per token: the classes of its neighbours within its own text, and last its own."""
-    reach = max(map(abs, NEIGHBOURS))
-    padded = np.insert(classes, np.repeat(offsets, reach), _EDGE)
+        return self._classes[entries], entries
+
+    def forks(self, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Halve each entry's class until only the entry is left.
+
+        For every halving: the position in ``entries``, the fork, whether the entry is in the second half, and the log
+        odds of that half by the counts. A fork has the number of the entry with which its second half begins.
+        """
+        rows, classes, levels = np.arange(len(entries)), self._classes[entries], [np.empty((4, 0), np.int64)]
+        low, high = self._firsts[classes], self._firsts[classes + 1]
+        while len(undecided := np.flatnonzero(high - low > 1)):
+            rows, low, high = rows[undecided], low[undecided], high[undecided]
+            middle = (low + high) >> 1
+            levels.append((rows, low, middle, high))
+            second = entries[rows] >= middle
+            low, high = np.where(second, middle, low), np.where(second, high, middle)
+        rows, low, middle, high = np.concatenate(levels, axis=1)
+        split = self._before[middle]
+        odds = (self._before[high] - split) / (split - self._before[low])
+        return rows, middle, entries[rows] >= middle, np.log(odds.astype(np.float32))
+
+
+def examples(vocabulary: Vocabulary, tokens: Words) -> np.ndarray:
+    """One column per token: the classes and then the slots of its neighbours within its text, its entry, its class."""
+    classes, entries = vocabulary.look_up(tokens)
+    edges = np.repeat(tokens.offsets, max(map(abs, NEIGHBOURS)))
+    padded, hashes = np.insert(classes, edges, _EDGE), np.insert(tokens.hashes.view(np.int64), edges, 0)
     at = np.flatnonzero(padded != _EDGE)
-    return np.array([padded[at + shift] for shift in (*NEIGHBOURS, 0)])
+    slots = [(hashes[at + shift] >> side * SLOT_BITS) & (SLOTS - 1) for side, shift in enumerate(NEIGHBOURS)]
+    return np.array([*(padded[at + shift] for shift in NEIGHBOURS), *slots, entries, classes], np.int32)
 
 
 def initial_weights(vocabulary: Vocabulary) -> Weights:
@@ -76,20 +106,26 @@ def initial_weights(vocabulary: Vocabulary) -> Weights:
         "embedding": normal(np.random.default_rng(0), 0.1, len(NEIGHBOURS), CLASSES + 1, HIDDEN_UNITS),
         "output": np.zeros((GROUPS + 1, GROUPS, HIDDEN_UNITS), np.float32),
         "bias": np.log(shares)[..., None].astype(np.float32),
+        "slots": np.zeros((SLOTS, HIDDEN_UNITS), np.float32),
+        "forks": np.zeros((vocabulary.size, HIDDEN_UNITS), np.float32),
     }
 
 
-def log_probabilities(weights: Weights, batch: np.ndarray) -> np.ndarray:
-    """Of each example's own class, given only its neighbours."""
+def log_probabilities(weights: Weights, vocabulary: Vocabulary, batch: np.ndarray) -> np.ndarray:
+    """Of each example's own token, given only its neighbours. An unlisted token counts as seen once."""
     order, hidden, choices, logits = _forward(weights, batch)
     chosen = np.take_along_axis(logits, choices[:, None], axis=1)[:, 0]
     result = np.empty(len(order), logits.dtype)
-    result[order] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+    rows, forks, second, odds = vocabulary.forks(batch[-2][order])
+    odds = odds + np.einsum("ij,ij->i", weights["forks"].take(forks, axis=0), hidden.take(rows, axis=0))
+    within = -np.bincount(rows, np.logaddexp(0, np.where(second, -odds, odds)), len(order))
+    result[order] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0) + within
+    result[batch[-1] == UNLISTED] += np.log(vocabulary.unlisted_share)
     return result
 
 
-def gradients(weights: Weights, batch: np.ndarray) -> Weights:
-    """Of the examples' mean negative log probability."""
+def gradients(weights: Weights, vocabulary: Vocabulary, batch: np.ndarray) -> tuple[Weights, RowGradients]:
+    """Of the examples' mean negative log probability; for the ``TOKEN_TABLES``, row by row and of the sum."""
     order, hidden, choices, logits = _forward(weights, batch)
     errors = np.exp(logits, out=logits)
     errors *= 1 / errors.sum(axis=1, keepdims=True)
@@ -99,18 +135,25 @@ def gradients(weights: Weights, batch: np.ndarray) -> Weights:
         own = errors[level, :, rows]
         d_output[layer], d_bias[layer, :, 0] = own @ hidden[rows], own.sum(axis=1)
         d_hidden[rows] += own.T @ weights["output"][layer]
-    d_sum = np.ascontiguousarray((d_hidden * (1 - hidden * hidden)).T, np.float64)
-    d_embedding = [sum_by(side[order].astype(np.int64), d_sum, CLASSES + 1).T for side in batch[:-1]]
+    rows, forks, second, odds = vocabulary.forks(batch[-2][order])
+    at_fork, context = weights["forks"].take(forks, axis=0), hidden.take(rows, axis=0)
+    misses = (sigmoid(odds + np.einsum("ij,ij->i", at_fork, context)) - second)[:, None]
+    add_rows(d_hidden, rows, misses * at_fork)
+    d_hidden *= 1 - hidden * hidden
+    d_sum = np.ascontiguousarray(d_hidden.T, np.float64)
+    neighbours, slots = np.split(batch[:-2].take(order, axis=1).astype(np.int64), 2)
+    d_embedding = [sum_by(side, d_sum, CLASSES + 1).T for side in neighbours]
     totals = {"embedding": np.array(d_embedding, hidden.dtype), "output": d_output, "bias": d_bias}
-    return {name: total / len(order) for name, total in totals.items()}
+    by_row = {"slots": (slots.ravel(), np.tile(d_hidden, (len(slots), 1))), "forks": (forks, misses * context)}
+    return {name: total / len(order) for name, total in totals.items()}, by_row
 
 
 def _forward(weights: Weights, batch: np.ndarray) -> tuple[np.ndarray, ...]:
     """The examples' order by group, and in that order the hidden units, right choices and logits of both levels."""
     order = np.argsort(batch[-1] // GROUPS, kind="stable")
-    *neighbours, own = batch.take(order, axis=1).astype(np.int64)
-    sides = zip(weights["embedding"], neighbours, strict=True)
-    hidden = np.tanh(sum(table.take(classes, axis=0) for table, classes in sides))
+    *neighbours, _, own = batch.take(order, axis=1).astype(np.int64)
+    sides = zip([*weights["embedding"], *[weights["slots"]] * len(NEIGHBOURS)], neighbours, strict=True)
+    hidden = np.tanh(sum(table.take(rows, axis=0) for table, rows in sides))
     choices, logits = np.array(np.divmod(own, GROUPS)), np.empty((2, GROUPS, len(order)), hidden.dtype)
     for layer, level, rows in _layers(choices):
         np.add(weights["output"][layer] @ hidden[rows].T, weights["bias"][layer], out=logits[level, :, rows])

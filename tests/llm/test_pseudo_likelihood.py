@@ -16,6 +16,7 @@ from tests.llm.corpus import documents, odd_rows, prose, tally
 from tests.support import rows_of
 
 WORDS = prose(0, 50)
+VOCABULARY = Vocabulary(np.arange(5000), 2 + 100_000 // np.arange(1, 5001), unlisted_tokens=9, unlisted_count=9)
 
 
 def sentence(seed: int, length: int = 400) -> list[str]:
@@ -24,7 +25,7 @@ def sentence(seed: int, length: int = 400) -> list[str]:
 
 
 def random_weights() -> dict[str, np.ndarray]:
-    shapes = window_network.initial_weights(Vocabulary(np.arange(3), np.full(3, 2), 0, 0))
+    shapes = window_network.initial_weights(VOCABULARY)
     return {name: np.random.default_rng(1).normal(size=own.shape) for name, own in shapes.items()}
 
 
@@ -43,31 +44,63 @@ def test_held_out_text_is_predicted_from_both_sides_and_shuffled_text_is_not(spa
 
 def test_a_score_is_the_sum_over_each_token_masked_in_turn(spark, model):
     words, total = [*sentence(1, 6), "unheard"], 0
-    classes, shares = model.vocabulary.look_up(window_network.tokens_of(pa.array(words)))
-    padded, (embedding, output, bias) = [CLASSES, CLASSES, *classes, CLASSES, CLASSES], model.weights.values()
+    tokens = window_network.tokens_of(pa.array(words))
+    # Each of these words has a class to itself, which leaves no choice within it.
+    classes, hashes = model.vocabulary.look_up(tokens)[0], [0, 0, *tokens.hashes.tolist(), 0, 0]
+    padded = [CLASSES, CLASSES, *classes, CLASSES, CLASSES]
+    embedding, output, bias, slots, _ = model.weights.values()
     for at, own in enumerate(classes):
-        hidden = np.tanh(embedding[range(4), padded[at : at + 2] + padded[at + 3 : at + 5]].sum(axis=0))
+        sides = enumerate([at, at + 1, at + 3, at + 4])
+        read = [embedding[side, padded[near]] + slots[(hashes[near] >> 16 * side) % 2**16] for side, near in sides]
+        hidden = np.tanh(sum(read))
         for layer, choice in ((-1, own // 32), divmod(own, 32)):
             odds = np.exp(output[layer] @ hidden + bias[layer, :, 0])
             total += np.log(odds[choice] / odds.sum())
     between_others = documents(spark, [(1, "before"), (2, " ".join(words)), (3, "after")]).coalesce(1)
     scored = pseudo_likelihoods(between_others, model)
-    assert rows_of(scored, "doc_id", "log_likelihood")[1] == (2, pytest.approx(total + shares.sum(), rel=1e-4))
+    assert rows_of(scored, "doc_id", "log_likelihood")[1] == (2, pytest.approx(total, rel=1e-4))
+
+
+def test_words_exchanged_within_their_classes_lower_the_score(spark):
+    # Made-up phrases, garbled for the test with words that are just as frequent.
+    phrases = [[f"{letter}{number}" for letter in "abcd"] for number in range(1023)]
+    trained = pseudo_likelihood.train(documents(spark, enumerate(map(" ".join, phrases * 400))))
+    words = np.ravel(phrases)
+    classes = trained.vocabulary.look_up(window_network.tokens_of(pa.array(words)))[0]
+    mates, garbled = np.argsort(classes).reshape(-1, 4), words.copy()
+    assert (classes[mates] == classes[mates[:, :1]]).all()
+    garbled[mates] = words[np.roll(mates, 1, axis=1)]
+    given = documents(spark, enumerate(map(" ".join, [*phrases, *garbled.reshape(-1, 4)])))
+    scores = [score for _, score in rows_of(pseudo_likelihoods(given, trained), "doc_id", "log_likelihood")]
+    right, wrong = np.reshape(scores, (2, -1))
+    assert np.mean(right > wrong + 0.1) > 0.95
 
 
 def test_the_probabilities_of_all_tokens_add_up_to_one():
-    vocabulary = Vocabulary(np.arange(5000), 2 + 100_000 // np.arange(1, 5001), unlisted_tokens=9, unlisted_count=9)
-    classes, shares = vocabulary.look_up(Words(b"", None, None, np.arange(5010, dtype=np.uint64), None))
-    batch = np.vstack([np.full((4, len(classes)), 17), classes])
-    assert np.exp(log_probabilities(random_weights(), batch) + shares).sum() == pytest.approx(1)
+    classes, entries = VOCABULARY.look_up(Words(b"", None, None, np.arange(5010, dtype=np.uint64), None))
+    batch = np.vstack([np.full((8, len(classes)), 17), entries, classes])
+    assert np.exp(log_probabilities(random_weights(), VOCABULARY, batch)).sum() == pytest.approx(1)
+
+
+def test_the_untrained_network_gives_each_token_its_share_of_the_counts():
+    batch = examples(VOCABULARY, Words(b"", None, None, np.arange(5010, dtype=np.uint64), np.array([0, 5010])))
+    counts = np.append(2 + 100_000 // np.arange(1, 5001), np.ones(10))
+    logs = log_probabilities(window_network.initial_weights(VOCABULARY), VOCABULARY, batch)
+    assert np.exp(logs) == pytest.approx(counts / counts.sum(), rel=1e-4)
 
 
 def test_gradients_match_finite_differences():
     random, weights = np.random.default_rng(2), random_weights()
-    batch = examples(random.integers(CLASSES, size=300), np.array([0, 1, 1, 300]))
-    for name, gradient in window_network.gradients(weights, batch).items():
+    hashes = random.integers(5010, size=300, dtype=np.uint64)
+    batch = examples(VOCABULARY, Words(b"", None, None, hashes, np.array([0, 1, 1, 300])))
+    whole, by_row = window_network.gradients(weights, VOCABULARY, batch)
+    for name, (rows, values) in by_row.items():
+        np.add.at(whole.setdefault(name, np.zeros_like(weights[name])), rows, values / 300)
+    assert whole.keys() == weights.keys()
+    for name, gradient in whole.items():
         nudge = 1e-6 * random.normal(size=gradient.shape)
-        up, down = (log_probabilities({**weights, name: weights[name] + sign * nudge}, batch) for sign in (1, -1))
+        nudged = ({**weights, name: weights[name] + sign * nudge} for sign in (1, -1))
+        up, down = (log_probabilities(own, VOCABULARY, batch) for own in nudged)
         assert (down - up).mean() == pytest.approx(2 * (gradient * nudge).sum(), rel=1e-5)
 
 
