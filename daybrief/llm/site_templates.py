@@ -6,30 +6,33 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybrief.llm.article import article_text
 from daybrief.llm.batches import map_texts, slices
-from daybrief.llm.columns import url_host, whole_text
+from daybrief.llm.columns import url_host, url_path, whole_text
 from daybrief.llm.markup import parse
-from daybrief.operators.skew import lookup_join
+from daybrief.operators.skew import lookup_join, lookup_joins
 from daybrief.storage.workspace import materialize
 
-# A subtree is part of a site's template if it is on this many of the host's distinct pages, and on this share.
+# A subtree is part of a site's template if it is on this many of the site's distinct pages, and on this share.
 MIN_PAGES = 4
 MIN_SHARE = 0.1
 
-# Stands among each page's subtrees, so that the same aggregation counts the host's pages. Real hashes are positive.
+# Stands among each page's subtrees, so that the same aggregation counts the site's pages. Real hashes are positive.
 _ANY_PAGE = -1
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Each ``host`` that has a ``template``: its recurring subtrees, each with the ``share`` of pages that it is on.
+    """Each ``site`` that has a ``template``: its recurring subtrees, each with the ``share`` of pages that it is on.
 
-    Pages with the same article count once, so that copies do not make a template of it. Counts are by host and
-    subtree together, which spreads a large host over all tasks. A template has at most ``1 / min_share`` times as many
-    subtrees as the host's average page, whatever the number of pages. Pages without a host belong to no site.
+    Every host is a site, and so is each of its top folders, such as ``one.example/de/``: a section or language has
+    boxes of its own, however small a part of the host it is.
+
+    Pages with the same article count once, so that copies do not make a template of it. Counts are by site and
+    subtree together, which spreads a large site over all tasks. A template has at most ``1 / min_share`` times as many
+    subtrees as the site's average page, whatever the number of pages. Pages without a host belong to no site.
     """
 
     def outline(texts: pa.Array) -> list:
@@ -39,22 +42,23 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             subtrees.append([_ANY_PAGE, *{element.digest for element in page.elements if element.is_block}])
         return [pa.array(articles, pa.int64()), pa.array(subtrees, pa.list_(pa.int64()))]
 
-    hosted = pages.select(url_host().alias("host"), whole_text("html").alias("text")).where("host != ''")
+    hosted = pages.select(*_sites(), whole_text("html").alias("text")).where("host != ''")
     outlined = map_texts(hosted, outline, "article long, subtrees array<long>")
-    uses = outlined.select("host", "article", F.explode("subtrees").alias("subtree")).distinct()
-    counts = materialize(uses.groupBy("host", "subtree").count().where(F.col("count") >= min_pages))
-    totals = counts.where(F.col("subtree") == _ANY_PAGE).selectExpr("host", "count AS pages")
-    shares = lookup_join(counts.where(F.col("subtree") != _ANY_PAGE), totals, "host")
+    sited = outlined.withColumn("site", F.explode(F.array("host", "section"))).where("site IS NOT NULL")
+    uses = sited.select("site", "article", F.explode("subtrees").alias("subtree")).distinct()
+    counts = materialize(uses.groupBy("site", "subtree").count().where(F.col("count") >= min_pages))
+    totals = counts.where(F.col("subtree") == _ANY_PAGE).selectExpr("site", "count AS pages")
+    shares = lookup_join(counts.where(F.col("subtree") != _ANY_PAGE), totals, "site")
     recurring = shares.withColumn("share", F.expr("count / pages")).where(F.col("share") >= min_share)
-    return recurring.groupBy("host").agg(F.collect_list(F.struct("subtree", "share")).alias("template"))
+    return recurring.groupBy("site").agg(F.collect_list(F.struct("subtree", "share")).alias("template"))
 
 
 def main_texts(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every row; by default with the ``site_templates`` of these pages.
 
-    The host's template is deleted, and so is what the markup itself calls a menu, advert, form, comment or the like,
-    since that often changes from page to page. If the page marks its article, only that is read. References are
-    decoded, and all white space between words and blocks becomes one space.
+    The templates of the page's host and section are deleted, and so is what the markup itself calls a menu, advert,
+    form, comment or the like, since that often changes from page to page. If the page marks its article, only that is
+    read. References are decoded, and all white space between words and blocks becomes one space.
 
     Null and empty pages give an empty text; broken, deep and long ones are read to their end. A page that is nothing
     but template keeps its text. Null and repeated ids pass through. An empty table gives no rows; other columns are
@@ -64,11 +68,20 @@ def main_texts(pages: DataFrame, templates: DataFrame | None = None) -> DataFram
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             texts = []
-            for html, template in zip(part["text"].to_pylist(), part["template"].to_pylist(), strict=True):
-                shares = {entry["subtree"]: entry["share"] for entry in template or ()}
-                texts.append(article_text(parse(html), shares))
+            for row in part.select(["text", "host_template", "section_template"]).to_pylist():
+                shares = {entry["subtree"]: entry["share"] for entry in row["host_template"] or ()}
+                for entry in row["section_template"] or ():
+                    shares[entry["subtree"]] = max(entry["share"], shares.get(entry["subtree"], 0))
+                texts.append(article_text(parse(row["text"]), shares))
             yield part.select(["page_id", "url"]).append_column("text", pa.array(texts, part["text"].type))
 
-    rows = pages.select("page_id", "url", whole_text("html").alias("text"), url_host().alias("host"))
+    rows = pages.select("page_id", "url", whole_text("html").alias("text"), *_sites())
     known = materialize(site_templates(pages)) if templates is None else templates
-    return lookup_join(rows, known, "host", "left").mapInArrow(extract, rows.drop("host").schema)
+    lookups = {key: known.selectExpr(f"site AS {key}", f"template AS {key}_template") for key in ("host", "section")}
+    return lookup_joins(rows, lookups, "left").mapInArrow(extract, rows.drop(*lookups).schema)
+
+
+def _sites() -> tuple[Column, Column]:
+    """The ``host`` of ``url``, and as ``section`` the host with the path's first folder, or null if there is none."""
+    folder = F.nullif(F.regexp_extract(url_path(), "^/[^/]+/", 0), F.lit(""))
+    return url_host().alias("host"), F.concat(url_host(), folder).alias("section")

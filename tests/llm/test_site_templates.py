@@ -70,6 +70,19 @@ def test_boxes_that_take_turns_are_template_too(spark):
     assert texts_of(spark, rows) == articles
 
 
+def test_a_small_section_of_a_host_has_its_own_template(any_size):
+    parts = [("shop", "<div>Free delivery</div>")] * 5 + [("de", "<p>Nur auf Deutsch</p>")] * 20 + [("en", "")] * 55
+    articles = [text_of(number, 30) for number in range(len(parts))]
+    rows = [
+        (f"https://one.example/{section}/{at}", site_page(at, f"{box}<p>{articles[at]}</p>"))
+        for at, (section, box) in enumerate(parts)
+    ]
+    quotes = [(f"https://one.example/{path}", site_page(0, "<p>Nur auf Deutsch")) for path in ("en/q", "fr/q", "q", "")]
+    elsewhere = ("https://two.example/de/q", "<p>Nur auf Deutsch<p>Gast")
+    expected = [*articles, *["Nur auf Deutsch"] * 4, "Nur auf Deutsch Gast"]
+    assert texts_of(any_size, [*rows, *quotes, elsewhere]) == expected
+
+
 def test_copies_of_a_page_and_quoted_paragraphs_are_no_template(spark):
     articles = [["Copied", "story"]] * 40 + [[text_of(at, 9), *["A saying"] * (at % 3 == 0)] for at in range(15)]
     rows = [("https://one.example/", site_page(0, "<p>" + "<p>".join(own))) for own in articles]
