@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybrief.functions.counts import LIKE, VIEW, count_likes, count_views, is_action, totals
+from daybrief.functions.counts import LIKE, VIEW, count_likes, count_views, is_action
 from daybrief.functions.ratios import ctr
 from daybrief.functions.text import UNKNOWN
 from daybrief.functions.time import duration, seconds_between, slot_start
@@ -28,19 +28,23 @@ def post_reactions(feed: DataFrame) -> DataFrame:
 
 
 def top_posts(feed: DataFrame, posts: DataFrame, places: int) -> DataFrame:
-    """Each day's most viewed posts. Spark applies the limit in every task before it brings a day together."""
-    daily = (
-        action_counts(post_reactions(feed), "event_date", "post_id")
-        .groupBy("event_date", "post_id")
-        .agg(*totals("views", "likes"), F.count_if(F.col("views") > 0).alias("viewers"))
-        .where(F.col("viewers") > 0)
-    )
+    """Each day's most viewed posts. Spark applies the limit in every task before it brings a day together.
+
+    Viewers do not decide a place, and counting them takes an entry per post and user, nearly one for every event. So
+    they are counted in a second pass, once the winners are known.
+    """
+    reactions, keys = post_reactions(feed), ["event_date", "post_id"]
+    daily = reactions.groupBy(*keys).agg(count_views(), count_likes()).where(F.col("views") > 0)
     ranking = Window.partitionBy("event_date").orderBy(F.desc("views"), F.desc("likes"), "post_id")
     top = materialize(daily.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places))
+    per_viewer = action_counts(reactions.where(is_action(VIEW)).join(top, keys, "semi"), *keys)
+    reach = per_viewer.groupBy(*keys).agg(F.count("*").alias("viewers"))
     # Titles are long, so the catalogue is cut down to the winners before its copies are removed.
     details = posts.join(top, "post_id", "semi").select("post_id", "topic", "title").distinct()
-    return top.join(details, "post_id", "left").select(
-        "event_date", "place", "post_id", "topic", "title", "views", "viewers", "likes", ctr()
+    return (
+        top.join(reach, keys)
+        .join(details, "post_id", "left")
+        .select("event_date", "place", "post_id", "topic", "title", "views", "viewers", "likes", ctr())
     )
 
 

@@ -9,7 +9,16 @@ from pyspark.sql import functions as F
 from daybrief.operators import histograms, skew
 from daybrief.plans import audience, content, ingest, kpis, messenger, report, retention
 from daybrief.storage.workspace import materialize, small_table
-from tests.support import AS_IF_LARGE, plan_of, plans_from_now_on, rows_of, sample_data, session_with
+from tests.support import (
+    AS_IF_LARGE,
+    action,
+    plan_of,
+    plans_from_now_on,
+    rows_of,
+    sample_data,
+    session_with,
+    write_tables,
+)
 
 
 def steps(plan: str, operator: str) -> int:
@@ -78,6 +87,22 @@ def test_jobs_of_several_steps_do_not_pass_over_the_logs_more_often(large, job,
     assert len(list(filter(reads_a_log.search, final_plans(large, job)))) == passes
 
 
+def test_posts_are_ranked_without_an_entry_per_user(large, tmp_path):
+    viewers = {1: [1, 1, 1, 2], 2: [3, 4, 5], 3: [6, 7]}
+    views = [action(user, "view", "03-01 10:00", post) for post in viewers for user in viewers[post]]
+    others = [action(8, "like", "03-01 11:00"), action(None, "view", "03-01 11:00"), action(9, "view", "03-02 10:00")]
+    executed = plans_from_now_on(large)
+    top = content.top_posts_daily(large, write_tables(tmp_path, feed_actions=views + others), places=2)
+
+    assert rows_of(top, "place", "post_id", "views", "viewers", "likes") == [
+        (1, 1, 1, 1, 0),
+        (1, 1, 4, 2, 1),
+        (2, 2, 3, 3, 0),
+    ]
+    (ranking,) = (plan for plan in executed() if "row_number" in plan)
+    assert not re.search(r"^Keys .*user_id", ranking, re.MULTILINE)
+
+
 def test_ranking_steps_take_their_edges_from_where_they_were_placed(large):
     passes = [plan for plan in final_plans(large, messenger.messenger_influence_rank) if "InMemoryTableScan" in plan]
     assert len(passes) > 2
