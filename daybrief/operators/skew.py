@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A key is hot if it has more than one task's share of the rows, but never with fewer than the first of these numbers
@@ -20,6 +21,10 @@ HOT_KEYS_PER_TASK = 8
 # Salts are hashed to partitions, so a handful of them would land unevenly.
 MIN_SALTS = 128
 
+# A task of a large join sorts about this many rows at most. The session setting overrides it.
+JOIN_TASK_ROWS = 500_000
+JOIN_TASK_ROWS_SETTING = "spark.daybrief.joinTaskRows"
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size, as Spark knows it, is within ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -29,22 +34,26 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The values of ``key``, possibly including null, that have too many rows for one task."""
-    always = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    counts, ways = rows.groupBy(key).agg(F.count("*").alias("key_rows")), _ways(rows)
-    share = counts.agg(F.greatest(F.sum("key_rows") / ways, F.lit(MIN_HOT_KEY_ROWS))).scalar()
-    hot = counts.where(F.col("key_rows") >= F.least(share, F.lit(always)))
-    return [row[key] for row in hot.orderBy(F.desc("key_rows")).limit(HOT_KEYS_PER_TASK * ways).collect()]
+    return _census(rows, key)[0]
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner", tasks: int | None = None
+) -> DataFrame:
     """An inner or left join that spreads the rows of ``hot`` keys over all tasks and copies their lookup rows.
 
     The salt is a hash of the row and of its input partition. That also splits a mass of exact copies, and a
-    task that is run again sends every row to the same place.
+    task that is run again sends every row to the same place. Unless ``tasks`` is given, Spark chooses their number.
     """
+
+    def join(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.join(right, list(keys), how)
+
     if not hot:
-        return rows.join(lookup, key, how)
-    return with_salt(rows, key, hot).join(with_every_salt(lookup, key, hot), [key, "salt"], how).drop("salt")
+        return join(rows, lookup, key)
+    return join(with_salt(rows, key, hot), with_every_salt(lookup, key, hot), key, "salt").drop("salt")
 
 
 def with_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
@@ -71,10 +80,34 @@ def lookup_joins(rows: DataFrame, lookups: Mapping[str, DataFrame], how: str = "
         if fits_broadcast(lookup):
             joined = joined.join(F.broadcast(lookup), key, how)
         else:
-            joined = salted_join(joined, lookup, key, hot_keys(rows, key), how)
+            hot, total = _census(rows, key)
+            joined = salted_join(joined, lookup, key, hot, how, _join_tasks(rows.sparkSession, total))
     return joined
 
 
+def _census(rows: DataFrame, key: str) -> tuple[list, int]:
+    """The hot keys and the number of all rows, from one pass."""
+    always = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
+    counts, ways = rows.groupBy(key).agg(F.count("*").alias("key_rows")), _ways(rows)
+    total = counts.agg(F.sum("key_rows")).scalar()
+    share = F.greatest(total / ways, F.lit(MIN_HOT_KEY_ROWS))
+    hot = counts.where(F.col("key_rows") >= F.least(share, F.lit(always)))
+    heaviest = hot.orderBy(F.desc("key_rows")).limit(HOT_KEYS_PER_TASK * ways)
+    # A list drops nulls, so each key is wrapped in a struct.
+    ((found, row_count),) = heaviest.agg(F.collect_list(F.struct(key))).select("*", total).collect()
+    return [row[key] for row in found], row_count or 0
+
+
+def _join_tasks(spark: SparkSession, row_count: int) -> int | None:
+    """The tasks that a join of so many rows needs, or None if one per core is enough.
+
+    Spark merges partitions by their compressed size, and so gives one task millions of narrow rows to sort.
+    """
+    needed = math.ceil(row_count / int(spark.conf.get(JOIN_TASK_ROWS_SETTING, str(JOIN_TASK_ROWS))))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(needed, configured) if needed > min(spark.sparkContext.defaultParallelism, configured) else None
+
+
 def _is_hot(key: str, hot: Sequence) -> Column:
     return F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
 

@@ -126,6 +126,18 @@ def test_a_large_lookup_spreads_hot_keys_and_changes_no_row(large, how):
     assert rows_of(joined) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("with_hot_keys", [False, True])
+def test_the_tasks_of_a_large_lookup_follow_the_number_of_rows(spark, with_hot_keys):
+    session = session_with(spark, {**AS_IF_LARGE, "spark.daybrief.joinTaskRows": 1000})
+    rows = skewed(session) if with_hot_keys else session.range(30_000).selectExpr("id + 1 AS key")
+    lookup = session.range(0, 30_000, 2).selectExpr("id AS key", "-id AS detail")
+    joined = skew.lookup_join(rows, lookup, "key", "left")
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+
+    assert max(sizes) < 2500
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key", "left"))
+
+
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark):
     session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "20kb"})
     small, big = (materialize(session.range(rows).toDF("key")) for rows in (100, 100_000))
