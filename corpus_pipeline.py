@@ -2,6 +2,7 @@
 
 Every stage takes the documents that the one before it kept. All but the last only drop rows, and leave the others as
 they are, with all their columns under any names. Each turns an empty table into an empty table and reads texts whole.
+Those that run Python set the size of the session's Arrow batches, unless it is set already.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daybrief.cli import main
 from daybrief.llm import byte_bpe, jobs
+from daybrief.llm.batches import limit_batches
 from daybrief.llm.decontamination import drop_contaminated
 from daybrief.llm.exact_dedup import drop_exact_copies
 from daybrief.llm.near_dedup import drop_near_copies
@@ -23,6 +25,7 @@ from daybrief.storage.workspace import materialize
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a network trained on the folder's labelled documents calls toxic. Null and empty texts stay."""
+    limit_batches(spark)
     return drop_toxic(docs, jobs.toxicity_model(spark, sf_dir))
 
 
@@ -33,16 +36,19 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts linked by 80% of their five-word shingles, keep one row with the smallest id. Wordless texts stay."""
+    limit_batches(spark)
     return drop_near_copies(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that holds a passage of the folder's benchmark. Null and empty texts stay."""
+    limit_batches(spark)
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``doc_id``, ``token_ids``, ``n_tokens`` and the digest of what the ids decode to. Null is empty."""
+    limit_batches(spark)
     encoded = byte_bpe.encode(docs, byte_bpe.ByteBpe.from_file(vocabulary_file(jobs.BYTE_RANKS)), decoded=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "token_ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))

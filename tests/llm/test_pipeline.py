@@ -8,7 +8,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import documents, odd_rows, sample_sql, text_of
-from tests.support import sample_data
+from tests.support import sample_data, session_with
 
 
 def test_each_stage_removes_its_planted_case_and_clean_documents_come_out_encoded(spark, tmp_path):
@@ -38,3 +38,18 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, name, stage):
     assert result.where("doc_id = 77").count() == 1
     assert result.dtypes == given.dtypes or name == "byte_bpe"
     assert stage(spark, given.limit(0), sample_data("sf0.001")).isEmpty()
+
+
+@pytest.mark.parametrize(("chosen", "most"), [(None, 4 << 20), (500_000, 1 << 19)])
+def test_texts_reach_python_in_small_batches_or_in_those_of_the_callers_choice(spark, chosen, most):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    session = session_with(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": chosen} if chosen else {})
+    docs = session.range(0, 1200, numPartitions=1).selectExpr("id AS doc_id", "repeat('word ', 2000) AS text")
+    corpus_pipeline.tokenize(session, docs, sample_data("sf0.001"))
+    batches = docs.mapInArrow(sizes, "rows long, size long").collect()
+
+    assert sum(batch.rows for batch in batches) == 1200
+    assert max(batch.size for batch in batches) < most
