@@ -69,7 +69,7 @@ def write_tables(folder: Path | str, **tables: Iterable[tuple]) -> str:
 def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     """Execute DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in [*TABLES, "pages"] if Path(data_dir, "pages.parquet").exists() else TABLES:
         path = Path(data_dir, f"{table}.parquet")
         connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection.execute(statement)
