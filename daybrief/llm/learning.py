@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 
 Weights = dict[str, np.ndarray]
-# For each table some row numbers, which may repeat, and a gradient for each.
+# For each table some row numbers, which may repeat, and a gradient for each. Several lists of them may share these.
 RowGradients = dict[str, tuple[np.ndarray, np.ndarray]]
 
+_CACHE_LINE_BYTES = 64
+# This many rows stay in the processor's cache while their columns are added to one after the other.
+_BLOCK_ROWS = 4096
+
 
 class Adam:
     """The Adam optimiser (Kingma and Ba, 2015). It changes the weights that it is given in place."""
@@ -39,19 +44,66 @@ class RowAdagrad:
     def step(self, gradients: RowGradients, rate: float) -> None:
         """Move against the gradients, in place."""
         for name, (rows, gradient) in gradients.items():
-            _add_at(self._squares[name], rows, np.einsum("ij,ij->i", gradient, gradient))
-            add_rows(self._weights[name], rows, gradient * (-rate / np.sqrt(self._squares[name][rows]))[:, None])
+            lists, squares, norms = np.atleast_2d(rows), self._squares[name], np.einsum("ij,ij->i", gradient, gradient)
+            for some in lists:
+                np.add.at(_native(squares), some, _native(norms))
+            for some in lists:
+                add_rows(self._weights[name], some, scale_rows(gradient, -rate / np.sqrt(squares.take(some))))
+
+
+def aligned_copy(weights: Weights) -> Weights:
+    """The weights in arrays that start on a cache line, so that looking up a row fetches as few lines as possible."""
+    copies = {}
+    for name, values in weights.items():
+        room = np.empty(values.nbytes + _CACHE_LINE_BYTES, np.uint8)
+        copies[name] = np.ndarray(values.shape, values.dtype.type, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+        copies[name][...] = values
+    return copies
+
+
+@contextmanager
+def small_buffers() -> Iterator[None]:
+    """Have numpy broadcast over rows of a few thousand numbers where they lie, instead of copying them to a buffer."""
+    with np.errstate():
+        np.setbufsize(2048)
+        yield
+
+
+def scale_rows(values: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    """Each row times its factor. Broadcasting is slower on short rows."""
+    return np.einsum("ij,i->ij", values, factors)
+
+
+def sum_rows(lists: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """For each list of row numbers, the values added up by them in double precision: ``[list, size, column]``."""
+    columns = np.ascontiguousarray(_paired(values).T)
+    columns = columns.astype(np.result_type(columns.dtype, np.float64))
+    result = np.empty((len(lists), size, values.shape[1]), values.dtype)
+    for table, rows in zip(result, lists, strict=True):
+        sums = np.zeros((len(columns), size), columns.dtype)
+        for totals, column in zip(sums, columns, strict=True):
+            np.add.at(totals, rows, column)
+        _paired(table)[...] = sums.T
+    return result
 
 
 def add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """Add the values to these rows of a contiguous table. Rows may repeat."""
-    width = table.shape[1]
-    _add_at(table.ravel(), (rows[:, None] * width + np.arange(width)).ravel(), values.ravel())
+    """Add the values to these rows of a contiguous table of floats. Rows may repeat."""
+    totals, columns = _paired(table).T, _paired(np.ascontiguousarray(values)).T
+    for start in range(0, len(rows), _BLOCK_ROWS):
+        some = rows[start : start + _BLOCK_ROWS]
+        for total, column in zip(totals, columns[:, start : start + _BLOCK_ROWS], strict=True):
+            np.add.at(total, some, column)
+
+
+def _paired(table: np.ndarray) -> np.ndarray:
+    """A view with two columns to a complex number, if their count is even. Both are then added at the price of one."""
+    return _native(table if table.shape[1] % 2 else table.view(np.result_type(table.dtype, np.complex64)))
 
 
-def _add_at(totals: np.ndarray, index: np.ndarray, values: np.ndarray) -> None:
-    # Unpickled arrays carry a copy of their dtype, and numpy's fast loop takes only the original.
-    np.add.at(totals.view(totals.dtype.type), index, values.view(values.dtype.type))
+def _native(values: np.ndarray) -> np.ndarray:
+    # Unpickled arrays carry a copy of their dtype, and the fast loop of ``np.add.at`` takes only the original.
+    return values.view(values.dtype.type)
 
 
 def normal(random: np.random.Generator, scale: float, *shape: int) -> np.ndarray:

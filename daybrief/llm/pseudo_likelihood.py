@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from daybrief.llm.batches import map_texts, slices, to_lists
 from daybrief.llm.columns import text_hash, whole_text
-from daybrief.llm.learning import Adam, RowAdagrad, Weights
+from daybrief.llm.learning import Adam, RowAdagrad, Weights, aligned_copy, small_buffers
 from daybrief.llm.window_network import (
     TOKEN_TABLES,
     UNLISTED,
     Vocabulary,
+    dealt,
     examples,
     gradients,
     initial_weights,
@@ -80,14 +81,16 @@ def pseudo_likelihoods(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A null or blank text has no tokens, a log likelihood of 0 and a null perplexity. Long texts are scored whole. Null
     and repeated ids pass through. An empty table gives no rows; other columns are ignored.
     """
-    vocabulary, weights, tail = model
+    vocabulary, sent, tail = model
+    weights = {}
 
     def score(texts: pa.Array) -> list:
+        if not weights:
+            weights.update(aligned_copy(sent))
         tokens = tokens_of(texts)
-        masked, counts, logs = examples(vocabulary, tokens), np.diff(tokens.offsets), np.empty(len(tokens.hashes))
-        for start in range(0, len(logs), BATCH_TOKENS):
-            some = slice(start, start + BATCH_TOKENS)
-            logs[some] = log_probabilities(weights, vocabulary, masked[:, some])
+        masked, counts = examples(vocabulary, tokens), np.diff(tokens.offsets)
+        with small_buffers():
+            logs = log_probabilities(weights, vocabulary, masked)
         owners, unlisted = np.repeat(np.arange(len(counts)), counts), (masked[-1] == UNLISTED) & vocabulary.has_tail
         sums = np.bincount(owners, logs, len(counts)).astype(np.float64)
         return [counts, sums, _tallies(owners[unlisted], tokens.hashes[unlisted], len(counts))]
@@ -149,15 +152,14 @@ def _trained_further(model: LanguageModel, texts: DataFrame, rate: float) -> Lan
     vocabulary, before = model.vocabulary, model.weights
 
     def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = {name: values.copy() for name, values in before.items()}
+        weights = aligned_copy(before)
         optimiser = Adam({name: values for name, values in weights.items() if name not in TOKEN_TABLES})
         row_optimiser, seen = RowAdagrad({name: weights[name] for name in TOKEN_TABLES}), 0
         for part in slices(batches):
             tokens = tokens_of(part["text"])
-            masked = examples(vocabulary, tokens)
-            steps = -(-len(tokens.hashes) // BATCH_TOKENS)
-            for step in range(steps):
-                whole, by_row = gradients(weights, vocabulary, np.ascontiguousarray(masked[:, step::steps]))
+            for batch in dealt(examples(vocabulary, tokens), BATCH_TOKENS):
+                with small_buffers():
+                    whole, by_row = gradients(weights, vocabulary, batch)
                 optimiser.step(whole, rate)
                 row_optimiser.step(by_row, _TOKEN_RATE_FACTOR * rate)
             seen += len(tokens.hashes)

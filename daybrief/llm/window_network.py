@@ -10,14 +10,17 @@ tokens, do the counts decide. That is a true distribution over the whole vocabul
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
+from operator import iadd
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 from daybrief.llm.batches import offsets_of
-from daybrief.llm.learning import RowGradients, Weights, add_rows, normal, sigmoid, sum_by
+from daybrief.llm.learning import RowGradients, Weights, normal, scale_rows, sigmoid, sum_rows
 from daybrief.llm.words import Words, plain_words
 
 NEIGHBOURS = (-2, -1, 1, 2)
@@ -36,12 +39,30 @@ TOKEN_TABLES = ("slots", "forks")
 # The class that the network sees beyond either end of a text.
 _EDGE = CLASSES
 
+# The logits of this many examples fit the processor's cache. With a power of two, their rows would collide in it.
+_SCORED_AT_ONCE = 4000
+
 
 def tokens_of(texts: pa.Array) -> Words:
     """Lower-case words and runs of punctuation."""
     return plain_words(texts, punctuation=True)
 
 
+class Paths(NamedTuple):
+    """Every halving on the ways of some entries down their classes' trees, level by level from the ``offsets`` on.
+
+    Each has the entry's position, the fork, whether the entry is in the second half, and the log odds of that half by
+    the counts. A fork has the number of the entry with which its second half begins. The ``rows`` of a level are the
+    first ones of the level above.
+    """
+
+    rows: np.ndarray
+    forks: np.ndarray
+    second: np.ndarray
+    log_odds: np.ndarray
+    offsets: list[int]
+
+
 class Vocabulary:
     """The class of every token and its place within that class.
 
@@ -59,7 +80,9 @@ class Vocabulary:
                 end = min(np.searchsorted(before, before[first] + fair), len(counts))
                 classes[first:end], first = number, end
         self.class_counts = np.bincount(classes, np.append(counts, unlisted_count + 1), CLASSES)
-        self._classes, self._before, self._firsts = classes, before, np.searchsorted(classes, np.arange(CLASSES + 1))
+        self._classes, firsts = classes, np.searchsorted(classes, np.arange(CLASSES + 1))
+        self._depths = np.array([max(size - 1, 0).bit_length() for size in np.diff(firsts).tolist()], np.int8)
+        self._roots, self._branches, self._log_odds = _trees(firsts, before)
         self.size, self.unlisted_share = len(counts), 1 / (unlisted_count + 1)
         self.has_tail = bool(unlisted_count > unlisted_tokens)
 
@@ -68,34 +91,66 @@ class Vocabulary:
         entries = self._index.get_indexer(tokens.hashes.view(np.int64))
         return self._classes[entries], entries
 
-    def forks(self, entries: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Halve each entry's class until only the entry is left.
-
-        For every halving: the position in ``entries``, the fork, whether the entry is in the second half, and the log
-        odds of that half by the counts. A fork has the number of the entry with which its second half begins.
-        """
-        rows, classes, levels = np.arange(len(entries)), self._classes[entries], [np.empty((4, 0), np.int64)]
-        low, high = self._firsts[classes], self._firsts[classes + 1]
-        while len(undecided := np.flatnonzero(high - low > 1)):
-            rows, low, high = rows[undecided], low[undecided], high[undecided]
-            middle = (low + high) >> 1
-            levels.append((rows, low, middle, high))
-            second = entries[rows] >= middle
-            low, high = np.where(second, middle, low), np.where(second, high, middle)
-        rows, low, middle, high = np.concatenate(levels, axis=1)
-        split = self._before[middle]
-        odds = (self._before[high] - split) / (split - self._before[low])
-        return rows, middle, entries[rows] >= middle, np.log(odds.astype(np.float32))
+    def paths(self, entries: np.ndarray, classes: np.ndarray) -> Paths:
+        """Halve each entry's class until only the entry is left."""
+        depths = self._depths.take(classes)
+        deepest_first, levels = np.argsort(-depths, kind="stable"), np.bincount(depths)[:0:-1].cumsum()[::-1]
+        entries, reached = entries.take(deepest_first), self._roots.take(classes.take(deepest_first))
+        offsets = offsets_of(levels).tolist()
+        rows, forks, second = (np.empty(offsets[-1], kind) for kind in (np.int64, np.int64, bool))
+        for start, end in pairwise(offsets):
+            level, count = slice(start, end), end - start
+            rows[level], forks[level] = deepest_first[:count], reached[:count]
+            np.greater_equal(entries[:count], reached[:count], out=second[level])
+            reached = self._branches.take(2 * forks[level] + second[level])
+        return Paths(rows, forks, second, self._log_odds.take(forks), offsets)
+
+
+def _trees(firsts: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each class's first fork, and for every fork the next one in either half and the log odds of its second half.
+
+    Classes begin at the entries ``firsts``, and ``before`` sums the counts ahead of each entry. A way that ends above
+    its tree's last level goes on through fork 0, whose second half is certain.
+    """
+
+    def fork_of(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return np.where(high - low > 1, (low + high) >> 1, 0).astype(np.int32)
+
+    low, high = firsts[:-1], firsts[1:]
+    roots, branches, odds = fork_of(low, high), np.zeros((len(before), 2), np.int32), np.ones(len(before), np.float32)
+    while (divided := high - low > 1).any():
+        low, high = low[divided], high[divided]
+        middle = fork_of(low, high)
+        branches[middle] = np.column_stack([fork_of(low, middle), fork_of(middle, high)])
+        odds[middle] = (before[high] - before[middle]) / (before[middle] - before[low])
+        low, high = np.append(low, middle), np.append(middle, high)
+    odds[0] = np.inf
+    return roots, branches, np.log(odds)
 
 
 def examples(vocabulary: Vocabulary, tokens: Words) -> np.ndarray:
     """One column per token: the classes and then the slots of its neighbours within its text, its entry, its class."""
     classes, entries = vocabulary.look_up(tokens)
-    edges = np.repeat(tokens.offsets, max(map(abs, NEIGHBOURS)))
-    padded, hashes = np.insert(classes, edges, _EDGE), np.insert(tokens.hashes.view(np.int64), edges, 0)
-    at = np.flatnonzero(padded != _EDGE)
-    slots = [(hashes[at + shift] >> side * SLOT_BITS) & (SLOTS - 1) for side, shift in enumerate(NEIGHBOURS)]
-    return np.array([*(padded[at + shift] for shift in NEIGHBOURS), *slots, entries, classes], np.int32)
+    batch = np.empty((2 * len(NEIGHBOURS) + 2, len(classes)), np.int32)
+    for side, shift in enumerate(NEIGHBOURS):
+        near, slots = batch[side], batch[len(NEIGHBOURS) + side]
+        near[:] = np.roll(classes, -shift)
+        slots[:] = np.roll((tokens.hashes >> side * SLOT_BITS).astype(np.int32) & (SLOTS - 1), -shift)
+        at_edge = tokens.offsets[:, None] + np.arange(*sorted([0, -shift]))
+        at_edge = at_edge[(at_edge >= 0) & (at_edge < len(classes))]
+        near[at_edge], slots[at_edge] = _EDGE, 0
+    batch[-2], batch[-1] = entries, classes
+    return batch
+
+
+def dealt(batch: np.ndarray, size: int) -> list[np.ndarray]:
+    """Deal the examples like cards into the fewest batches of at most ``size``. They are reordered in place."""
+    count = -(-batch.shape[1] // size)
+    if not count:
+        return []
+    for row in batch:
+        np.concatenate([row[first::count].copy() for first in range(count)], out=row)
+    return np.array_split(batch, count, axis=1)
 
 
 def initial_weights(vocabulary: Vocabulary) -> Weights:
@@ -113,52 +168,92 @@ def initial_weights(vocabulary: Vocabulary) -> Weights:
 
 def log_probabilities(weights: Weights, vocabulary: Vocabulary, batch: np.ndarray) -> np.ndarray:
     """Of each example's own token, given only its neighbours. An unlisted token counts as seen once."""
-    order, hidden, choices, logits = _forward(weights, batch)
-    chosen = np.take_along_axis(logits, choices[:, None], axis=1)[:, 0]
-    result = np.empty(len(order), logits.dtype)
-    rows, forks, second, odds = vocabulary.forks(batch[-2][order])
-    odds = odds + np.einsum("ij,ij->i", weights["forks"].take(forks, axis=0), hidden.take(rows, axis=0))
-    within = -np.bincount(rows, np.logaddexp(0, np.where(second, -odds, odds)), len(order))
-    result[order] = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0) + within
+    # In order of class, a block of examples needs few softmaxes and few trees.
+    order = np.argsort(batch[-1].astype(np.int16), kind="stable")
+    by_class, result = batch.take(order, axis=1), np.empty(len(order), weights["output"].dtype)
+    for start in range(0, len(order), _SCORED_AT_ONCE):
+        block = slice(start, start + _SCORED_AT_ONCE)
+        result[order[block]] = _block_log_probabilities(weights, vocabulary, by_class[:, block].astype(np.int64))
     result[batch[-1] == UNLISTED] += np.log(vocabulary.unlisted_share)
     return result
 
 
+def _block_log_probabilities(weights: Weights, vocabulary: Vocabulary, batch: np.ndarray) -> np.ndarray:
+    hidden, choices, logits = _forward(weights, batch)
+    chosen = logits.take(_places(choices))
+    result = (chosen - np.log(np.exp(logits, out=logits).sum(axis=1))).sum(axis=0)
+    rows, forks, second, odds, offsets = vocabulary.paths(*batch[-2:])
+    if not len(rows):
+        return result
+    context, odds = hidden.take(rows[: offsets[1]], axis=0), odds.astype(hidden.dtype)
+    for start, end in pairwise(offsets):
+        at_fork = weights["forks"].take(forks[start:end], axis=0)
+        odds[start:end] += np.einsum("ij,ij->i", at_fork, context[: end - start])
+    odds *= 1 - 2 * second.view(np.int8)
+    return result - np.bincount(rows, np.logaddexp(0, odds), len(hidden))
+
+
 def gradients(weights: Weights, vocabulary: Vocabulary, batch: np.ndarray) -> tuple[Weights, RowGradients]:
     """Of the examples' mean negative log probability; for the ``TOKEN_TABLES``, row by row and of the sum."""
-    order, hidden, choices, logits = _forward(weights, batch)
-    errors = np.exp(logits, out=logits)
-    errors *= 1 / errors.sum(axis=1, keepdims=True)
-    errors[[[0], [1]], choices, np.arange(len(order))] -= 1
-    d_output, d_bias, d_hidden = (np.zeros_like(values) for values in (weights["output"], weights["bias"], hidden))
+    # Single bytes are sorted in linear time.
+    order = np.argsort((batch[-1] // GROUPS).astype(np.uint8), kind="stable")
+    batch = batch.take(order, axis=1).astype(np.int64)
+    hidden, choices, logits = _forward(weights, batch)
+    for one_level in logits:
+        np.exp(one_level, out=one_level)
+        one_level *= 1 / one_level.sum(axis=0)
+    errors = logits
+    errors.ravel()[_places(choices)] -= 1
+    d_output, d_bias = np.zeros_like(weights["output"]), np.zeros_like(weights["bias"])
+    d_levels = np.empty((2, *hidden.shape), hidden.dtype)
     for layer, level, rows in _layers(choices):
         own = errors[level, :, rows]
-        d_output[layer], d_bias[layer, :, 0] = own @ hidden[rows], own.sum(axis=1)
-        d_hidden[rows] += own.T @ weights["output"][layer]
-    rows, forks, second, odds = vocabulary.forks(batch[-2][order])
+        np.matmul(own, hidden[rows], out=d_output[layer])
+        np.add.reduce(own, axis=1, out=d_bias[layer, :, 0])
+        np.matmul(own.T, weights["output"][layer], out=d_levels[level, rows])
+    d_hidden = np.add(*d_levels, out=d_levels[0])
+    rows, forks, second, odds, offsets = vocabulary.paths(*batch[-2:])
     at_fork, context = weights["forks"].take(forks, axis=0), hidden.take(rows, axis=0)
-    misses = (sigmoid(odds + np.einsum("ij,ij->i", at_fork, context)) - second)[:, None]
-    add_rows(d_hidden, rows, misses * at_fork)
+    misses = sigmoid(odds + np.einsum("ij,ij->i", at_fork, context)) - second
+    _add_levels(d_hidden, rows, scale_rows(at_fork, misses), offsets)
     d_hidden *= 1 - hidden * hidden
-    d_sum = np.ascontiguousarray(d_hidden.T, np.float64)
-    neighbours, slots = np.split(batch[:-2].take(order, axis=1).astype(np.int64), 2)
-    d_embedding = [sum_by(side, d_sum, CLASSES + 1).T for side in neighbours]
-    totals = {"embedding": np.array(d_embedding, hidden.dtype), "output": d_output, "bias": d_bias}
-    by_row = {"slots": (slots.ravel(), np.tile(d_hidden, (len(slots), 1))), "forks": (forks, misses * context)}
+    neighbours, slots = batch[:-2].reshape(2, len(NEIGHBOURS), -1)
+    totals = {"embedding": sum_rows(neighbours, d_hidden, CLASSES + 1), "output": d_output, "bias": d_bias}
+    by_row = {"slots": (slots, d_hidden), "forks": (forks, scale_rows(context, misses))}
     return {name: total / len(order) for name, total in totals.items()}, by_row
 
 
 def _forward(weights: Weights, batch: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The examples' order by group, and in that order the hidden units, right choices and logits of both levels."""
-    order = np.argsort(batch[-1] // GROUPS, kind="stable")
-    *neighbours, _, own = batch.take(order, axis=1).astype(np.int64)
+    """The hidden units, and the right choices and logits of both levels, of examples that are in order of group."""
+    *neighbours, _, own = batch
     sides = zip([*weights["embedding"], *[weights["slots"]] * len(NEIGHBOURS)], neighbours, strict=True)
-    hidden = np.tanh(sum(table.take(rows, axis=0) for table, rows in sides))
-    choices, logits = np.array(np.divmod(own, GROUPS)), np.empty((2, GROUPS, len(order)), hidden.dtype)
+    hidden = reduce(iadd, (table.take(rows, axis=0) for table, rows in sides))
+    np.tanh(hidden, out=hidden)
+    groups = own // GROUPS
+    choices, logits = np.array([groups, own - GROUPS * groups]), np.empty((2, GROUPS, len(own)), hidden.dtype)
     for layer, level, rows in _layers(choices):
-        np.add(weights["output"][layer] @ hidden[rows].T, weights["bias"][layer], out=logits[level, :, rows])
-    logits -= logits.max(axis=1, keepdims=True)
-    return order, hidden, choices, logits
+        np.matmul(weights["output"][layer], hidden[rows].T, out=logits[level, :, rows])
+    logits[0] += weights["bias"][GROUPS]
+    logits[1] += weights["bias"][:GROUPS, :, 0].T.repeat(np.bincount(choices[0], minlength=GROUPS), axis=1)
+    for one_level in logits:
+        one_level -= one_level.max(axis=0)
+    return hidden, choices, logits
+
+
+def _add_levels(totals: np.ndarray, rows: np.ndarray, values: np.ndarray, offsets: list[int]) -> None:
+    """Add one value per halving of some ``Paths`` to its row of the totals."""
+    if len(rows):
+        top = rows[: offsets[1]]
+        sums = totals.take(top, axis=0)
+        for start, end in pairwise(offsets):
+            sums[: end - start] += values[start:end]
+        totals[top] = sums
+
+
+def _places(choices: np.ndarray) -> np.ndarray:
+    """Where the right choices of both levels lie in the flattened logits."""
+    count = choices.shape[1]
+    return (choices + np.array([[0], [GROUPS]])) * count + np.arange(count)
 
 
 def _layers(choices: np.ndarray) -> Iterator[tuple[int, int, slice]]:

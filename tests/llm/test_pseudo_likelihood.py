@@ -1,6 +1,8 @@
 """The language model: true probabilities, exact gradients, and a planted grammar on held-out text."""
 
+import pickle
 import re
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -8,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from daybrief.llm import pseudo_likelihood, window_network
+from daybrief.llm import learning, pseudo_likelihood, window_network
 from daybrief.llm.pseudo_likelihood import pseudo_likelihoods
 from daybrief.llm.window_network import CLASSES, Vocabulary, examples, log_probabilities
 from daybrief.llm.words import Words
@@ -104,6 +106,45 @@ def test_gradients_match_finite_differences():
         assert (down - up).mean() == pytest.approx(2 * (gradient * nudge).sum(), rel=1e-5)
 
 
+def test_all_sides_share_one_gradient_and_step_as_if_each_had_a_copy():
+    hashes = np.random.default_rng(3).integers(5010, size=5000, dtype=np.uint64)
+    batch = examples(VOCABULARY, Words(b"", None, None, hashes, np.array([0, 5000])))
+    shared, copied = random_weights(), random_weights()
+    slots, gradient = window_network.gradients(shared, VOCABULARY, batch)[1]["slots"]
+    assert (slots.shape, len(gradient)) == ((4, 5000), 5000)
+    learning.RowAdagrad(shared).step({"slots": (slots, gradient)}, 0.1)
+    learning.RowAdagrad(copied).step({"slots": (slots.ravel(), np.tile(gradient, (4, 1)))}, 0.1)
+    assert np.array_equal(shared["slots"], copied["slots"])
+
+
+@pytest.mark.parametrize("width", [15, 16])
+def test_rows_are_added_exactly_and_without_an_index_per_number(width):
+    random = np.random.default_rng(4)
+    rows, values = random.integers(50, size=20_000), learning.normal(random, 1, 20_000, width)
+    expected = learning.normal(random, 1, 50, width)
+    table = pickle.loads(pickle.dumps(expected))
+    np.add.at(expected, rows, values)
+    tracemalloc.start()
+    learning.add_rows(table, rows, values)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert np.array_equal(table, expected) and peak < values.nbytes / 10
+
+
+@pytest.mark.parametrize(("count", "batches"), [(0, 0), (1, 1), (8, 1), (9, 2), (100, 13)])
+def test_every_example_is_dealt_into_one_batch(count, batches):
+    given = np.arange(3 * count).reshape(3, count)
+    dealt = window_network.dealt(given.copy(), 8)
+    assert [batch.tolist() for batch in dealt] == [given[:, first::batches].tolist() for first in range(batches)]
+
+
+def test_a_token_scores_the_same_alone_and_among_thousands():
+    hashes, weights = np.random.default_rng(5).integers(5010, size=9000, dtype=np.uint64), random_weights()
+    batch = examples(VOCABULARY, Words(b"", None, None, hashes, np.array([0, 9000])))
+    alone = [log_probabilities(weights, VOCABULARY, batch[:, [at]])[0] for at in range(0, 9000, 30)]
+    assert log_probabilities(weights, VOCABULARY, batch)[::30] == pytest.approx(alone, rel=1e-9)
+
+
 def test_counts_cover_every_token_of_every_row(spark):
     texts = [" ".join(sentence(seed, 50_000)) + "?!" for seed in range(9)]
     counts = pseudo_likelihood.token_counts(documents(spark, enumerate(texts)).select("text"))
