@@ -11,10 +11,22 @@ from daybrief.operators.skew import lookup_joins
 _ID_COLUMNS = ("user_id", "receiver_id")
 
 
-def deleted_accounts(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The ``user_id`` of everyone who acts or receives in ``events`` and is not among the ``users``."""
-    named = events.select(F.explode(F.array(*_ID_COLUMNS)).alias("user_id")).dropna().distinct()
-    return named.join(users, "user_id", "anti")
+def named_accounts(log: DataFrame) -> DataFrame:
+    """The ``user_id`` of everyone who acts or receives in a log.
+
+    In a log without receivers, the user alone decides what becomes of a row. Each user's ``rows`` per event date and
+    load date are then counted on the way, so that the log need not be read again to tell what erasing will change.
+    """
+    if "receiver_id" in log.columns:
+        return log.select(F.explode(F.array(*_ID_COLUMNS)).alias("user_id")).distinct()
+    return log.groupBy("user_id", "event_date", _load_date()).agg(F.count("*").alias("rows"))
+
+
+def deleted_accounts(named: DataFrame, users: DataFrame) -> DataFrame:
+    """Those rows of ``named_accounts`` whose ``user_id`` is neither null nor among the ``users``."""
+    # Spark would run an anti join before the grouping, and so shuffle and sort every row of the logs.
+    matched = named.join(users.select("user_id", F.lit(True).alias("has_account")), "user_id", "left")
+    return matched.where("user_id IS NOT NULL AND has_account IS NULL").drop("has_account")
 
 
 def marked(log: DataFrame, deleted: DataFrame) -> DataFrame:
@@ -40,6 +52,12 @@ def pending_changes(log: DataFrame, deleted: DataFrame) -> DataFrame:
     return affected.agg(F.count_if("removed").alias("rows_removed"), F.count_if("cleared").alias("receivers_cleared"))
 
 
+def pending_removals(deleted: DataFrame) -> DataFrame:
+    """The ``pending_changes`` of a log without receivers, from the ``rows`` of its ``deleted_accounts``."""
+    removed = deleted.groupBy("event_date", "load_date").agg(F.sum("rows").alias("rows_removed"))
+    return removed.withColumn("receivers_cleared", F.lit(0))
+
+
 def remaining(events: DataFrame) -> DataFrame:
     """The rows, distinct users and distinct receivers per section and load date."""
     roles = events.select("section", _load_date(), F.posexplode(F.array(*_ID_COLUMNS)).alias("role", "id"))

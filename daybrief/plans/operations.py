@@ -166,8 +166,10 @@ def erase_deleted_accounts(
     """
     users, folder = Tables(spark, accounts_in).users, output_folder(spark, logs_in, "event_logs")
     before = Tables(spark, folder)
-    deleted = materialize(erasure.deleted_accounts(before.events, users))
-    changes = materialize(before.per_section(erasure.pending_changes, deleted))
+    found = materialize(erasure.deleted_accounts(before.per_section(erasure.named_accounts), users))
+    deleted = materialize(found.select("user_id").distinct())
+    in_feed = erasure.pending_removals(found.where(F.col("section") == FEED))
+    changes = materialize(by_section(in_feed, erasure.pending_changes(before.messages, deleted)))
     concerned = changes.select("section", F.col("event_date").cast("string")).distinct().collect()
     for section, log in ((FEED, "feed_actions"), (MESSENGER, "message_actions")):
         dates = [row.event_date for row in concerned if row.section == section]

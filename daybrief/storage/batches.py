@@ -93,11 +93,12 @@ class Snapshots(_BatchTable):
         The changed rows are first stored beside the table, so a call that was stopped is finished by the next.
         """
         staging = Snapshots(self.spark, f"{self.path}_rewritten", self.schema)
-        if self.last_batch() is not None:
-            staging._store(change(self.read()), self.last_batch(), complete=True)
+        if (changed := self.last_batch()) is not None:
+            staging._store(change(self.read()), changed, complete=True)
         if (current := staging.last_batch()) is not None:
             self._void(batch for batch in self.batches() if batch != current)
-            self._store(change(staging.read()), current, complete=True)
+            # Rows that a stopped call left behind have yet to get this call's change.
+            self._store(staging.read() if current == changed else change(staging.read()), current, complete=True)
             staging._void(staging.batches())
 
     def folder(self, batch: int) -> str:

@@ -12,7 +12,20 @@ from daybrief.sources.tables import Tables
 from daybrief.storage import partitions
 from daybrief.storage.batches import Snapshots
 from daybrief.storage.loads import LoadError
-from tests.support import account, action, add_file, assert_matches_sql, at, files_under, message, rows_of, write_tables
+from tests.support import (
+    AS_IF_LARGE,
+    account,
+    action,
+    add_file,
+    assert_matches_sql,
+    at,
+    files_under,
+    message,
+    plans_from_now_on,
+    rows_of,
+    session_with,
+    write_tables,
+)
 
 DELETED = 666
 
@@ -150,3 +163,34 @@ def test_erasure_survives_stops_in_the_middle_of_its_swaps(spark, stored, monkey
             operations.erase_deleted_accounts(spark, logs, output, output)
     operations.erase_deleted_accounts(spark, logs, output, output)
     assert_erased(spark, logs, output)
+
+
+def test_erasure_does_not_read_the_feed_or_the_accounts_again_for_what_it_knows(spark, stored):
+    logs, output = stored
+    executed = plans_from_now_on(spark)
+    with_whole_paths = session_with(spark, {"spark.sql.maxMetadataStringLength": 1000})
+    operations.erase_deleted_accounts(with_whole_paths, logs, output, output).collect()
+    plans = executed()
+    # To find the deleted accounts, to rewrite its dates and to count what is left.
+    assert sum(f"FileIndex [file:{output}/event_logs/feed_actions.parquet]" in plan for plan in plans) == 3
+    assert sum("first_date" in plan and "LeftSemi" in plan for plan in plans) == 1
+
+
+def test_the_receipt_counts_copies_late_rows_and_nulls_with_an_account_listed_twice(spark, tmp_path):
+    times = ["03-01 10:00", "03-02 10:00", None] * 2
+    feed = [action(user, "view", time, loaded="03-05 10:00") for user in (1, None, DELETED) for time in times]
+    ends = [(1, DELETED), (None, DELETED), (DELETED, DELETED), (DELETED, None), (1, None), (None, None), (1, 667)]
+    messages = [message(*pair, time, loaded="03-06 10:00") for pair in ends for time in times]
+    logs = write_tables(tmp_path / "logs", feed_actions=feed, message_actions=messages, app_users=[account(1)] * 2)
+    ingest.load_event_logs(spark, logs, str(tmp_path))
+    assert rows_of(operations.erase_deleted_accounts(session_with(spark, AS_IF_LARGE), logs, str(tmp_path))) == [
+        ("feed", date(2024, 3, 5), 6, 0, 12, 1, 0),
+        ("messenger", date(2024, 3, 6), 12, 18, 30, 1, 0),
+    ]
+
+
+def test_rows_left_by_a_stopped_rewrite_get_the_next_change_too(spark, tmp_path):
+    table = Snapshots(spark, f"{tmp_path}/table", "id bigint")
+    Snapshots(spark, f"{table.path}_rewritten", table.schema).write(spark.range(3), 1)
+    table.rewrite(lambda rows: rows.where("id > 0"))
+    assert rows_of(table.read()) == [(1,), (2,)]
