load_tsv_folder: find headers and types in one pass over the files

Symptom: Loading a folder read all its text four times: for the headers, for data lines equal to a header, for the types, and to write the table.
Evidence: With 3.5M lines each pass read 276 MB of text, and the header pass sorted every line; the query read 24.5M rows in 13 scans and 16 stages.
Fix: One grouping per file and block now gives the header, its repeats, the widest line and the range of types at each position; the checks run on that small summary and only the write reads the files again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1004 -> 732 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.29 -> 6.79 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 604 -> 34 MB; at 6 GB of input CPU 4333 -> 3266 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 73.79 -> 40.79 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 604 -> 34 MB; with hot keys, at 1 GB of input CPU 1003 -> 718 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.26 -> 6.76 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 604 -> 34 MB.

@@ -5,7 +5,7 @@ Spark's own inference matches columns by position and looks at one header only,
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from daybrief.operators.skew import lookup_join
@@ -20,6 +20,10 @@ _FORMS = {
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?",
 }
+_KINDS = (*_FORMS, "string")
+
+# A value that fits the first type of a pair also fits the second. Any other mixture fits only a string.
+_WIDENINGS = {("bigint", "double"), ("date", "timestamp_ntz")}
 
 
 def read_untyped_tsv(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,41 +33,89 @@ def read_untyped_tsv(spark: SparkSession, folder: str) -> DataFrame:
     fields are null, and empty lines are skipped. A column without any value is a string. Files that name different
     columns, and lines with more fields than their header, raise a ``SchemaError`` here and not only in a later query.
     """
-    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
-    lines = spark.read.text(folder).select(F.col("_metadata.file_path").alias("file"), "value", place)
-    lines = lines.where(F.col("value") != "")
-    headers = materialize(lines.groupBy("file").agg(F.min_by("value", "place").alias("header")))
-    names = _names(headers, folder)
+    origin = ("_metadata.file_path AS file", "_metadata.file_block_start AS block")
+    lines = spark.read.text(folder).selectExpr(*origin, "value").where(F.col("value") != "")
+    # A file's blocks are scanned in order, so the first line of all is the header of some file.
+    if (first := lines.first()) is None:
+        raise SchemaError(f"{folder}: no file has a header")
+    summary = materialize(_summary(lines, first.value.split("\t")))
+    names = _names(summary.where("has_header"), folder, first.file)
     positions = F.array(*(F.array_position(F.split("header", "\t"), name).cast("int") - 1 for name in names))
-    placed = lookup_join(lines.drop("place"), headers.withColumn("positions", positions), "file")
-    split = placed.withColumns({"fields": F.split("value", "\t"), "is_header": F.col("value") == F.col("header")})
+    summary = summary.withColumn("positions", positions)
+    headers, bodies = summary.where("has_header"), summary.where("data_lines > 0")
+    kinds = _kinds(bodies, len(names), folder)
 
+    placed = lookup_join(lines.drop("block"), headers.select("file", "header", "positions"), "file")
     # Lines that only look like their file's header are data, and are put back by their number.
-    echoes = split.where("is_header").groupBy("file", "fields", "positions").count().where("count > 1")
-    repeats = materialize(echoes).withColumn("repeat", F.explode(F.sequence(F.lit(2), "count")))
-    data = split.where("NOT is_header").select("fields", "positions").union(repeats.select("fields", "positions"))
-    columns = [f"column_{number}" for number in range(len(names))]
-    fields = (F.get("fields", F.col("positions")[number]).alias(name) for number, name in enumerate(columns))
-    values = data.select(F.size("fields").alias("width"), *fields).replace([NULL, ""], None)
-
-    fitting = (F.array(*(F.bool_and(_fits(F.col(column), kind)) for kind in _FORMS)) for column in columns)
-    widest, *fits = values.agg(F.max("width"), *fitting).first()
-    if widest and widest > len(names):
-        raise SchemaError(f"{folder}: a line has {widest} fields, but its header only {len(names)}")
-    kinds = [next((kind for kind, fit in zip(_FORMS, own, strict=True) if fit), "string") for own in fits]
-    return values.select(*(F.col(column).cast(kind) for column, kind in zip(columns, kinds, strict=True))).toDF(*names)
-
-
-def _names(headers: DataFrame, folder: str) -> list[str]:
-    kinds = headers.groupBy(F.sort_array(F.split("header", "\t"))).agg(F.min_by("header", "file").alias("header"))
-    found = [row.header.split("\t") for row in kinds.take(2)]
-    if len(found) != 1:
-        raise SchemaError(f"{folder}: the files must all have a header with the same columns, but have {found}")
-    if len(set(found[0])) < len(found[0]):
-        raise SchemaError(f"{folder}: a column is named twice in {found[0]}")
-    return found[0]
+    repeats = bodies.where("value = header").withColumn("repeat", F.explode(F.sequence(F.lit(1), "data_lines")))
+    data = placed.where("value != header").select("value", "positions").union(repeats.select("value", "positions"))
+    values = (_field(F.col("positions")[number]).cast(kind) for number, kind in enumerate(kinds))
+    return data.withColumn("fields", F.split("value", "\t")).select(*values).toDF(*names)
+
+
+def _summary(lines: DataFrame, names: list[str]) -> DataFrame:
+    """One pass for each file's ``header`` and, per block, its widest line and the range of types at each position.
+
+    Only a line that holds just the ``names``, in any order, can be a header. Such lines are summed up apart, under
+    their ``value``, so a header never counts as data. A file that begins with any other line has a null ``header``.
+    """
+    fields = F.col("fields")
+    like_header = fields[0].isin(names) & (F.sort_array(fields) == F.sort_array(F.lit(names)))
+    split = lines.withColumns({"fields": F.split("value", "\t"), "place": F.monotonically_increasing_id()})
+    # Within the aggregates, each column's tests are compiled apart. As one projection they are too long for the JIT.
+    ranks = [_rank(_field(number)) for number in range(len(names))]
+    groups = split.groupBy("file", "block", F.when(like_header, F.col("value")).alias("value")).agg(
+        F.count("*").alias("lines"),
+        F.min("place").alias("place"),
+        F.max(F.size(fields)).alias("width"),
+        F.array(*map(F.min, ranks)).alias("lowest"),
+        F.array(*map(F.max, ranks)).alias("highest"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block", "place")
+    groups = groups.withColumns(
+        {"header": F.first("value").over(in_file), "has_header": F.row_number().over(in_file) == 1}
+    )
+    return groups.withColumn("data_lines", F.col("lines") - F.col("has_header").cast("int"))
+
+
+def _names(headers: DataFrame, folder: str, compared_with: str) -> list[str]:
+    differing = F.when(F.col("header").isNull(), F.col("file"))
+    header, odd_file = headers.agg(F.min_by("header", "file"), F.min(differing)).first()
+    if odd_file:
+        raise SchemaError(f"{folder}: the headers of {compared_with} and {odd_file} do not name the same columns")
+    names = header.split("\t")
+    if len(set(names)) < len(names):
+        raise SchemaError(f"{folder}: a column is named twice in {names}")
+    return names
+
+
+def _kinds(bodies: DataFrame, width: int, folder: str) -> list[str]:
+    """The type of each column, from the summary of the data lines."""
+    positions = (F.col("positions")[number] for number in range(width))
+    ranges = (F.array(F.min(F.get("lowest", at)), F.max(F.get("highest", at))) for at in positions)
+    widest, *found = bodies.agg(F.max("width"), *ranges).first()
+    if widest and widest > width:
+        raise SchemaError(f"{folder}: a line has {widest} fields, but its header only {width}")
+    return ["string" if lowest is None else _common_kind(_KINDS[lowest], _KINDS[highest]) for lowest, highest in found]
+
+
+def _common_kind(lowest: str, highest: str) -> str:
+    return highest if lowest == highest or (lowest, highest) in _WIDENINGS else "string"
+
+
+def _field(position: Column | int) -> Column:
+    field = F.get("fields", position)
+    return F.when(~field.isin(NULL, ""), field)
+
+
+def _rank(value: Column) -> Column:
+    """The index in ``_KINDS`` of the first type that a value fits; null for a null."""
+    rank = F.when(value.isNull(), None)
+    for index, kind in enumerate(_FORMS):
+        rank = rank.when(_fits(value, kind), index)
+    return rank.otherwise(_KINDS.index("string"))
 
 
 def _fits(value: Column, kind: str) -> Column:
-    """Null for a null. The form is tested first, because a cast that fails is slow."""
-    return F.when(value.isNotNull(), value.rlike(rf"\A(?:{_FORMS[kind]})\z") & value.try_cast(kind).isNotNull())
+    """The form is tested first, because a cast that fails is slow."""
+    return value.rlike(rf"\A(?:{_FORMS[kind]})\z") & value.try_cast(kind).isNotNull()

@@ -10,7 +10,16 @@ import pytest
 from daybrief.plans import ingest, report, report_sql
 from daybrief.sources.mapped import read_mapped_log
 from daybrief.sources.schemas import SchemaError
-from tests.support import assert_matches_sql, at, files_under, rows_of, run_sql, session_with
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    at,
+    files_under,
+    plans_from_now_on,
+    rows_of,
+    run_sql,
+    session_with,
+)
 
 FEED_NAMES = {"event_time": "time"}
 MESSAGE_NAMES = {"event_time": "time", "receiver_id": "to", "user_id": "from"}
@@ -83,8 +92,34 @@ def test_a_data_line_may_look_like_the_header(spark, tmp_path):
     assert rows_of(load(spark, tmp_path, "word\nword\nother\nword\n", "word\n")) == [("other",), ("word",), ("word",)]
 
 
+def test_the_files_are_read_once_to_check_them_and_once_to_load_them(spark, tmp_path):
+    executed = plans_from_now_on(spark)
+    load(spark, tmp_path, "a|b\n1|2\n", "b|a\n3|4\n")
+    assert sum("Scan text" in plan and "CollectLimit" not in plan for plan in executed()) == 2
+
+
+def test_headers_and_their_likenesses_are_told_apart_in_any_block(spark, tmp_path):
+    session = session_with(spark, {**AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": 8})
+    table = load(session, tmp_path, "\n" * 20 + "a|b\n1|2\nb|a\n1|2\na|b\n|\na|b\n", "\n\n", "b|a\n3\n")
+    assert rows_of(table) == [*[("1", "2")] * 2, *[("a", "b")] * 2, ("b", "a"), (None, "3"), (None, None)]
+
+
+def test_mixed_values_get_the_first_type_that_fits_them_all(spark, tmp_path):
+    first, second = "a|b|c|7\n1|1|1.5|\n", f"7|c|b|a\n\\N|2024-03-01|2024-03-01 10:00|{2**63}\n"
+    assert load(spark, tmp_path, first, second).dtypes == [("a", "double"), *((name, "string") for name in "bc7")]
+
+
+# These files are deliberately malformed.
+@pytest.mark.parametrize("content", ["", "\n\n", "a|a\n1|2\n"])
+def test_a_folder_without_a_usable_header_raises(spark, tmp_path, content):
+    with pytest.raises(SchemaError):
+        load(spark, tmp_path, content)
+
+
 # These files are deliberately malformed.
-@pytest.mark.parametrize("faulty", ["a|c\n1|2\n", "a|B\n1|2\n", "a\n1\n", "b|a\n1|2|3\n", "a|b|a\n1|2|3\n"])
+@pytest.mark.parametrize(
+    "faulty", ["a|c\n1|2\n", "a|B\n1|2\n", "a\n1\n", "b|a\n1|2|3\n", "a|b|a\n1|2|3\n", "1\na|b\n", "1|2\na|b\n3|4\n"]
+)
 def test_a_faulty_file_raises_and_leaves_the_earlier_table(spark, tmp_path, faulty):
     table = load(spark, tmp_path, "a|b\n1|2\n")
     with pytest.raises(SchemaError):
