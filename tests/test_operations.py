@@ -1,7 +1,8 @@
 """Scheduled loads, editions and erasure: what they refuse, and what they leave behind after a stop."""
 
+import re
 import shutil
-from datetime import date
+from datetime import date, datetime
 
 import duckdb
 import pytest
@@ -21,6 +22,7 @@ from tests.support import (
     at,
     files_under,
     message,
+    plan_of,
     plans_from_now_on,
     rows_of,
     session_with,
@@ -98,6 +100,26 @@ def test_a_second_edition_adds_the_late_rows_of_its_own_date_only(spark, tmp_pat
     assert publish(30, 2) == [(0, 2, 2, 1, 1), (1, 2, 1, 0, 1), (23, 1, 1, 1, 0)]
 
 
+def test_the_audit_shuffles_one_count_and_no_other_figure_with_a_user(spark, awkward_data):
+    plan = plan_of(operations.log_quality_daily(session_with(spark, AS_IF_LARGE), awkward_data))
+    with_user = re.findall(r"Exchange\nInput \[\d+\]: (.*user_id.*)", plan)
+    assert max(len(re.findall(r"(?:count|sum)#", columns)) for columns in with_user) == 1
+    whole_rows = [columns for columns in with_user if "loaded_at" in columns]
+    assert sorted(columns.count("#") for columns in whole_rows) == [5, 6]
+    assert "Broadcast" not in plan
+
+
+def test_the_audit_tells_copies_from_rows_that_differ_only_in_odd_times(spark, tmp_path):
+    times = [None, datetime(1, 1, 1), datetime(9999, 1, 1), at("03-10 02:30"), at("03-10 02:30:00.000001")]
+    moments = [(time, at(loaded)) for time in times for loaded in (None, "03-10 02:30", "03-11 11:00")]
+    pairs = [(1, 2), (1, 2), (1, None), (None, None), (None, None), (DELETED, 2)]
+    feed = [(*pair, name, *moment) for pair in pairs for name in ("view", "", None) for moment in moments]
+    messages = [(*pair, *moment) for pair in pairs for moment in moments]
+    logs = write_tables(tmp_path, feed_actions=feed, message_actions=messages, app_users=[account(1)])
+    audit = operations.log_quality_daily(spark, logs)
+    assert assert_matches_sql(audit, operations_sql.LOG_QUALITY_DAILY, logs) == 6
+
+
 @pytest.fixture
 def stored(spark, tmp_path):
     """A data folder, and an output folder with its loaded logs and two versions of its first-seen table."""
